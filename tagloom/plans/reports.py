@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import sql_unit_random
 from tagloom.operators import backfill, logs, rfm, rules, tags
+from tagloom.operators.rules import rules_to_entries as _rules_to_entries
+from tagloom.plans import profile as _profile
 from tagloom.plans.tables import read_table
+from tagloom.session import fresh_folder as _fresh_folder
+from tagloom.session import fresh_name as _fresh_name
+from tagloom.sources import catalog as _catalog
+from tagloom.sources import export as _export
+from tagloom.sources import jdbc as _jdbc
+from tagloom.sources import keyed as _keyed
 
 SEED = 42
 AS_OF = "2026-07-01"
@@ -356,3 +364,120 @@ def rfm_segment_report(spark: SparkSession, folder: str) -> DataFrame:
 def rfm_quintiles_report(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quintile cut points of the RFM metrics."""
     return rfm.approx_rfm_quintiles(_rfm_metrics(spark, folder))
+
+# ---------------------------------------------------------------- keyed imports and profile
+
+
+def imported_users_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 4 into an empty keyed store: the users table as stored."""
+    root = _fresh_folder(spark, "keyed")
+    return _profile.import_users(spark, read_table(spark, folder, "members"), root, SEED)
+
+
+IMPORT_USERS_SQL = f"""
+SELECT DISTINCT ON (id) CAST(id AS VARCHAR) AS id, gender, birthday, job, marriage, nationality, politicalface,
+  CAST(1 + floor(pow({sql_unit_random(SEED, 'edu', 'id')}, 10) * 7) AS BIGINT)::VARCHAR AS edu,
+  CAST(floor(pow({sql_unit_random(SEED, 'nation', 'id')}, 10) * 7) AS BIGINT)::VARCHAR AS nation,
+  CAST(1 + floor({sql_unit_random(SEED, 'nativePlace', 'id')} * 6) AS BIGINT)::VARCHAR AS nativePlace
+FROM members WHERE id IS NOT NULL
+"""
+
+
+def imported_orders_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 6 into an empty keyed store: the orders table as stored."""
+    root = _fresh_folder(spark, "keyed")
+    return _profile.import_orders(spark, read_table(spark, folder, "member_orders"), root, NOW_EPOCH, SEED)
+
+
+IMPORT_ORDERS_SQL = f"""
+SELECT DISTINCT CAST(id AS VARCHAR) AS id,
+  CAST(CASE WHEN memberId >= 950 THEN CAST(1 + floor({sql_unit_random(SEED, 'memberId', 'id')} * 950) AS BIGINT)
+       ELSE memberId END AS VARCHAR) AS memberId,
+  orderSn, orderAmount,
+  CAST(finishTime + ({NOW_EPOCH} - (SELECT max(finishTime) FROM member_orders)) AS VARCHAR) AS finishTime,
+  paymentCode, paymentName
+FROM member_orders
+"""
+
+
+def imported_goods_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 3 into an empty keyed store: the goods table as stored."""
+    root = _fresh_folder(spark, "keyed")
+    return _profile.import_goods(spark, read_table(spark, folder, "goods"), root)
+
+
+IMPORT_GOODS_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, goodsName, brandName, CAST(categoryId AS VARCHAR) AS categoryId, price,
+       CAST(stock AS VARCHAR) AS stock, createTime
+FROM goods
+"""
+
+
+def keyed_columns_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns id, gender and a missing nickname read back from the imported users table."""
+    root = _fresh_folder(spark, "keyed")
+    _profile.import_users(spark, read_table(spark, folder, "members"), root, SEED)
+    return _keyed.read_keyed_columns(spark, root, *_profile.USERS, ["id", "gender", "nickname"])
+
+
+def member_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All twelve tags merged into a fresh keyed profile table."""
+    root = _fresh_folder(spark, "keyed")
+    entries = _rules_to_entries(read_table(spark, folder, "tag_rules"))
+    return _profile.build_member_profile(
+        spark,
+        read_table(spark, folder, "members"),
+        read_table(spark, folder, "member_orders"),
+        entries,
+        root,
+        AS_OF,
+        SEED,
+    )
+
+
+def exported_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Job 37: the profile built from the tables, read back with every tag as text."""
+    root = _fresh_folder(spark, "keyed")
+    entries = _rules_to_entries(read_table(spark, folder, "tag_rules"))
+    _profile.build_member_profile(
+        spark,
+        read_table(spark, folder, "members"),
+        read_table(spark, folder, "member_orders"),
+        entries,
+        root,
+        AS_OF,
+        SEED,
+    )
+    return _profile.export_profile(spark, root)
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+def orders_jdbc_round_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders written to a database table (overwrite) and read back in id-range slices.
+
+    Runs against an embedded in-memory Derby database, which lives inside the
+    driver's JVM: it serves local sessions only.  On a cluster pass a shared
+    database's url to :func:`tagloom.sources.jdbc.write_jdbc` and ``scan_jdbc``.
+    """
+    orders = read_table(spark, folder, "member_orders")
+    url = f"jdbc:derby:memory:{_fresh_name('orders')};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    varchar = _jdbc.non_null_text_columns(orders)
+    _jdbc.write_jdbc(orders, url, "MEMBER_ORDERS", "overwrite", driver=driver, varchar_columns=varchar)
+    back = _jdbc.scan_jdbc(spark, url, "MEMBER_ORDERS", driver=driver, partition_column="id", num_partitions=4)
+    names = {c.lower(): c for c in back.columns}
+    return back.select(*[F.col(names[c.lower()]).alias(c) for c in orders.columns])
+
+
+def save_modes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders saved to a new catalog table under overwrite, append, ignore and error in turn."""
+    orders = read_table(spark, folder, "member_orders")
+    return _catalog.save_mode_outcomes(orders, _fresh_name("member_orders_copy"))
+
+
+def json_export_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, orders and goods copied to JSON folders, with the row counts read back."""
+    target = _fresh_folder(spark, "json-export")
+    tables = {name: read_table(spark, folder, name) for name in ("members", "member_orders", "goods")}
+    return _export.export_tables_json(spark, tables, target)
