@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from tagloom.functions.dates import days_between, epoch_to_utc_date
 from tagloom.functions.parsing import money_or_null
-from tagloom.operators.rules import rule_section
+from tagloom.operators.rules import RuleBook, rule_section
 
 RFM_SEGMENT_JOB = 18
 SCORE_COLUMNS = ("r_score", "f_score", "m_score")
@@ -180,7 +180,7 @@ def rfm_segment(
 
 def rfm_segment_tag(
     orders: DataFrame,
-    entries: DataFrame,
+    entries: DataFrame | RuleBook,
     as_of: str,
     thresholds: RfmThresholds = RfmThresholds(),
     seed: int = 42,

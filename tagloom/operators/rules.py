@@ -118,12 +118,42 @@ WHERE section = 'rule' AND id IN (15, 16) AND regexp_matches(value, '^[0-9]+-[0-
 """
 
 
-def rule_section(entries: DataFrame, job_id: int, section: str) -> dict[str, str]:
+class RuleBook:
+    """Every entry of a rule table, collected once for jobs that read several rule rows.
+
+    A rule table is configuration (a few hundred lines), so one collect serves
+    all the tag jobs of a profile build instead of one small job per tag.
+    """
+
+    def __init__(self, entries: DataFrame):
+        rows = entries.select("id", "section", "key", "value").collect()
+        if len(rows) > MAX_RULE_ENTRIES:
+            raise ValueError(f"the rule table has more than {MAX_RULE_ENTRIES} entries")
+        self._sections: dict[tuple[int, str], dict[str, str]] = {}
+        for r in rows:
+            self._sections.setdefault((r["id"], r["section"]), {})[r["key"]] = r["value"]
+
+    def section(self, job_id: int, section: str) -> dict[str, str]:
+        return dict(self._sections.get((job_id, section), {}))
+
+    def bands(self, job_id: int) -> list[tuple[str, int, int]]:
+        out = []
+        for name, value in self.section(job_id, "rule").items():
+            lo, sep, hi = value.partition("-")
+            if sep and lo.isdigit() and hi.isdigit() and lo.isascii() and hi.isascii():
+                start, end = int(lo), int(hi)
+                if start < 2**31 and end < 2**31:
+                    out.append((name, start, end))
+        return sorted(out, key=lambda b: (b[1], b[2], b[0]))
+
+
+def rule_section(entries: DataFrame | RuleBook, job_id: int, section: str) -> dict[str, str]:
     """One job's section as a dict: the only rule data a job brings to the driver."""
+    if isinstance(entries, RuleBook):
+        return entries.section(job_id, section)
     rows = (
         entries.where((F.col("id") == job_id) & (F.col("section") == section))
         .select("key", "value")
-        .limit(MAX_RULE_ENTRIES + 1)
         .collect()
     )
     if len(rows) > MAX_RULE_ENTRIES:
@@ -131,9 +161,11 @@ def rule_section(entries: DataFrame, job_id: int, section: str) -> dict[str, str
     return {r["key"]: r["value"] for r in rows}
 
 
-def rule_bands(entries: DataFrame, job_id: int) -> list[tuple[str, int, int]]:
+def rule_bands(entries: DataFrame | RuleBook, job_id: int) -> list[tuple[str, int, int]]:
     """One job's range bands as ``(name, start, end)`` tuples, sorted by start."""
-    rows = rules_to_bands(entries, [job_id]).limit(MAX_RULE_ENTRIES + 1).collect()
+    if isinstance(entries, RuleBook):
+        return entries.bands(job_id)
+    rows = rules_to_bands(entries, [job_id]).collect()
     if len(rows) > MAX_RULE_ENTRIES:
         raise ValueError(f"rule {job_id} has more than {MAX_RULE_ENTRIES} bands")
     return sorted(((r["name"], r["start"], r["end"]) for r in rows), key=lambda b: (b[1], b[2], b[0]))
@@ -143,10 +175,8 @@ def _required_keys_ok(options, type_col, table: dict[str, tuple[str, ...]]):
     """True when every key required for the row's type holds a non-empty value."""
     expr = F.lit(None).cast("boolean")
     for kind, keys in table.items():
-        present = F.lit(True)
-        for k in keys:
-            v = F.element_at(options, F.lit(k))
-            present = present & F.coalesce(v != "", F.lit(False))
+        required = F.array(*[F.lit(k) for k in keys])
+        present = F.forall(required, lambda k: F.coalesce(F.element_at(options, k) != "", F.lit(False)))
         expr = F.when(type_col == kind, present).otherwise(expr)
     return expr
 
@@ -169,27 +199,47 @@ def validate_rule_rows(rules: DataFrame) -> DataFrame:
             F.collect_list(F.when(F.col("section") == "output_source_rule", F.struct("key", "value")))
         ).alias("dst"),
     )
-    rows = rules.select("id").join(per_id, "id", "left")
-    src = F.coalesce(F.col("src"), F.create_map().cast("map<string,string>"))
-    dst = F.coalesce(F.col("dst"), F.create_map().cast("map<string,string>"))
-    source = F.lower(F.element_at(src, F.lit("inType")))
-    sink_raw = F.lower(F.element_at(dst, F.lit("outType")))
-    sink = F.when(F.size(dst) == 0, F.lit("none")).otherwise(sink_raw)
-    src_known = source.isin(list(SOURCE_KEYS))
-    sink_known = sink.isin(list(SINK_KEYS)) | (sink == "none")
-    src_ok = _required_keys_ok(src, source, SOURCE_KEYS)
-    dst_ok = F.when(sink == "none", F.lit(True)).otherwise(_required_keys_ok(dst, sink, SINK_KEYS))
+    empty = F.create_map().cast("map<string,string>")
+    typed = (
+        rules.select("id")
+        .join(per_id, "id", "left")
+        .select(
+            "id",
+            F.coalesce(F.col("src"), empty).alias("src"),
+            F.coalesce(F.col("dst"), empty).alias("dst"),
+        )
+        .select(
+            "id",
+            "src",
+            "dst",
+            F.lower(F.element_at("src", F.lit("inType"))).alias("source"),
+            F.when(F.size("dst") == 0, F.lit("none"))
+            .otherwise(F.lower(F.element_at("dst", F.lit("outType"))))
+            .alias("sink"),
+        )
+    )
+    flagged = typed.select(
+        "id",
+        "source",
+        "sink",
+        F.col("source").isin(list(SOURCE_KEYS)).alias("src_known"),
+        (F.col("sink").isin(list(SINK_KEYS)) | (F.col("sink") == "none")).alias("sink_known"),
+        _required_keys_ok(F.col("src"), F.col("source"), SOURCE_KEYS).alias("src_ok"),
+        F.when(F.col("sink") == "none", F.lit(True))
+        .otherwise(_required_keys_ok(F.col("dst"), F.col("sink"), SINK_KEYS))
+        .alias("dst_ok"),
+    )
     problem = (
-        F.when(source.isNotNull() & ~src_known, F.lit("unknown source"))
-        .when(source.isNull(), F.lit("missing source"))
-        .when(~src_ok | (sink_known & ~F.coalesce(dst_ok, F.lit(True))), F.lit("missing key"))
-        .when(sink.isNull() | ~sink_known, F.lit("unknown sink"))
+        F.when(F.col("source").isNotNull() & ~F.col("src_known"), F.lit("unknown source"))
+        .when(F.col("source").isNull(), F.lit("missing source"))
+        .when(
+            ~F.col("src_ok") | (F.col("sink_known") & ~F.coalesce(F.col("dst_ok"), F.lit(True))),
+            F.lit("missing key"),
+        )
+        .when(F.col("sink").isNull() | ~F.col("sink_known"), F.lit("unknown sink"))
     )
-    return rows.select(
-        F.col("id").cast("long").alias("id"),
-        source.alias("source"),
-        sink.alias("sink"),
-        problem.alias("problem"),
+    return flagged.select(
+        F.col("id").cast("long").alias("id"), "source", "sink", problem.alias("problem")
     )
 
 

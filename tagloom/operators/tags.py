@@ -14,7 +14,7 @@ from tagloom.functions.dates import days_between, epoch_to_utc_date
 from tagloom.functions.parsing import strict_int
 from tagloom.operators.lookup import label_codes, tag_by_bands
 from tagloom.operators.ranking import count_by_keys, rank_within_key
-from tagloom.operators.rules import rule_bands, rule_section
+from tagloom.operators.rules import RuleBook, rule_bands, rule_section
 
 # Rule-table job number of each code tag, keyed by the member column it labels.
 CODE_TAG_JOBS = {
@@ -34,7 +34,7 @@ PAYMENT_TYPE_JOB = 17
 
 def code_tag(
     members: DataFrame,
-    entries: DataFrame,
+    entries: DataFrame | RuleBook,
     column: str,
     on_missing: str = "error",
     job_id: int | None = None,
@@ -53,7 +53,7 @@ def birthday_number(birthday):
 
 
 def age_range_tag(
-    members: DataFrame, entries: DataFrame, job_id: int = AGE_RANGE_JOB, key_col: str = "id"
+    members: DataFrame, entries: DataFrame | RuleBook, job_id: int = AGE_RANGE_JOB, key_col: str = "id"
 ) -> DataFrame:
     """``(userId, ageRange)``: the birth-decade band containing the birthday."""
     bands = rule_bands(entries, job_id)
@@ -72,7 +72,7 @@ def latest_order_time(orders: DataFrame, key_col: str = "memberId", time_col: st
 
 
 def consume_cycle_tag(
-    orders: DataFrame, entries: DataFrame, as_of: str, job_id: int = CONSUME_CYCLE_JOB
+    orders: DataFrame, entries: DataFrame | RuleBook, as_of: str, job_id: int = CONSUME_CYCLE_JOB
 ) -> DataFrame:
     """``(userId, consumerCycle)``: the band of days from the last order's UTC date to ``as_of``."""
     bands = rule_bands(entries, job_id)
@@ -88,7 +88,7 @@ def rank_payment_methods(orders: DataFrame) -> DataFrame:
 
 
 def payment_type_tag(
-    orders: DataFrame, entries: DataFrame, on_missing: str = "error", job_id: int = PAYMENT_TYPE_JOB
+    orders: DataFrame, entries: DataFrame | RuleBook, on_missing: str = "error", job_id: int = PAYMENT_TYPE_JOB
 ) -> DataFrame:
     """``(userId, payment)``: the label of each member's most used payment code."""
     mapping = rule_section(entries, job_id, "rule")

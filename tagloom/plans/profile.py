@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import backfill, rfm, tags
+from tagloom.operators.rules import RuleBook
 from tagloom.sources import keyed
 
 USERS = ("tbl_users", "detail")
@@ -107,12 +108,14 @@ def member_tags(
     spark: SparkSession,
     users: DataFrame,
     orders: DataFrame,
-    entries: DataFrame,
+    entries: DataFrame | RuleBook,
     as_of: str,
     seed: int = 42,
     on_missing: str = "null",
 ) -> dict[str, DataFrame]:
     """The twelve tag results, keyed by tag column."""
+    if not isinstance(entries, RuleBook):
+        entries = RuleBook(entries)
     results = {
         col: tags.code_tag(users.select("id", col), entries, col, on_missing=on_missing)
         for col in tags.CODE_TAG_JOBS
