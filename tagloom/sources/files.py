@@ -85,6 +85,8 @@ def write_csv(
     df: DataFrame, path: str, header: bool = True, encoding: str = "UTF-8", mode: str = "errorifexists"
 ) -> None:
     """CSV with quotes where needed (inner quotes doubled) and NULL as an empty field."""
+    if encoding.lower() not in ("utf-8", "utf8"):
+        allow_legacy_charsets(df.sparkSession)
     (
         df.write.mode(mode)
         .options(header=header, encoding=encoding, escape='"', quoteAll=False)
