@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from tagloom.functions.dates import days_between, epoch_to_utc_date
 from tagloom.functions.parsing import money_or_null
 from tagloom.operators.rules import RuleBook, rule_section
+from tagloom.session import ensure_checkpoint_dir
 
 RFM_SEGMENT_JOB = 18
 SCORE_COLUMNS = ("r_score", "f_score", "m_score")
@@ -133,6 +134,10 @@ def rfm_segment(
     Returns ``(userId, rfm)`` and the labelled centres ``(cluster, r, f, m, rnk, label)``.
     """
     spark: SparkSession = scores.sparkSession
+    # Scores feed two passes (distinct points, then labelling); a reliable
+    # checkpoint keeps the orders aggregation behind them from running twice.
+    ensure_checkpoint_dir(spark)
+    scores = scores.checkpoint(eager=True)
     complete = scores.where(
         F.col("r_score").isNotNull() & F.col("f_score").isNotNull() & F.col("m_score").isNotNull()
     )
@@ -149,18 +154,20 @@ def rfm_segment(
     else:
         pts = np.array([[r["r_score"], r["f_score"], r["m_score"]] for r in rows])
         wts = np.array([r["weight"] for r in rows])
+        # At most 125 rows: one partition keeps each k-means iteration a single task.
         assembled = VectorAssembler(inputCols=list(SCORE_COLUMNS), outputCol="features").transform(
             spark.createDataFrame(
                 [(float(a), float(b), float(c), float(w)) for (a, b, c), w in zip(pts, wts)],
                 "r_score double, f_score double, m_score double, weight double",
-            )
-        )
+            ).coalesce(1)
+        ).cache()
         kk = max(1, min(k, len(rows)))
         if kk > 1:
             model = KMeans(
                 k=kk, maxIter=max_iter, seed=seed, weightCol="weight", featuresCol="features"
             ).fit(assembled)
             init = np.array([c for c in model.clusterCenters()])
+            assembled.unpersist()
         else:
             init = np.average(pts, axis=0, weights=wts)[None, :]
         assign, cent = _lloyd_refine(pts, wts, init)
@@ -193,6 +200,19 @@ def rfm_segment_tag(
     return tagged
 
 
+def segment_from_metrics(
+    metrics: DataFrame,
+    entries: DataFrame | RuleBook,
+    thresholds: RfmThresholds = RfmThresholds(),
+    seed: int = 42,
+    job_id: int = RFM_SEGMENT_JOB,
+) -> DataFrame:
+    """Job 18 over metrics already computed (shared with other member tags)."""
+    labels = rule_section(entries, job_id, "rule")
+    tagged, _ = rfm_segment(rfm_scores(metrics, thresholds), labels, seed=seed)
+    return tagged
+
+
 QUANTILES = (0.2, 0.4, 0.6, 0.8)
 
 

@@ -81,6 +81,14 @@ def consume_cycle_tag(
     return tag_by_bands(latest, "memberId", days, bands, "consumerCycle")
 
 
+def consume_cycle_from_recency(
+    metrics: DataFrame, entries: DataFrame | RuleBook, job_id: int = CONSUME_CYCLE_JOB
+) -> DataFrame:
+    """Job 16 from RFM metrics: recency is exactly the day count the cycle bands use."""
+    bands = rule_bands(entries, job_id)
+    return tag_by_bands(metrics, "userId", F.col("recency"), bands, "consumerCycle")
+
+
 def rank_payment_methods(orders: DataFrame) -> DataFrame:
     """``(memberId, paymentCode, count, rnk)``: each member's methods numbered by falling use."""
     rows = orders.where(F.col("memberId").isNotNull()).select("memberId", "paymentCode")

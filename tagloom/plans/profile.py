@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import backfill, rfm, tags
 from tagloom.operators.rules import RuleBook
+from tagloom.session import ensure_checkpoint_dir
 from tagloom.sources import keyed
 
 USERS = ("tbl_users", "detail")
@@ -121,9 +122,13 @@ def member_tags(
         for col in tags.CODE_TAG_JOBS
     }
     results["ageRange"] = tags.age_range_tag(users.select("id", "birthday"), entries)
-    results["consumerCycle"] = tags.consume_cycle_tag(orders, entries, as_of)
+    # One aggregation of the orders serves recency (the consumption cycle) and
+    # the RFM segment; it is checkpointed so both read it instead of the orders.
+    ensure_checkpoint_dir(spark)
+    metrics = rfm.rfm_metrics(orders, as_of).checkpoint(eager=True)
+    results["consumerCycle"] = tags.consume_cycle_from_recency(metrics, entries)
     results["payment"] = tags.payment_type_tag(orders, entries, on_missing=on_missing)
-    results["rfm"] = rfm.rfm_segment_tag(orders, entries, as_of, seed=seed)
+    results["rfm"] = rfm.segment_from_metrics(metrics, entries, seed=seed)
     return results
 
 

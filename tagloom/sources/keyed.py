@@ -1,11 +1,11 @@
 """Keyed wide tables: sparse text cells under a unique row key, updated by upsert.
 
 A keyed table lives at ``<root>/<table>/<family>`` as immutable Parquet
-versions ``v0000000001``, ``v0000000002``, ...  An upsert never rewrites the
-folder it reads: it writes the merged table as the next version, then records
-the version under ``_commits``.  Readers take the highest committed version,
-so a failed or interrupted upsert leaves the previous table in place, and a
-re-executed task rewrites only its own files of an uncommitted version.
+versions in uniquely named folders (``v0000000001-<tag>``, ...).  An upsert
+never rewrites the folder it reads: it writes the merged table to a new
+folder, checks it, then records ``<version> <folder>`` under ``_commits``.
+Readers take the highest committed version, so a failed or interrupted
+upsert leaves the previous table in place, and its folder is never reused.
 
 Every cell is text, as in a column-family store: NULL means "no cell".  Old
 versions are kept as history; pruning them is an operational choice.
@@ -13,6 +13,7 @@ versions are kept as history; pruning them is an operational choice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -28,22 +29,32 @@ def table_path(root: str, table: str, family: str) -> str:
     return f"{root.rstrip('/')}/{table}/{family}"
 
 
-def _latest_version(spark: SparkSession, path: str) -> int:
+def _latest_commit(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """``(version, folder)`` of the highest commit, ``(0, None)`` for a table never written."""
     try:
         commits = spark.read.option("recursiveFileLookup", "true").text(f"{path}/_commits")
     except AnalysisException:
-        return 0
-    row = commits.agg(F.max(F.col("value").try_cast("int"))).collect()[0]
-    return row[0] or 0
+        return 0, None
+    parts = F.split("value", " ", 2)
+    row = (
+        commits.select(F.get(parts, 0).try_cast("int").alias("v"), F.get(parts, 1).alias("folder"))
+        .where(F.col("v").isNotNull())
+        .orderBy(F.col("v").desc())
+        .limit(1)
+        .collect()
+    )
+    if not row:
+        return 0, None
+    return row[0]["v"], row[0]["folder"]
 
 
 def read_keyed(spark: SparkSession, root: str, table: str, family: str) -> DataFrame | None:
     """The latest committed version, or None when the table has never been written."""
     path = table_path(root, table, family)
-    version = _latest_version(spark, path)
+    version, folder = _latest_commit(spark, path)
     if version == 0:
         return None
-    return spark.read.parquet(f"{path}/v{version:010d}")
+    return spark.read.parquet(f"{path}/{folder}")
 
 
 def stringify(df: DataFrame) -> DataFrame:
@@ -51,18 +62,18 @@ def stringify(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def check_keys(updates: DataFrame, key: str) -> None:
-    """Fail on a NULL key or a key that occurs twice (one aggregation, nothing collected but a flag)."""
+def find_key_conflict(df: DataFrame, key: str) -> str | None:
+    """``NULL key``, ``duplicate key`` or None: one aggregation, a single row comes back."""
     bad = (
-        updates.groupBy(key)
+        df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col(key).isNull() | (F.col("n") > 1))
         .limit(1)
         .collect()
     )
-    if bad:
-        kind = "NULL key" if bad[0][key] is None else "duplicate key"
-        raise KeyConflictError(f"update rejected: {kind} in column {key}")
+    if not bad:
+        return None
+    return "NULL key" if bad[0][key] is None else "duplicate key"
 
 
 def merge_by_key(old: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
@@ -100,21 +111,28 @@ def upsert_keyed(
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table by ``key`` and commit the result as a new version.
 
-    NULL or repeated keys in the update fail the merge before anything is
-    written.  Values are stored as text.  Returns the new version.
+    The merge is written once to a new folder, then checked on the written
+    files: the stored table never has a NULL or repeated key, so any such key
+    came from the update, which fails the merge before it is committed (the
+    previous version stays current).  The update is computed only once.
+    Values are stored as text.  Returns the new version.
     """
     updates = stringify(updates)
-    check_keys(updates, key)
     path = table_path(root, table, family)
-    version = _latest_version(spark, path)
-    old = None if version == 0 else spark.read.parquet(f"{path}/v{version:010d}")
+    version, folder = _latest_commit(spark, path)
+    old = None if version == 0 else spark.read.parquet(f"{path}/{folder}")
     merged = merge_by_key(old, updates, key)
-    target = f"{path}/v{version + 1:010d}"
-    merged.write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(str(version + 1),)], "value string").coalesce(1).write.mode(
+    new_version = version + 1
+    new_folder = f"v{new_version:010d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(f"{path}/{new_folder}")
+    written = spark.read.parquet(f"{path}/{new_folder}")
+    conflict = find_key_conflict(written, key)
+    if conflict is not None:
+        raise KeyConflictError(f"update rejected: {conflict} in column {key}")
+    spark.createDataFrame([(f"{new_version} {new_folder}",)], "value string").coalesce(1).write.mode(
         "errorifexists"
-    ).text(f"{path}/_commits/{version + 1:010d}")
-    return spark.read.parquet(target)
+    ).text(f"{path}/_commits/{new_version:010d}-{uuid.uuid4().hex[:8]}")
+    return written
 
 
 def read_keyed_columns(
