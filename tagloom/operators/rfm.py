@@ -240,3 +240,21 @@ def approx_rfm_quintiles(metrics: DataFrame, accuracy: int = 10000) -> DataFrame
     return agg.select(F.explode(F.array(*entries)).alias("e")).select(
         "e.metric", "e.quantile", "e.value"
     ).where(F.col("value").isNotNull())
+
+
+def quintile_thresholds(metrics: DataFrame, accuracy: int = 10000) -> RfmThresholds:
+    """Cut points from the data: the 20/40/60/80% approximate quantiles of each metric.
+
+    Recency scores 5 at or below its 20% point; frequency and monetary score 5
+    at or above their 80% point.  Twelve numbers come back to the driver.
+    """
+    cuts = {(r["metric"], r["quantile"]): r["value"] for r in approx_rfm_quintiles(metrics, accuracy).collect()}
+
+    def points(metric, order):
+        return tuple(cuts.get((metric, q), float("inf") if metric != "recency" else float("-inf")) for q in order)
+
+    return RfmThresholds(
+        recency_max=points("recency", QUANTILES),
+        frequency_min=points("frequency", tuple(reversed(QUANTILES))),
+        monetary_min=points("monetary", tuple(reversed(QUANTILES))),
+    )

@@ -361,6 +361,12 @@ def rfm_segment_report(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_segment_tag(orders, _entries(spark, folder), AS_OF, seed=SEED)
 
 
+def rfm_quintile_scores_report(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM scores 1..5 against cut points taken from the data's own quintiles."""
+    metrics = _rfm_metrics(spark, folder)
+    return rfm.rfm_scores(metrics, rfm.quintile_thresholds(metrics))
+
+
 def rfm_quintiles_report(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quintile cut points of the RFM metrics."""
     return rfm.approx_rfm_quintiles(_rfm_metrics(spark, folder))

@@ -83,3 +83,15 @@ def test_label_clusters_by_rank(spark):
                               "cluster int, r double, f double, m double")
     got = {r["cluster"]: (r["rnk"], r["label"]) for r in rfm.label_clusters_by_rank(c, {"0": "a", "1": "b", "2": "c"}).collect()}
     assert got == {3: (0, "a"), 0: (1, "b"), 1: (2, "c"), 2: (3, None)}
+
+
+def test_quintile_scores_spread(spark, small):
+    from tagloom.plans import reports
+
+    rows = reports.rfm_quintile_scores_report(spark, small).collect()
+    for col in ("r_score", "f_score", "m_score"):
+        counts = {}
+        for r in rows:
+            if r[col] is not None:
+                counts[r[col]] = counts.get(r[col], 0) + 1
+        assert len(counts) >= 3, col
