@@ -81,8 +81,11 @@ def tag_by_bands(
             for n, s, e in bands
         ]
     ) if bands else F.array().cast("array<struct<name:string,start:int,end:int>>")
-    hits = F.filter(band_array, lambda b: value.between(b["start"], b["end"]))
+    # The value is projected once, so the per-band test does not re-evaluate it.
+    hits = F.filter(band_array, lambda b: F.col("_v").between(b["start"], b["end"]))
     return (
-        df.select(F.col(key_col).alias(key_alias), F.explode(hits).alias("band"))
+        df.select(F.col(key_col).alias(key_alias), value.alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .select(key_alias, F.explode(hits).alias("band"))
         .select(key_alias, F.col("band.name").alias(out_col))
     )

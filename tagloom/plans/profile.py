@@ -44,7 +44,15 @@ def prepared_users(members: DataFrame, seed: int = 42) -> DataFrame:
     The fills replace source values with repeatable codes: education 1..7 and
     ethnic group 0..6 skewed low (power 10), native place 1..6 uniform.
     """
-    rows = members.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    # For an id on several rows, keep the row whose values sort highest: the same
+    # row on every run and every task retry.
+    others = [c for c in members.columns if c != "id"]
+    rows = (
+        members.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max(F.struct(*others)).alias("_row"))
+        .select("id", "_row.*")
+    )
     key = F.col("id")
     return rows.select(
         "id",

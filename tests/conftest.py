@@ -83,3 +83,8 @@ def rows_of(df, columns=None):
 def sql_rows(con, sql):
     res = con.execute(sql)
     return Counter(tuple(norm(x) for x in r) for r in res.fetchall()), [d[0] for d in res.description]
+
+
+@pytest.fixture(scope="session")
+def tiny(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
