@@ -61,6 +61,15 @@ def label_codes(
     return result
 
 
+def band_array(bands: Sequence[tuple[str, int, int]]) -> Column:
+    """Bands as a literal ``array<struct<name, start, end>>``."""
+    if not bands:
+        return F.array().cast("array<struct<name:string,start:int,end:int>>")
+    return F.array(
+        *[F.struct(F.lit(n).alias("name"), F.lit(s).alias("start"), F.lit(e).alias("end")) for n, s, e in bands]
+    )
+
+
 def tag_by_bands(
     df: DataFrame,
     key_col: str,
@@ -75,14 +84,8 @@ def tag_by_bands(
     band (or with a NULL value) gives nothing, a row in two overlapping bands
     gives two rows.
     """
-    band_array = F.array(
-        *[
-            F.struct(F.lit(n).alias("name"), F.lit(s).alias("start"), F.lit(e).alias("end"))
-            for n, s, e in bands
-        ]
-    ) if bands else F.array().cast("array<struct<name:string,start:int,end:int>>")
     # The value is projected once, so the per-band test does not re-evaluate it.
-    hits = F.filter(band_array, lambda b: F.col("_v").between(b["start"], b["end"]))
+    hits = F.filter(band_array(bands), lambda b: F.col("_v").between(b["start"], b["end"]))
     return (
         df.select(F.col(key_col).alias(key_alias), value.alias("_v"))
         .where(F.col("_v").isNotNull())

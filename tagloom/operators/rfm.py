@@ -54,6 +54,36 @@ def rfm_metrics(orders: DataFrame, as_of: str) -> DataFrame:
     )
 
 
+def member_code_summary(orders: DataFrame) -> DataFrame:
+    """Orders pre-aggregated per (memberId, paymentCode): row count, latest time, order count, amount sum.
+
+    Both the RFM metrics and the payment ranking roll up from this table, so a
+    job needing both scans and shuffles the orders once.
+    """
+    rows = orders.where(F.col("memberId").isNotNull())
+    return rows.groupBy("memberId", "paymentCode").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.max(F.col("finishTime").try_cast("long")).alias("latest"),
+        F.count("orderSn").alias("frequency"),
+        F.sum(money_or_null(F.col("orderAmount"))).alias("monetary"),
+    )
+
+
+def metrics_from_summary(summary: DataFrame, as_of: str) -> DataFrame:
+    """The same ``(userId, recency, frequency, monetary)`` as :func:`rfm_metrics`, from the summary."""
+    agg = summary.groupBy("memberId").agg(
+        F.max("latest").alias("latest"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").alias("monetary"),
+    )
+    return agg.select(
+        F.col("memberId").alias("userId"),
+        days_between(epoch_to_utc_date(F.col("latest")), as_of).cast("int").alias("recency"),
+        F.col("frequency").cast("long").alias("frequency"),
+        F.col("monetary").cast("decimal(20,2)").alias("monetary"),
+    )
+
+
 def _score_down(value, cuts):
     """5 when value <= cuts[0], 4 when <= cuts[1], ... else 1; NULL stays NULL."""
     expr = F.when(value.isNull(), F.lit(None).cast("double"))

@@ -95,6 +95,16 @@ def rank_payment_methods(orders: DataFrame) -> DataFrame:
     return rank_within_key(count_by_keys(rows, ["memberId", "paymentCode"]), "memberId", "paymentCode")
 
 
+def payment_type_from_counts(
+    counts: DataFrame, entries: DataFrame | RuleBook, on_missing: str = "error", job_id: int = PAYMENT_TYPE_JOB
+) -> DataFrame:
+    """Job 17 from ``(memberId, paymentCode, count)`` rows already aggregated."""
+    mapping = rule_section(entries, job_id, "rule")
+    winners = rank_within_key(counts.select("memberId", "paymentCode", "count"), "memberId", "paymentCode")
+    winners = winners.where(F.col("rnk") == 1)
+    return label_codes(winners, "memberId", "paymentCode", mapping, "payment", on_missing)
+
+
 def payment_type_tag(
     orders: DataFrame, entries: DataFrame | RuleBook, on_missing: str = "error", job_id: int = PAYMENT_TYPE_JOB
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import backfill, rfm, tags
+from tagloom.operators.lookup import band_array, lookup_label
 from tagloom.operators.rules import RuleBook
 from tagloom.session import ensure_checkpoint_dir
 from tagloom.sources import keyed
@@ -96,16 +97,38 @@ def import_access_logs(spark: SparkSession, logs: DataFrame, root: str, key: str
     return keyed.upsert_keyed(spark, root, *ACCESS_LOGS, logs, key)
 
 
+def member_table_tags(users: DataFrame, rules: RuleBook, on_missing: str = "null") -> DataFrame:
+    """The eight code tags and the birth-decade band of each user, from one scan of the users table.
+
+    A birthday inside two overlapping bands keeps the greatest band name, as a
+    profile cell holds one value.
+    """
+    cols = [F.col("id").alias("userId")]
+    for column, job in tags.CODE_TAG_JOBS.items():
+        mapping = rules.section(job, "rule")
+        label = lookup_label(F.col(column), mapping)
+        if on_missing == "error":
+            label = F.when(label.isNull(), F.raise_error(F.lit(f"unknown or NULL code in column {column}"))).otherwise(label)
+        cols.append(label.alias(column))
+    bands = band_array(rules.bands(tags.AGE_RANGE_JOB))
+    value = tags.birthday_number(F.col("birthday"))
+    names = F.transform(F.filter(bands, lambda b: value.between(b["start"], b["end"])), lambda b: b["name"])
+    cols.append(F.array_max(names).alias("ageRange"))
+    return users.where(F.col("id").isNotNull()).select(*cols)
+
+
 def wide_tags(tag_results: dict[str, DataFrame]) -> DataFrame:
-    """Combine ``(userId, <tag>)`` results into one row per user with all tag columns.
+    """Combine tag results into one row per user with all tag columns.
 
-    The results are stacked with NULL in the other tags and reduced by one
-    aggregation on ``userId``: a single shuffle however many tags there are.
+    Each result holds ``userId`` and one or more tag columns.  The results are
+    stacked with NULL in the other tags and reduced by one aggregation on
+    ``userId``: a single shuffle however many tags there are.
     """
     stacked = None
-    for tag, df in tag_results.items():
+    for df in tag_results.values():
+        present = set(df.columns)
         cols = [F.col("userId").cast("string").alias("userId")] + [
-            (F.col(tag).cast("string") if t == tag else F.lit(None).cast("string")).alias(t)
+            (F.col(t).cast("string") if t in present else F.lit(None).cast("string")).alias(t)
             for t in TAG_COLUMNS
         ]
         part = df.select(*cols)
@@ -122,22 +145,23 @@ def member_tags(
     seed: int = 42,
     on_missing: str = "null",
 ) -> dict[str, DataFrame]:
-    """The twelve tag results, keyed by tag column."""
-    if not isinstance(entries, RuleBook):
-        entries = RuleBook(entries)
-    results = {
-        col: tags.code_tag(users.select("id", col), entries, col, on_missing=on_missing)
-        for col in tags.CODE_TAG_JOBS
-    }
-    results["ageRange"] = tags.age_range_tag(users.select("id", "birthday"), entries)
-    # One aggregation of the orders serves recency (the consumption cycle) and
-    # the RFM segment; it is checkpointed so both read it instead of the orders.
+    """The twelve tags as a few results: member-table tags, consumption cycle, payment, RFM.
+
+    The users table is scanned once for nine tags.  The orders are aggregated
+    once per (member, payment code) into a checkpointed summary; the payment
+    ranking, the RFM metrics, the consumption cycle (recency) and the RFM
+    segment all derive from it.
+    """
+    rules = entries if isinstance(entries, RuleBook) else RuleBook(entries)
     ensure_checkpoint_dir(spark)
-    metrics = rfm.rfm_metrics(orders, as_of).checkpoint(eager=True)
-    results["consumerCycle"] = tags.consume_cycle_from_recency(metrics, entries)
-    results["payment"] = tags.payment_type_tag(orders, entries, on_missing=on_missing)
-    results["rfm"] = rfm.segment_from_metrics(metrics, entries, seed=seed)
-    return results
+    summary = rfm.member_code_summary(orders).checkpoint(eager=True)
+    metrics = rfm.metrics_from_summary(summary, as_of)
+    return {
+        "member": member_table_tags(users, rules, on_missing),
+        "consumerCycle": tags.consume_cycle_from_recency(metrics, rules),
+        "payment": tags.payment_type_from_counts(summary, rules, on_missing=on_missing),
+        "rfm": rfm.segment_from_metrics(metrics, rules, seed=seed),
+    }
 
 
 def build_member_profile(
