@@ -111,6 +111,12 @@ def amount_backfill_report(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.amount_backfill(read_table(spark, folder, "member_orders"), backfill.PRICE_LIST, 2, SEED)
 
 
+AMOUNT_BACKFILL_SQL = f"""
+SELECT id, ({list(str(p) for p in backfill.PRICE_LIST)!r})[CAST(floor(pow({sql_unit_random(SEED, 'orderAmount', 'id')}, 2) * 20) AS INTEGER) + 1] AS orderAmount
+FROM member_orders
+"""
+
+
 def rebased_order_times(spark: SparkSession, folder: str) -> DataFrame:
     """Order times shifted so the latest order falls at the fixed ``now``."""
     orders = read_table(spark, folder, "member_orders").select("id", "finishTime")

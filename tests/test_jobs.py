@@ -32,3 +32,42 @@ def test_refusals(spark, small):
         run_rule_job(spark, rules, 41, env)
     with pytest.raises(RuleError, match="no rule row"):
         run_rule_job(spark, rules, 999, env)
+
+
+def test_jobs_1_and_2_through_catalog(spark, small):
+    from tagloom.operators.logs import top_clients
+    from tagloom.sources import files
+
+    rules = read_table(spark, small, "tag_rules")
+    log = read_table(spark, small, "dns_log")
+    csv = fresh_folder(spark, "resolver-csv")
+    files.write_csv(log.repartition(3), csv)
+    spark.sql("DROP TABLE IF EXISTS ods.resolver_log")
+    env = JobEnvironment(keyed_root=fresh_folder(spark, "keyed-test"), paths={"/data/resolver/2026-03/": csv})
+    imported = run_rule_job(spark, rules, 1, env)
+    assert "time" not in imported.columns and imported.columns[0] == "id"
+    assert spark.table("ods.resolver_log").count() == log.count()
+    top = run_rule_job(spark, rules, 2, env).collect()
+    expected = top_clients(log, 10).collect()
+    assert [tuple(r) for r in top] == [tuple(r) for r in expected]
+
+
+def test_job_4_from_database(spark, small):
+    from tagloom.plans import profile
+    from tagloom.session import fresh_name
+    from tagloom.sources import jdbc
+
+    rules = read_table(spark, small, "tag_rules")
+    members = read_table(spark, small, "members")
+    url = f"jdbc:derby:memory:{fresh_name('shop')};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    jdbc.write_jdbc(members, url, "members", "overwrite", driver=driver)
+    root = fresh_folder(spark, "keyed-test")
+    rule_url = "jdbc:mysql://db.example.internal:3306/shop?useSSL=false"
+    env = JobEnvironment(keyed_root=root, databases={rule_url: {"url": url, "driver": driver}})
+    run_rule_job(spark, rules, 4, env)
+    stored = keyed.read_keyed(spark, root, *profile.USERS)
+    expected = profile.prepared_users(members)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(
+        (tuple(None if v is None else str(v) for v in r) for r in expected.collect()), key=str
+    )
