@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The confusion table comes to the driver; it has labels x labels cells, so
+# this bound only rejects a misuse such as a continuous column as the label.
+MAX_CONFUSION_CELLS = 1_000_000
+
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``(rmse, r2)`` in one pass: squared error sum, count and population variance of the label."""
@@ -32,8 +36,11 @@ def classification_metrics(
     confusion = (
         df.groupBy(F.col(label).cast("double").alias("l"), F.col(prediction).cast("double").alias("p"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .limit(MAX_CONFUSION_CELLS + 1)
         .collect()
     )
+    if len(confusion) > MAX_CONFUSION_CELLS:
+        raise ValueError("too many distinct (label, prediction) pairs for classification metrics")
     total = sum(r["n"] for r in confusion)
     labels = sorted({r["l"] for r in confusion} | {r["p"] for r in confusion})
     actual = {x: sum(r["n"] for r in confusion if r["l"] == x) for x in labels}

@@ -136,7 +136,7 @@ def flower_species_classifier(flowers: DataFrame) -> FitResult:
     Returns per-class training precision and the overall training accuracy:
     ``(class, classIndex, precision, accuracy)``.
     """
-    feats = flower_features(flowers).persist()
+    feats = flower_features(flowers)
     lr = LogisticRegression(family="multinomial", maxIter=30, regParam=0.0, labelCol="classIndex")
     model = lr.fit(feats)
     pred = model.transform(feats).select("class", "classIndex", "prediction")
