@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tagloom.ml.features import as_array, as_vector
 
+log = logging.getLogger("tagloom.ml")
+
 # Centres are pulled to the driver to build distance expressions; k is a model
 # parameter, so this bound only guards against a misuse with data-sized input.
 MAX_CENTRES = 10_000
@@ -91,10 +94,12 @@ def kmeans_clusters(
             distanceMeasure=distance,
         ).fit(vec)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
+        log.info("k-means fit: k=%s cost=%s centres=%s", k, model.summary.trainingCost, centres)
         if distance == "euclidean" and refine:
             result, centres = refine_to_fixed_point(df, features_col, centres)
         else:
             result = model.transform(vec).drop("_vec").withColumn("cluster", F.col("cluster").cast("int"))
+        log.info("k-means centres: %s", centres)
         return result, centres
     finally:
         vec.unpersist()

@@ -78,7 +78,8 @@ def passenger_survival(
         p1.alias("probability"),
         F.when(p1 > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
     )
-    figures = {"coefficients": list(model.coefficients), "intercept": model.intercept}
+    accuracy = predictions.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
+    figures = {"coefficients": list(model.coefficients), "intercept": model.intercept, "test_accuracy": accuracy}
     log.info("passenger survival model: %s", figures)
     return FitResult(model, predictions, figures)
 

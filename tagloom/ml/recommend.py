@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass, field
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import hash_text_to_unit
 from tagloom.session import ensure_checkpoint_dir
 
+log = logging.getLogger("tagloom.ml")
+
 
 def split_ratings(parsed: DataFrame, holdout: float = 0.1, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Hold out rows whose ``u`` of ``seed:split:line`` is at least ``1 - holdout``.
@@ -119,3 +124,43 @@ def score_with_copy(model: ALSModel, copy: ALSModel, pairs: DataFrame) -> DataFr
     copy.setPredictionCol("reloaded")
     both = copy.transform(first)
     return both.select("user", "item", "prediction", "reloaded")
+
+
+@dataclass
+class RatingProgram:
+    """Everything the rating program reports, plus the scored held-out ratings."""
+
+    model: ALSModel
+    scored: DataFrame
+    figures: dict = field(default_factory=dict)
+
+
+def run_rating_program(
+    parsed: DataFrame,
+    copy_path: str,
+    holdout: float = 0.1,
+    seed: int = 42,
+    top_user: int = 1,
+    top_item: int = 1,
+    n: int = 10,
+) -> RatingProgram:
+    """Split, fit, score the held-out ratings, recommend, save and reload.
+
+    Reports (in ``figures``, and in the log) the held-out RMSE, the top items
+    for one user and the top users for one item, and whether the reloaded
+    copy scores the held-out pairs exactly like the original.
+    """
+    train, test = split_ratings(parsed, holdout, seed)
+    model = fit_factors(train, seed=seed)
+    rmse = holdout_rmse(model, test).collect()[0]
+    copy = save_and_reload(model, copy_path)
+    mismatches = score_with_copy(model, copy, test).where(F.col("prediction") != F.col("reloaded")).count()
+    figures = {
+        "heldout_n": rmse["n"],
+        "heldout_rmse": rmse["rmse"],
+        "top_items": [(r["item"], r["score"]) for r in items_for_user(model, top_user, n).collect()],
+        "top_users": [(r["user"], r["score"]) for r in users_for_item(model, top_item, n).collect()],
+        "reloaded_mismatches": mismatches,
+    }
+    log.info("rating program: %s", figures)
+    return RatingProgram(model, scored_holdout(model, test), figures)

@@ -159,9 +159,10 @@ def rating_fit(spark: SparkSession, folder: str):
 
 
 def rating_recommender_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out ratings with the factor model's prediction (the full rating program)."""
-    model, train, test = rating_fit(spark, folder)
-    return recommend.scored_holdout(model, test)
+    """The full rating program; returns held-out ratings with the model's prediction."""
+    parsed = lines.parse_rating_lines(read_table(spark, folder, "rating_lines"), keep_line=True)
+    program = recommend.run_rating_program(parsed, fresh_folder(spark, "rating-model"), 0.1, SEED)
+    return program.scored
 
 
 def rating_factors_report(spark: SparkSession, folder: str) -> DataFrame:
