@@ -100,7 +100,7 @@ def write_sink(spark: SparkSession, df: DataFrame, dst: dict[str, str], env: Job
         raise RuleError("unknown sink type")
 
 
-Transform = Callable[[SparkSession, DataFrame, DataFrame, JobEnvironment, int], "DataFrame | None"]
+Transform = Callable[[SparkSession, DataFrame, "rules.RuleBook", JobEnvironment, int], "DataFrame | None"]
 
 
 def _code_tag_transform(column: str) -> Transform:
@@ -162,9 +162,9 @@ def run_rule_job(
         raise RuleError(f"rule {job_id}: {checks[0]['problem']}")
     if job_id not in transforms:
         raise RuleError(f"no transform registered for job {job_id}")
-    entries = rules.rules_to_entries(row)
-    src = rules.rule_section(entries, job_id, "input_source_rule")
-    dst = rules.rule_section(entries, job_id, "output_source_rule")
+    entries = rules.RuleBook(rules.rules_to_entries(row))
+    src = entries.section(job_id, "input_source_rule")
+    dst = entries.section(job_id, "output_source_rule")
     log.info("job %s: %s -> %s", job_id, src.get("inType"), dst.get("outType", "none"))
     source = read_source(spark, src, env)
     result = transforms[job_id](spark, source, entries, env, job_id)
