@@ -108,15 +108,27 @@ def upsert_keyed(
     family: str,
     updates: DataFrame,
     key: str,
+    latest_by: str | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table by ``key`` and commit the result as a new version.
 
+    With ``latest_by``, an update holding a key more than once keeps the row
+    with the greatest value of that column; without it a repeated key is an
+    error.
+
     The merge is written once to a new folder, then checked on the written
     files: the stored table never has a NULL or repeated key, so any such key
     came from the update, which fails the merge before it is committed (the
     previous version stays current).  The update is computed only once.
     Values are stored as text.  Returns the new version.
     """
+    if latest_by is not None:
+        others = [c for c in updates.columns if c != key]
+        updates = (
+            updates.groupBy(key)
+            .agg(F.max_by(F.struct(*others), F.col(latest_by)).alias("_row"))
+            .select(key, "_row.*")
+        )
     updates = stringify(updates)
     path = table_path(root, table, family)
     version, folder = _latest_commit(spark, path)
@@ -142,9 +154,13 @@ def read_keyed_columns(
     family: str,
     columns: Sequence[str],
     key: str | None = None,
+    null_as_empty: bool = False,
 ) -> DataFrame:
     """Chosen columns as text; unknown columns read as NULL.
 
+    With ``null_as_empty`` a missing cell of a present column reads as empty
+    text, as column-family stores return a cell written empty.
+
     Rows whose chosen non-key cells are all NULL are left out, as a scan of a
     column-family store returns only rows with at least one chosen cell.
     ``key`` defaults to the first chosen column.
@@ -166,4 +182,9 @@ def read_keyed_columns(
     any_cell = F.lit(False)
     for c in others:
         any_cell = any_cell | F.col(c).isNotNull()
-    return selected.where(any_cell)
+    result = selected.where(any_cell)
+    if null_as_empty:
+        result = result.select(
+            *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in present else F.col(c) for c in columns]
+        )
+    return result

@@ -34,3 +34,12 @@ def test_read_columns(spark):
     assert got == {"1": ("m", None)}
     empty = keyed.read_keyed_columns(spark, root, "missing", "d", ["id", "x"])
     assert empty.count() == 0 and empty.columns == ["id", "x"]
+
+
+def test_latest_by_and_null_as_empty(spark):
+    root = fresh_folder(spark, "keyed-test")
+    rows = spark.createDataFrame([("1", "a", 1), ("1", "b", 2), ("2", None, 1)], "id string, v string, ts int")
+    merged = keyed.upsert_keyed(spark, root, "t", "f", rows, "id", latest_by="ts")
+    assert sorted((r["id"], r["v"]) for r in merged.collect()) == [("1", "b"), ("2", None)]
+    got = keyed.read_keyed_columns(spark, root, "t", "f", ["id", "v", "ts"], null_as_empty=True).collect()
+    assert sorted((r["id"], r["v"]) for r in got) == [("1", "b"), ("2", "")]
