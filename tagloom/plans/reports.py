@@ -493,3 +493,18 @@ def json_export_report(spark: SparkSession, folder: str) -> DataFrame:
     target = _fresh_folder(spark, "json-export")
     tables = {name: read_table(spark, folder, name) for name in ("members", "member_orders", "goods")}
     return _export.export_tables_json(spark, tables, target)
+
+
+ORDERS_ROUND_TRIP_SQL = "SELECT id, memberId, orderSn, orderAmount, finishTime, paymentCode, paymentName FROM member_orders"
+
+SAVE_MODES_SQL = """
+WITH n AS (SELECT CAST(count(*) AS BIGINT) AS n FROM member_orders)
+SELECT * FROM (VALUES (1, 'overwrite', 'written'), (2, 'append', 'appended'), (3, 'ignore', 'skipped'), (4, 'error', 'failed')) v(step, mode, outcome),
+  LATERAL (SELECT CASE WHEN v.step = 1 THEN n ELSE 2 * n END AS rows FROM n)
+"""
+
+JSON_EXPORT_SQL = """
+SELECT 'members' AS "table", CAST(count(*) AS BIGINT) AS rows FROM members
+UNION ALL SELECT 'member_orders', CAST(count(*) AS BIGINT) FROM member_orders
+UNION ALL SELECT 'goods', CAST(count(*) AS BIGINT) FROM goods
+"""
