@@ -200,3 +200,19 @@ def saved_scoring_report(spark: SparkSession, folder: str) -> DataFrame:
     model, _, test = rating_fit(spark, folder)
     copy = recommend.save_and_reload(model, fresh_folder(spark, "rating-model"))
     return recommend.score_with_copy(model, copy, test)
+
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH idx AS ({INDEX_STRINGS_SQL}), c AS (SELECT CAST(max(sexIndex) AS INTEGER) + 1 AS c FROM idx)
+SELECT PassengerId, sexIndex,
+       list_transform(range(c.c), lambda i: CASE WHEN i = sexIndex THEN 1.0 ELSE 0.0 END) AS sexVector
+FROM idx, c
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH oh AS ({ONE_HOT_ENCODE_SQL}), age AS ({IMPUTE_MEAN_AGE_SQL})
+SELECT p.PassengerId, CAST(p.Survived AS DOUBLE) AS label,
+       list_concat([CAST(p.Pclass AS DOUBLE)], oh.sexVector,
+                   [CAST(p.SibSp AS DOUBLE), CAST(p.Parch AS DOUBLE), p.Fare, age.defaultAge]) AS features
+FROM passengers p JOIN oh USING (PassengerId) JOIN age USING (PassengerId)
+"""
