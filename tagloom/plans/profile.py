@@ -164,6 +164,16 @@ def member_tags(
     }
 
 
+def write_tag(spark: SparkSession, root: str, tag: DataFrame, column: str) -> None:
+    """Upsert one tag's ``(userId, column)`` rows into the keyed profile.
+
+    A member id on several tag rows keeps the greatest label (a profile cell
+    holds one value), so the write is the same on every run.
+    """
+    rows = tag.select(F.col("userId"), F.col(column))
+    keyed.upsert_keyed(spark, root, *PROFILE, rows, "userId", latest_by=column)
+
+
 def build_member_profile(
     spark: SparkSession,
     members: DataFrame,

@@ -193,9 +193,15 @@ def rule_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- tags
 
 
+def _tag_job(spark: SparkSession, tag: DataFrame, column: str) -> DataFrame:
+    """Write a tag into a keyed profile, as the tag job does, and return its rows."""
+    _profile.write_tag(spark, _fresh_folder(spark, "keyed"), tag, column)
+    return tag
+
+
 def _code_tag(spark: SparkSession, folder: str, column: str) -> DataFrame:
     members = read_table(spark, folder, "members").select("id", column)
-    return tags.code_tag(members, _entries(spark, folder), column, on_missing="null")
+    return _tag_job(spark, tags.code_tag(members, _entries(spark, folder), column, on_missing="null"), column)
 
 
 def gender_tag_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +258,7 @@ WHERE m.id IS NOT NULL
 def age_range_tag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Job 15: birth-decade band per member."""
     members = read_table(spark, folder, "members").select("id", "birthday")
-    return tags.age_range_tag(members, _entries(spark, folder))
+    return _tag_job(spark, tags.age_range_tag(members, _entries(spark, folder)), "ageRange")
 
 
 AGE_RANGE_TAG_SQL = f"""
@@ -270,7 +276,7 @@ FROM v JOIN bands b ON b.id = 15 AND v.v BETWEEN b.start AND b."end"
 def consume_cycle_tag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Job 16: days-since-last-order band per member, as of the fixed date."""
     orders = read_table(spark, folder, "member_orders").select("memberId", "finishTime")
-    return tags.consume_cycle_tag(orders, _entries(spark, folder), AS_OF)
+    return _tag_job(spark, tags.consume_cycle_tag(orders, _entries(spark, folder), AS_OF), "consumerCycle")
 
 
 CONSUME_CYCLE_TAG_SQL = f"""
@@ -303,7 +309,7 @@ GROUP BY memberId, paymentCode
 def payment_type_tag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Job 17: label of each member's most used payment method."""
     orders = read_table(spark, folder, "member_orders").select("memberId", "paymentCode")
-    return tags.payment_type_tag(orders, _entries(spark, folder), on_missing="null")
+    return _tag_job(spark, tags.payment_type_tag(orders, _entries(spark, folder), on_missing="null"), "payment")
 
 
 PAYMENT_TYPE_TAG_SQL = f"""
@@ -364,7 +370,7 @@ def rfm_segment_report(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_table(spark, folder, "member_orders").select(
         "memberId", "orderSn", "orderAmount", "finishTime"
     )
-    return rfm.rfm_segment_tag(orders, _entries(spark, folder), AS_OF, seed=SEED)
+    return _tag_job(spark, rfm.rfm_segment_tag(orders, _entries(spark, folder), AS_OF, seed=SEED), "rfm")
 
 
 def rfm_quintile_scores_report(spark: SparkSession, folder: str) -> DataFrame:
