@@ -182,11 +182,19 @@ def build_member_profile(
     root: str,
     as_of: str,
     seed: int = 42,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Import users, run all twelve tag jobs and upsert them into the keyed profile by userId."""
+    """Import users, run all twelve tag jobs and upsert them into the keyed profile by userId.
+
+    The profile is stored bucketed by userId (``buckets``, default the
+    session's shuffle width), so a later build merges into it without
+    shuffling the existing profile.
+    """
     users = import_users(spark, members, root, seed)
     results = member_tags(spark, users, orders, entries, as_of, seed)
-    return keyed.upsert_keyed(spark, root, *PROFILE, wide_tags(results), "userId")
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.upsert_keyed(spark, root, *PROFILE, wide_tags(results), "userId", buckets=buckets)
 
 
 def export_profile(spark: SparkSession, root: str) -> DataFrame:

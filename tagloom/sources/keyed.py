@@ -25,36 +25,52 @@ class KeyConflictError(ValueError):
     """An update holds a NULL key or the same key twice."""
 
 
+def _identifier(name: str) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in name).lower()
+
+
 def table_path(root: str, table: str, family: str) -> str:
     return f"{root.rstrip('/')}/{table}/{family}"
 
 
-def _latest_commit(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """``(version, folder)`` of the highest commit, ``(0, None)`` for a table never written."""
+def _latest_commit(spark: SparkSession, path: str) -> tuple[int, str | None, str | None]:
+    """``(version, folder, catalog table)`` of the highest commit; ``(0, None, None)`` if never written."""
     try:
         commits = spark.read.option("recursiveFileLookup", "true").text(f"{path}/_commits")
     except AnalysisException:
-        return 0, None
-    parts = F.split("value", " ", 2)
+        return 0, None, None
+    parts = F.split("value", " ")
     row = (
-        commits.select(F.get(parts, 0).try_cast("int").alias("v"), F.get(parts, 1).alias("folder"))
+        commits.select(
+            F.get(parts, 0).try_cast("int").alias("v"),
+            F.get(parts, 1).alias("folder"),
+            F.get(parts, 2).alias("catalog_table"),
+        )
         .where(F.col("v").isNotNull())
         .orderBy(F.col("v").desc())
         .limit(1)
         .collect()
     )
     if not row:
-        return 0, None
-    return row[0]["v"], row[0]["folder"]
+        return 0, None, None
+    return row[0]["v"], row[0]["folder"], row[0]["catalog_table"]
+
+
+def _read_version(spark: SparkSession, path: str, folder: str, catalog_table: str | None) -> DataFrame:
+    """A version through the catalog when it is registered there (bucketed, so joins on the
+    key skip its shuffle), else straight from its folder."""
+    if catalog_table and spark.catalog.tableExists(catalog_table):
+        return spark.table(catalog_table)
+    return spark.read.parquet(f"{path}/{folder}")
 
 
 def read_keyed(spark: SparkSession, root: str, table: str, family: str) -> DataFrame | None:
     """The latest committed version, or None when the table has never been written."""
     path = table_path(root, table, family)
-    version, folder = _latest_commit(spark, path)
+    version, folder, catalog_table = _latest_commit(spark, path)
     if version == 0:
         return None
-    return spark.read.parquet(f"{path}/{folder}")
+    return _read_version(spark, path, folder, catalog_table)
 
 
 def stringify(df: DataFrame) -> DataFrame:
@@ -109,6 +125,7 @@ def upsert_keyed(
     updates: DataFrame,
     key: str,
     latest_by: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table by ``key`` and commit the result as a new version.
 
@@ -116,6 +133,11 @@ def upsert_keyed(
     with the greatest value of that column; without it a repeated key is an
     error.
 
+    With ``buckets`` the new version is written bucketed and sorted by the key
+    and registered in the catalog as an external table over its folder; the
+    next merge then reads it already partitioned by key, so only the update
+    is shuffled.  Readers without the catalog entry read the folder.
+
     The merge is written once to a new folder, then checked on the written
     files: the stored table never has a NULL or repeated key, so any such key
     came from the update, which fails the merge before it is committed (the
@@ -131,17 +153,32 @@ def upsert_keyed(
         )
     updates = stringify(updates)
     path = table_path(root, table, family)
-    version, folder = _latest_commit(spark, path)
-    old = None if version == 0 else spark.read.parquet(f"{path}/{folder}")
+    version, folder, catalog_table = _latest_commit(spark, path)
+    old = None if version == 0 else _read_version(spark, path, folder, catalog_table)
     merged = merge_by_key(old, updates, key)
     new_version = version + 1
-    new_folder = f"v{new_version:010d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(f"{path}/{new_folder}")
-    written = spark.read.parquet(f"{path}/{new_folder}")
+    tag = uuid.uuid4().hex[:8]
+    new_folder = f"v{new_version:010d}-{tag}"
+    new_table = None
+    if buckets:
+        new_table = f"keyed_{_identifier(table)}_{_identifier(family)}_v{new_version}_{tag}"
+        (
+            merged.write.mode("errorifexists")
+            .format("parquet")
+            .bucketBy(buckets, key)
+            .sortBy(key)
+            .option("path", f"{path}/{new_folder}")
+            .saveAsTable(new_table)
+        )
+        written = spark.table(new_table)
+    else:
+        merged.write.mode("errorifexists").parquet(f"{path}/{new_folder}")
+        written = spark.read.parquet(f"{path}/{new_folder}")
     conflict = find_key_conflict(written, key)
     if conflict is not None:
         raise KeyConflictError(f"update rejected: {conflict} in column {key}")
-    spark.createDataFrame([(f"{new_version} {new_folder}",)], "value string").coalesce(1).write.mode(
+    record = f"{new_version} {new_folder}" + (f" {new_table}" if new_table else "")
+    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{path}/_commits/{new_version:010d}-{uuid.uuid4().hex[:8]}")
     return written

@@ -43,3 +43,21 @@ def test_latest_by_and_null_as_empty(spark):
     assert sorted((r["id"], r["v"]) for r in merged.collect()) == [("1", "b"), ("2", None)]
     got = keyed.read_keyed_columns(spark, root, "t", "f", ["id", "v", "ts"], null_as_empty=True).collect()
     assert sorted((r["id"], r["v"]) for r in got) == [("1", "b"), ("2", "")]
+
+
+def test_bucketed_versions_skip_the_old_side_shuffle(spark):
+    root = fresh_folder(spark, "keyed-test")
+    old = spark.range(200).selectExpr("cast(id as string) as k", "'a' as x")
+    keyed.upsert_keyed(spark, root, "b", "f", old, "k", buckets=4)
+    new = spark.range(150, 300).selectExpr("cast(id as string) as k", "'b' as y")
+    stored = keyed.read_keyed(spark, root, "b", "f")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = keyed.merge_by_key(stored, keyed.stringify(new), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1
+    merged = keyed.upsert_keyed(spark, root, "b", "f", new, "k", buckets=4)
+    got = {r["k"]: (r["x"], r["y"]) for r in merged.collect()}
+    assert len(got) == 300 and got["10"] == ("a", None) and got["160"] == ("a", "b") and got["250"] == (None, "b")
+    assert keyed.read_keyed(spark, root, "b", "f").count() == 300
