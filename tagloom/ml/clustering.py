@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.ml.features import as_array, as_vector
+from tagloom.ml.features import as_vector
 
 log = logging.getLogger("tagloom.ml")
 
@@ -151,7 +151,3 @@ def k_sweep(
         return spark.createDataFrame(out, "k int, silhouette double, sizes array<long>")
     finally:
         vec.unpersist()
-
-
-def with_array_features(df: DataFrame, vector_col: str, out_col: str) -> DataFrame:
-    return df.withColumn(out_col, as_array(vector_col))
