@@ -36,9 +36,12 @@ def save_mode_outcomes(df: DataFrame, table: str) -> DataFrame:
 
     Returns ``(step, mode, outcome, rows)``: written, appended, skipped (the
     table exists) and failed (the table exists, nothing changes), with the
-    table's row count after each step.
+    table's row count after each step.  The table must not exist beforehand,
+    so the overwrite step creates it rather than replacing anything.
     """
     spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        raise ValueError(f"table {table} already exists; the save-mode check needs a new table")
     results = []
     for step, mode in enumerate(SAVE_MODES, start=1):
         existed = spark.catalog.tableExists(table)
