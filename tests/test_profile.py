@@ -43,6 +43,15 @@ def test_profile_build_and_export(spark, tiny):
     once = {str(r["id"]) for r in members.where("id is not null").groupBy("id").count().where("count = 1").collect()}
     gender = {str(r["userId"]): r["gender"] for r in reports.gender_tag_report(spark, tiny).collect()}
     assert all(by_user[u]["gender"] == g for u, g in gender.items() if u in once)
+    # Every member-table tag equals its own tag job run over the imported users.
+    from tagloom.operators import tags as tag_ops
+
+    imported = profile.prepared_users(members)
+    for column in tag_ops.CODE_TAG_JOBS:
+        single = tag_ops.code_tag(imported.select("id", column), entries, column, on_missing="null").collect()
+        assert all(by_user[str(r["userId"])][column] == r[column] for r in single), column
+    ages = tag_ops.age_range_tag(imported.select("id", "birthday"), entries).collect()
+    assert all(by_user[str(r["userId"])]["ageRange"] == r["ageRange"] for r in ages)
     cycle = {str(r["userId"]): r["consumerCycle"] for r in reports.consume_cycle_tag_report(spark, tiny).collect()}
     assert all(by_user[u]["consumerCycle"] == c for u, c in cycle.items())
     pay = {str(r["userId"]): r["payment"] for r in reports.payment_type_tag_report(spark, tiny).collect()}
