@@ -13,6 +13,11 @@ def epoch_to_utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def epoch_to_text(seconds: Column, pattern: str = "yyyy-MM-dd") -> Column:
+    """Epoch seconds formatted in the session time zone (set it to UTC for UTC dates)."""
+    return F.from_unixtime(seconds, pattern)
+
+
 def days_between(start: Column, as_of: str | dt.date) -> Column:
     """Calendar days from ``start`` (a date) to the fixed date ``as_of``."""
     return F.datediff(F.lit(str(as_of)).cast("date"), start)

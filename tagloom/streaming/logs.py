@@ -125,15 +125,16 @@ def ingest_to_table(
     trigger_seconds: int = 10,
     available_now: bool = False,
     query_name: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Append enriched records to a Parquet table partitioned by year, month and day.
+    """Append enriched records to a table partitioned by year, month and day (Parquet or ORC).
 
     Runs every ``trigger_seconds`` (or drains what is available and stops).
     The checkpoint holds source offsets and the sink's commit log, so a
     restart resumes where it stopped without loss or duplicates.
     """
     writer = (
-        records.writeStream.format("parquet")
+        records.writeStream.format(fmt)
         .outputMode("append")
         .partitionBy("year", "month", "day")
         .option("checkpointLocation", checkpoint)
