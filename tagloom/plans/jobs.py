@@ -13,6 +13,7 @@ without editing the rule table.  Option values are never logged.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -82,12 +83,22 @@ def read_source(spark: SparkSession, src: dict[str, str], env: JobEnvironment) -
     raise RuleError("unknown source type")
 
 
-def write_sink(spark: SparkSession, df: DataFrame, dst: dict[str, str], env: JobEnvironment) -> None:
+def write_sink(
+    spark: SparkSession,
+    df: DataFrame,
+    dst: dict[str, str],
+    env: JobEnvironment,
+    latest_by: str | None = None,
+) -> None:
+    """Write the job's result where the sink section says; ``latest_by`` resolves repeated
+    keys for the keyed sink (the row with the greatest value of that column wins)."""
     kind = dst.get("outType", "").lower()
     if kind == "hive":
         catalog.save_to_catalog(df, env.tables.get(dst["tableName"], dst["tableName"]), dst["saveMode"])
     elif kind == "hbase":
-        keyed.upsert_keyed(spark, env.keyed_root, dst["hbaseTable"], dst["family"], df, dst["RowKey"])
+        keyed.upsert_keyed(
+            spark, env.keyed_root, dst["hbaseTable"], dst["family"], df, dst["RowKey"], latest_by=latest_by
+        )
     elif kind == "mysql":
         if env.sink_database is None:
             raise RuleError("the mysql sink needs a connection in the job environment")
@@ -116,11 +127,7 @@ def _top_clients(spark, df, entries, env, job_id):
 
 
 def _orders(spark, df, entries, env, job_id):
-    now = env.now
-    if now is None:
-        import time
-
-        now = int(time.time())
+    now = env.now if env.now is not None else int(time.time())
     return profile.prepared_orders(df, now, env.seed)
 
 
@@ -139,6 +146,10 @@ TRANSFORMS: dict[int, Transform] = {
     37: lambda spark, df, entries, env, job_id: df,
 }
 
+# Jobs whose result is one tag per member: a member on several result rows
+# keeps its greatest label in the profile, as a profile cell holds one value.
+TAG_JOBS = frozenset(range(7, 19))
+
 
 def run_rule_job(
     spark: SparkSession,
@@ -169,5 +180,6 @@ def run_rule_job(
     source = read_source(spark, src, env)
     result = transforms[job_id](spark, source, entries, env, job_id)
     if result is not None and dst:
-        write_sink(spark, result, dst, env)
+        latest_by = result.columns[1] if job_id in TAG_JOBS else None
+        write_sink(spark, result, dst, env, latest_by=latest_by)
     return result

@@ -71,3 +71,22 @@ def test_job_4_from_database(spark, small):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(
         (tuple(None if v is None else str(v) for v in r) for r in expected.collect()), key=str
     )
+
+
+def test_tag_job_with_repeated_member_ids(spark, small):
+    from tagloom.plans import profile
+
+    rules = read_table(spark, small, "tag_rules")
+    root = fresh_folder(spark, "keyed-test")
+    # Made-up users: id 1 appears twice with different gender codes.
+    users = spark.createDataFrame([("1", "1"), ("1", "2"), ("2", "2")], "id string, gender string")
+    keyed.upsert_keyed(spark, root, *profile.USERS, users.where("gender = '1' or id = '2'"), "id")
+    env = JobEnvironment(keyed_root=root, on_missing="null")
+    out = run_rule_job(spark, rules, 7, env).collect()
+    assert sorted((r["userId"], r["gender"]) for r in out) == [("1", "male"), ("2", "female")]
+    from tagloom.plans.jobs import write_sink
+
+    write_sink(spark, spark.createDataFrame([("5", "a"), ("5", "b")], "userId string, gender string"),
+               {"outType": "hbase", "hbaseTable": "tbl_profile", "family": "user", "RowKey": "userId"}, env, latest_by="gender")
+    got = {r["userId"]: r["gender"] for r in keyed.read_keyed_columns(spark, root, "tbl_profile", "user", ["userId", "gender"]).collect()}
+    assert got["5"] == "b" and got["1"] == "male"
