@@ -78,9 +78,11 @@ def test_tag_job_with_repeated_member_ids(spark, small):
 
     rules = read_table(spark, small, "tag_rules")
     root = fresh_folder(spark, "keyed-test")
-    # Made-up users: id 1 appears twice with different gender codes.
-    users = spark.createDataFrame([("1", "1"), ("1", "2"), ("2", "2")], "id string, gender string")
-    keyed.upsert_keyed(spark, root, *profile.USERS, users.where("gender = '1' or id = '2'"), "id")
+    # Made-up users.  The keyed users table holds one row per id, so repeated
+    # member ids reach the profile sink only from other sources; the direct
+    # write_sink call below covers that case.
+    users = spark.createDataFrame([("1", "1"), ("2", "2")], "id string, gender string")
+    keyed.upsert_keyed(spark, root, *profile.USERS, users, "id")
     env = JobEnvironment(keyed_root=root, on_missing="null")
     out = run_rule_job(spark, rules, 7, env).collect()
     assert sorted((r["userId"], r["gender"]) for r in out) == [("1", "male"), ("2", "female")]
