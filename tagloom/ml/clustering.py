@@ -37,15 +37,25 @@ def min_squared_distance(features: Column, centres: Sequence[Sequence[float]]) -
     return dists[0] if len(dists) == 1 else F.least(*dists)
 
 
-def _cluster_means(df: DataFrame, features_col: str, cluster_col: str, dim: int) -> list[list[float]]:
-    """Mean point of each non-empty cluster, ordered by cluster number (k rows come back)."""
-    aggs = [F.avg(F.get(F.col(features_col), j)).alias(f"c{j}") for j in range(dim)]
+def _cluster_means(
+    df: DataFrame, features_col: str, cluster_col: str, dim: int, weight_col: str | None = None
+) -> list[list[float]]:
+    """(Weighted) mean point of each non-empty cluster, ordered by cluster number (k rows come back)."""
+    if weight_col is None:
+        aggs = [F.avg(F.get(F.col(features_col), j)).alias(f"c{j}") for j in range(dim)]
+    else:
+        w = F.col(weight_col)
+        aggs = [(F.sum(F.get(F.col(features_col), j) * w) / F.sum(w)).alias(f"c{j}") for j in range(dim)]
     rows = df.groupBy(cluster_col).agg(*aggs).orderBy(cluster_col).collect()
     return [[r[f"c{j}"] for j in range(dim)] for r in rows]
 
 
 def refine_to_fixed_point(
-    points: DataFrame, features_col: str, centres: Sequence[Sequence[float]], max_steps: int = 50
+    points: DataFrame,
+    features_col: str,
+    centres: Sequence[Sequence[float]],
+    max_steps: int = 50,
+    weight_col: str | None = None,
 ) -> tuple[DataFrame, list[list[float]]]:
     """Lloyd steps until each point's nearest centre is the mean of its own cluster.
 
@@ -58,7 +68,7 @@ def refine_to_fixed_point(
     try:
         for _ in range(max_steps):
             assigned = cached.withColumn("cluster", nearest_centre(F.col(features_col), current))
-            means = _cluster_means(assigned, features_col, "cluster", dim)
+            means = _cluster_means(assigned, features_col, "cluster", dim, weight_col)
             if len(means) == len(current) and all(
                 abs(a - b) <= 1e-12 * max(1.0, abs(b)) for m, c in zip(means, current) for a, b in zip(m, c)
             ):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.window import Window
 
 from tagloom.functions.dates import days_between, epoch_to_utc_date
 from tagloom.functions.parsing import money_or_null
+from tagloom.ml.clustering import refine_to_fixed_point
 from tagloom.operators.rules import RuleBook, rule_section
 from tagloom.session import ensure_checkpoint_dir
 
@@ -127,27 +127,6 @@ def label_clusters_by_rank(centres: DataFrame, labels: dict[str, str]) -> DataFr
     return ranked.select("cluster", "rnk", lookup_label(F.col("rnk").cast("string"), labels).alias("label"))
 
 
-def _lloyd_refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_steps: int = 100):
-    """Finish Lloyd's iterations on weighted distinct points until assignments stop changing.
-
-    At the fixed point each point's nearest centre is the weighted mean of its
-    own cluster, which is the property the segment labels rely on.
-    """
-    assign = None
-    for _ in range(max_steps):
-        d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        new_assign = d.argmin(axis=1)
-        if assign is not None and np.array_equal(new_assign, assign):
-            break
-        assign = new_assign
-        used = np.unique(assign)
-        centres = np.array(
-            [np.average(points[assign == c], axis=0, weights=weights[assign == c]) for c in used]
-        )
-        assign = np.searchsorted(used, assign)
-    return assign, centres
-
-
 def rfm_segment(
     scores: DataFrame,
     labels: dict[str, str],
@@ -171,42 +150,41 @@ def rfm_segment(
     complete = scores.where(
         F.col("r_score").isNotNull() & F.col("f_score").isNotNull() & F.col("m_score").isNotNull()
     )
-    points_df = complete.groupBy(*SCORE_COLUMNS).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    # At most 125 rows: one partition keeps each k-means step a single task.
+    points = (
+        complete.groupBy(*SCORE_COLUMNS)
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .withColumn("features", F.array(*[F.col(c) for c in SCORE_COLUMNS]))
+        .coalesce(1)
+        .cache()
+    )
     bound = 5 ** 3
-    rows = points_df.limit(bound + 1).collect()
-    if len(rows) > bound:
+    n_points = points.count()
+    if n_points > bound:
+        points.unpersist()
         raise ValueError("RFM scores must take at most five values each")
-    schema = "r_score double, f_score double, m_score double, cluster int"
     centre_schema = "cluster int, r double, f double, m double"
-    if not rows:
-        point_labels = spark.createDataFrame([], schema)
+    if n_points == 0:
+        point_labels = spark.createDataFrame([], "r_score double, f_score double, m_score double, cluster int")
         centres = spark.createDataFrame([], centre_schema)
     else:
-        pts = np.array([[r["r_score"], r["f_score"], r["m_score"]] for r in rows])
-        wts = np.array([r["weight"] for r in rows])
-        # At most 125 rows: one partition keeps each k-means iteration a single task.
-        assembled = VectorAssembler(inputCols=list(SCORE_COLUMNS), outputCol="features").transform(
-            spark.createDataFrame(
-                [(float(a), float(b), float(c), float(w)) for (a, b, c), w in zip(pts, wts)],
-                "r_score double, f_score double, m_score double, weight double",
-            ).coalesce(1)
-        ).cache()
-        kk = max(1, min(k, len(rows)))
+        kk = max(1, min(k, n_points))
         if kk > 1:
+            assembled = VectorAssembler(inputCols=list(SCORE_COLUMNS), outputCol="vec").transform(points)
             model = KMeans(
-                k=kk, maxIter=max_iter, seed=seed, weightCol="weight", featuresCol="features"
+                k=kk, maxIter=max_iter, seed=seed, weightCol="weight", featuresCol="vec"
             ).fit(assembled)
-            init = np.array([c for c in model.clusterCenters()])
-            assembled.unpersist()
+            init = [list(map(float, c)) for c in model.clusterCenters()]
         else:
-            init = np.average(pts, axis=0, weights=wts)[None, :]
-        assign, cent = _lloyd_refine(pts, wts, init)
-        point_labels = spark.createDataFrame(
-            [(float(p[0]), float(p[1]), float(p[2]), int(a)) for p, a in zip(pts, assign)], schema
-        )
+            init = [[1.0, 1.0, 1.0]]
+        # Finish Lloyd's steps on the weighted points until every point's
+        # nearest centre is its own cluster's weighted mean.
+        assigned, cent = refine_to_fixed_point(points, "features", init, weight_col="weight")
+        point_labels = assigned.select(*SCORE_COLUMNS, "cluster")
         centres = spark.createDataFrame(
             [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(cent)], centre_schema
         )
+    points.unpersist()
     named = centres.join(label_clusters_by_rank(centres, labels), "cluster")
     point_names = point_labels.join(F.broadcast(named.select("cluster", "label")), "cluster")
     tagged = scores.join(F.broadcast(point_names), list(SCORE_COLUMNS), "left").select(

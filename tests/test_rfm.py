@@ -95,3 +95,12 @@ def test_quintile_scores_spread(spark, small):
             if r[col] is not None:
                 counts[r[col]] = counts.get(r[col], 0) + 1
         assert len(counts) >= 3, col
+
+
+def test_segment_laws_on_tables(spark, small):
+    from tagloom.plans import reports
+
+    scores = reports.rfm_scores_report(spark, small).collect()
+    tagged = reports.rfm_segment_report(spark, small).collect()
+    pts = [(r["userId"], (r["r_score"], r["f_score"], r["m_score"])) for r in scores]
+    _check_segment_laws(pts, tagged, None)
