@@ -392,12 +392,31 @@ def imported_users_report(spark: SparkSession, folder: str) -> DataFrame:
     return _profile.import_users(spark, read_table(spark, folder, "members"), root, SEED)
 
 
+_MEMBER_ROW_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("gender", "birthday", "job", "marriage", "nationality", "politicalface", "edu", "nation", "nativePlace")
+)
+
+# For an id on several rows the import keeps the greatest row (columns compared
+# in table order, NULL lowest); the window below picks the same row.
 IMPORT_USERS_SQL = f"""
-SELECT DISTINCT ON (id) CAST(id AS VARCHAR) AS id, gender, birthday, job, marriage, nationality, politicalface,
+WITH u AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_MEMBER_ROW_ORDER}) AS rk
+  FROM members WHERE id IS NOT NULL
+)
+SELECT CAST(id AS VARCHAR) AS id, gender, birthday, job, marriage, nationality, politicalface,
   CAST(1 + floor(pow({sql_unit_random(SEED, 'edu', 'id')}, 10) * 7) AS BIGINT)::VARCHAR AS edu,
   CAST(floor(pow({sql_unit_random(SEED, 'nation', 'id')}, 10) * 7) AS BIGINT)::VARCHAR AS nation,
   CAST(1 + floor({sql_unit_random(SEED, 'nativePlace', 'id')} * 6) AS BIGINT)::VARCHAR AS nativePlace
-FROM members WHERE id IS NOT NULL
+FROM u WHERE rk = 1
+"""
+
+KEYED_COLUMNS_SQL = f"""
+WITH u AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_MEMBER_ROW_ORDER}) AS rk
+  FROM members WHERE id IS NOT NULL
+)
+SELECT CAST(id AS VARCHAR) AS id, gender, CAST(NULL AS VARCHAR) AS nickname FROM u WHERE rk = 1 AND gender IS NOT NULL
 """
 
 
