@@ -32,3 +32,10 @@ def test_scan_reads_only_needed_columns(spark, small):
     text = plan_text(reports.consume_cycle_tag_report(spark, small))
     assert "ReadSchema: struct<memberId:bigint,finishTime:bigint>" in text
     assert "PushedFilters: [IsNotNull(memberId)" in text
+
+
+def test_windows_are_partitioned(spark, small):
+    text = plan_text(reports.payment_rank_report(spark, small))
+    assert "Window" in text and "SinglePartition" not in text
+    text = plan_text(reports.payment_type_tag_report(spark, small))
+    assert "WindowGroupLimit" in text and "SinglePartition" not in text
