@@ -97,3 +97,31 @@ def test_stream_matches_batch_and_resumes(spark):
     batch = stream.parse_envelopes(spark.read.parquet(landing))
     assert sorted(map(tuple, out.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
     assert {f.name: f.dataType.simpleString() for f in out.schema.fields}["month"] == "string"
+
+
+def test_stop_midway_and_resume(spark, small):
+    import time as _time
+
+    from tagloom.plans.tables import read_table
+
+    env = read_table(spark, small, "log_envelopes")
+    landing = fresh_folder(spark, "landing-test")
+    env.repartition(6).write.parquet(landing)
+    checkpoint = fresh_folder(spark, "ckpt-test")
+    table = fresh_name("stream_resume")
+    stream_df = stream.parse_envelopes(stream.envelope_file_stream(spark, landing, max_files_per_trigger=1))
+    q = stream.ingest_to_table(stream_df, table, checkpoint, trigger_seconds=1)
+    deadline = _time.time() + 120
+    while (q.lastProgress is None or q.lastProgress.get("numInputRows", 0) == 0) and _time.time() < deadline:
+        _time.sleep(0.5)
+    q.stop()
+    partial = spark.table(table).count()
+    q = stream.ingest_to_table(
+        stream.parse_envelopes(stream.envelope_file_stream(spark, landing, max_files_per_trigger=1)),
+        table, checkpoint, available_now=True,
+    )
+    q.awaitTermination()
+    out = spark.table(table)
+    batch = stream.parse_envelopes(env)
+    assert 0 < partial
+    assert sorted(map(tuple, out.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
