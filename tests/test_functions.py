@@ -34,3 +34,32 @@ def test_unit_random_is_in_range_and_keyed(spark):
     assert all(0 <= u < 1 for u in us) and len(set(us)) > 990
     again = spark.range(1000).repartition(5).select("id", unit_random(42, "x", F.col("id")).alias("u")).orderBy("id")
     assert [r["u"] for r in again.collect()] == us
+
+
+def test_money_matches_decimal_half_up(spark):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal as D
+
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+
+    text = st.one_of(
+        st.decimals(min_value=-10**9, max_value=10**9, places=3, allow_nan=False).map(str),
+        st.sampled_from(["N/A", "12,999.00", " 7.5 ", "", "+1.005", ".5", "5.", "99999999.995", "1e3", "-0.004"]),
+    )
+
+    def plain(s):
+        t = s.strip(" ")
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+            return None
+        v = D(t).quantize(D("0.01"), rounding=ROUND_HALF_UP)
+        return v if abs(v) < D("100000000") else None
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=st.lists(text, min_size=1, max_size=15))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = [r[0] for r in df.select(money_or_null(F.col("s"))).collect()]
+        assert got == [plain(v) for v in values]
+
+    check()
