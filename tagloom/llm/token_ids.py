@@ -30,7 +30,7 @@ SLICE_CHARS = 16_000_000
 
 
 @functools.cache
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = iter(range(256, 512))
@@ -52,16 +52,23 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.letters = dict(enumerate(_byte_letters()))
+        self.letters = dict(enumerate(byte_letters()))
         self.kept: dict[str, array] = {}
 
-    def _letters(self, stems: list[str]) -> list[np.ndarray]:
-        """Ids of runs of one kind of character, each with the blank before it, if any."""
+    def run_ids(self, run: str) -> array:
+        """Ids of a run of one kind of character with the blank before it, if any."""
+        return array("I", [t.id for t in self.model.tokenize(run.encode().decode("latin-1").translate(self.letters))])
+
+    def text_ids(self, texts: list[str]) -> list[list[int]]:
+        """Ids of any texts."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letters(self, stems: list[str]) -> list[array]:
+        """Ids of runs of one kind of character, of which the first ones seen are kept."""
         kept, found = self.kept, []
-        tokenize, letters = self.model.tokenize, self.letters
         for stem in stems:
             if (ids := kept.get(stem)) is None:
-                ids = array("I", [t.id for t in tokenize(stem.encode().decode("latin-1").translate(letters))])
+                ids = self.run_ids(stem)
                 if len(kept) < KEPT_WORDS:
                     kept[stem] = ids
             found.append(ids)
@@ -85,8 +92,8 @@ class WordEncoder:
         for k, ids in zip(np.flatnonzero(easy).tolist(), self._letters([texts[k] for k in np.flatnonzero(easy)])):
             parts[k] = ids
         if len(hard := np.flatnonzero(~easy)):
-            for k, e in zip(hard.tolist(), self.tokenizer.encode_batch_fast([texts[k] for k in hard], add_special_tokens=False)):
-                parts[k] = array("I", e.ids)
+            for k, ids in zip(hard.tolist(), self.text_ids([texts[k] for k in hard])):
+                parts[k] = array("I", ids)
         parts += [self._letters([x])[0] if x else array("I") for x in tails.dictionary.to_pylist()]
         flat, sizes = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts))
         pairs = np.stack([stems.indices.to_numpy(), tails.indices.to_numpy() + len(kinds)], axis=1)
@@ -131,8 +138,8 @@ class WordEncoder:
                     done[k] = x
             if odd.any():
                 rest = np.flatnonzero(odd)
-                for k, e in zip(rest, self.tokenizer.encode_batch_fast(part.take(pa.array(rest)).to_pylist(), add_special_tokens=False)):
-                    done[k] = np.array(e.ids, np.uint32)
+                for k, ids in zip(rest, self.text_ids(part.take(pa.array(rest)).to_pylist())):
+                    done[k] = np.array(ids, np.uint32)
             result += done
         return result
 
