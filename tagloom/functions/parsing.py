@@ -2,7 +2,7 @@
 
 Spark runs with ANSI casts on, so a plain ``cast`` of dirty text fails the
 job.  These helpers return NULL for text that is not of the expected form and
-never raise.
+never raise.  Patterns end in ``\\z``: a ``$`` would let a final line feed through.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_blanks(col: Column) -> Column:

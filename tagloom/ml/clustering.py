@@ -14,10 +14,6 @@ from tagloom.ml.features import as_vector
 
 log = logging.getLogger("tagloom.ml")
 
-# Centres are pulled to the driver to build distance expressions; k is a model
-# parameter, so this bound only guards against a misuse with data-sized input.
-MAX_CENTRES = 10_000
-
 
 def _squared_distance(features: Column, centre: Sequence[float]) -> Column:
     c = F.array(*[F.lit(float(x)) for x in centre])
@@ -32,11 +28,6 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
     return F.least(*cands)["i"]
 
 
-def min_squared_distance(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    dists = [_squared_distance(features, c) for c in centres]
-    return dists[0] if len(dists) == 1 else F.least(*dists)
-
-
 def _cluster_means(
     df: DataFrame, features_col: str, cluster_col: str, dim: int, weight_col: str | None = None
 ) -> list[list[float]]:
@@ -117,11 +108,18 @@ def kmeans_clusters(
 
 def kmeans_cost(points: DataFrame, features_col: str, centres: Sequence[Sequence[float]]) -> DataFrame:
     """``cost``: sum over points of the squared Euclidean distance to the nearest centre."""
-    if not centres or len(centres) > MAX_CENTRES:
-        raise ValueError(f"between 1 and {MAX_CENTRES} centres are needed")
-    return points.agg(
-        F.coalesce(F.sum(min_squared_distance(F.col(features_col), centres)), F.lit(0.0)).alias("cost")
+    if not centres:
+        raise ValueError("at least one centre is needed")
+    held = F.array(*[F.lit(float(x)) for c in centres for x in c])
+    dim = len(centres[0])
+    each = F.transform(
+        F.sequence(F.lit(0), F.lit(len(centres) - 1)),
+        lambda i: F.aggregate(
+            F.zip_with(F.col(features_col), F.slice(held, i * dim + 1, dim), lambda a, b: (a - b) * (a - b)),
+            F.lit(0.0), lambda s, x: s + x,
+        ),
     )
+    return points.agg(F.coalesce(F.sum(F.array_min(each)), F.lit(0.0)).alias("cost"))
 
 
 def silhouette(

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The confusion table comes to the driver; it has labels x labels cells, so
-# this bound only rejects a misuse such as a continuous column as the label.
-MAX_CONFUSION_CELLS = 1_000_000
-
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``(rmse, r2)`` in one pass: squared error sum, count and population variance of the label."""
@@ -29,34 +25,30 @@ def classification_metrics(
 ) -> DataFrame:
     """``(metric, value)``: accuracy, per-label precision and weighted precision, recall and F1.
 
-    One aggregation builds the confusion counts (labels x labels rows), and
-    the metrics are derived from that small table.
+    Confusion counts are aggregated first; each label's figures and the weighted
+    means follow from them without leaving the cluster.
     """
-    spark = df.sparkSession
-    confusion = (
-        df.groupBy(F.col(label).cast("double").alias("l"), F.col(prediction).cast("double").alias("p"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(MAX_CONFUSION_CELLS + 1)
-        .collect()
+    confusion = df.groupBy(
+        F.col(label).cast("double").alias("l"), F.col(prediction).cast("double").alias("p")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    none, n = F.lit(0).cast("long"), F.col("n")
+    sides = F.array(
+        F.struct(F.col("l").alias("label"), n.alias("actual"), none.alias("predicted"), F.when(F.col("l") == F.col("p"), n).otherwise(none).alias("correct")),
+        F.struct(F.col("p").alias("label"), none.alias("actual"), n.alias("predicted"), none.alias("correct")),
+    )
+    ratio = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
+    labels = (
+        confusion.select(F.inline(sides)).groupBy("label").agg(*(F.sum(c).alias(c) for c in ("actual", "predicted", "correct")))
+        .withColumn("precision", ratio(F.col("correct"), F.col("predicted")))
+        .withColumn("recall", ratio(F.col("correct"), F.col("actual")))
+        .withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    )
+    weighted = lambda c: F.coalesce(F.try_divide(F.sum(F.col("actual") * F.col(c)), F.sum("actual")), F.lit(0.0))
+    overall = labels.agg(
+        F.coalesce(F.try_divide(F.sum("correct"), F.sum("actual")), F.lit(0.0)).alias("accuracy"),
+        *(weighted(c).alias(f"weighted_{c}") for c in ("precision", "recall", "f1")),
+    )
+    name = F.when(F.col("label") == F.floor("label"), F.floor("label").cast("string")).otherwise(F.col("label").cast("string"))
+    return overall.unpivot([], overall.columns, "metric", "value").union(
+        labels.select(F.concat(F.lit("precision_"), name), "precision")
     )
-    if len(confusion) > MAX_CONFUSION_CELLS:
-        raise ValueError("too many distinct (label, prediction) pairs for classification metrics")
-    total = sum(r["n"] for r in confusion)
-    labels = sorted({r["l"] for r in confusion} | {r["p"] for r in confusion})
-    actual = {x: sum(r["n"] for r in confusion if r["l"] == x) for x in labels}
-    predicted = {x: sum(r["n"] for r in confusion if r["p"] == x) for x in labels}
-    correct = {x: sum(r["n"] for r in confusion if r["l"] == x and r["p"] == x) for x in labels}
-    rows = [("accuracy", sum(correct.values()) / total if total else 0.0)]
-    precision = {x: (correct[x] / predicted[x] if predicted[x] else 0.0) for x in labels}
-    recall = {x: (correct[x] / actual[x] if actual[x] else 0.0) for x in labels}
-    f1 = {
-        x: (2 * precision[x] * recall[x] / (precision[x] + recall[x]) if precision[x] + recall[x] else 0.0)
-        for x in labels
-    }
-    for x in labels:
-        rows.append((f"precision_{int(x) if float(x).is_integer() else x}", precision[x]))
-    weight = {x: actual[x] / total if total else 0.0 for x in labels}
-    rows.append(("weighted_precision", sum(weight[x] * precision[x] for x in labels)))
-    rows.append(("weighted_recall", sum(weight[x] * recall[x] for x in labels)))
-    rows.append(("weighted_f1", sum(weight[x] * f1[x] for x in labels)))
-    return spark.createDataFrame(rows, "metric string, value double")

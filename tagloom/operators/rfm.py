@@ -150,19 +150,16 @@ def rfm_segment(
     complete = scores.where(
         F.col("r_score").isNotNull() & F.col("f_score").isNotNull() & F.col("m_score").isNotNull()
     )
-    # At most 125 rows: one partition keeps each k-means step a single task.
+    # A few points for each score; sorted in one partition, so the fit doesn't depend on the shuffle.
     points = (
         complete.groupBy(*SCORE_COLUMNS)
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
         .withColumn("features", F.array(*[F.col(c) for c in SCORE_COLUMNS]))
+        .orderBy(*SCORE_COLUMNS)
         .coalesce(1)
         .cache()
     )
-    bound = 5 ** 3
     n_points = points.count()
-    if n_points > bound:
-        points.unpersist()
-        raise ValueError("RFM scores must take at most five values each")
     centre_schema = "cluster int, r double, f double, m double"
     if n_points == 0:
         point_labels = spark.createDataFrame([], "r_score double, f_score double, m_score double, cluster int")
@@ -186,8 +183,8 @@ def rfm_segment(
         )
     points.unpersist()
     named = centres.join(label_clusters_by_rank(centres, labels), "cluster")
-    point_names = point_labels.join(F.broadcast(named.select("cluster", "label")), "cluster")
-    tagged = scores.join(F.broadcast(point_names), list(SCORE_COLUMNS), "left").select(
+    point_names = point_labels.join(named.select("cluster", "label"), "cluster")
+    tagged = scores.join(point_names, list(SCORE_COLUMNS), "left").select(
         "userId", F.col("label").alias("rfm")
     )
     return tagged, named

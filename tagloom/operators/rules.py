@@ -31,10 +31,6 @@ SINK_KEYS = {
     "mysql": ("saveMode", "tableName"),
 }
 
-# Upper bound on the entries of one rule section that a job pulls to the
-# driver; a rule text is configuration, never data-sized.
-MAX_RULE_ENTRIES = 100_000
-
 
 def rules_to_entries(rules: DataFrame, sections: tuple[str, ...] = SECTIONS) -> DataFrame:
     """Expand rule texts into ``(id, section, key, value)`` rows.
@@ -126,8 +122,6 @@ class RuleBook:
 
     def __init__(self, entries: DataFrame):
         rows = entries.select("id", "section", "key", "value").collect()
-        if len(rows) > MAX_RULE_ENTRIES:
-            raise ValueError(f"the rule table has more than {MAX_RULE_ENTRIES} entries")
         self._sections: dict[tuple[int, str], dict[str, str]] = {}
         for r in rows:
             self._sections.setdefault((r["id"], r["section"]), {})[r["key"]] = r["value"]
@@ -155,8 +149,6 @@ def rule_section(entries: DataFrame | RuleBook, job_id: int, section: str) -> di
         .select("key", "value")
         .collect()
     )
-    if len(rows) > MAX_RULE_ENTRIES:
-        raise ValueError(f"rule {job_id} section {section} has more than {MAX_RULE_ENTRIES} entries")
     return {r["key"]: r["value"] for r in rows}
 
 
@@ -165,8 +157,6 @@ def rule_bands(entries: DataFrame | RuleBook, job_id: int) -> list[tuple[str, in
     if isinstance(entries, RuleBook):
         return entries.bands(job_id)
     rows = rules_to_bands(entries, [job_id]).collect()
-    if len(rows) > MAX_RULE_ENTRIES:
-        raise ValueError(f"rule {job_id} has more than {MAX_RULE_ENTRIES} bands")
     return sorted(((r["name"], r["start"], r["end"]) for r in rows), key=lambda b: (b[1], b[2], b[0]))
 
 

@@ -12,6 +12,7 @@ without editing the rule table.  Option values are never logged.
 
 from __future__ import annotations
 
+import re
 import logging
 import time
 from collections.abc import Callable
@@ -61,7 +62,10 @@ def read_source(spark: SparkSession, src: dict[str, str], env: JobEnvironment) -
         options = {k: v for k, v in src.items() if k not in files.RULE_ONLY_KEYS}
         return files.scan_files(spark, path, src["format"], options)
     if kind == "hive":
-        return catalog.scan_catalog_sql(spark, src["hiveSql"])
+        sql = src["hiveSql"]
+        for name, mapped in env.tables.items():
+            sql = re.sub(rf"(?<![\w.`]){re.escape(name)}(?![\w.`])", lambda _: mapped, sql)
+        return catalog.scan_catalog_sql(spark, sql)
     if kind == "hbase":
         fields = [f.strip() for f in src["selectFieldNames"].split(",") if f.strip()]
         return keyed.read_keyed_columns(spark, env.keyed_root, src["hbaseTable"], src["family"], fields)
@@ -78,7 +82,10 @@ def read_source(spark: SparkSession, src: dict[str, str], env: JobEnvironment) -
             driver=conn.get("driver"),
             user=conn.get("user"),
             password=conn.get("password"),
-            partition_column=conn.get("partitionColumn"),
+            partition_column=conn.get("partitionColumn", src.get("partitionColumn")),
+            num_partitions=int(src.get("numPartitions", 8)),
+            lower_bound=int(src["lowerBound"]) if "lowerBound" in src else None,
+            upper_bound=int(src["upperBound"]) if "upperBound" in src else None,
         )
     raise RuleError("unknown source type")
 

@@ -17,6 +17,7 @@ from tagloom.operators import backfill, logs, rfm, rules, tags
 from tagloom.operators.rules import rules_to_entries as _rules_to_entries
 from tagloom.plans import profile as _profile
 from tagloom.plans.tables import read_table
+from tagloom.session import ensure_checkpoint_dir
 from tagloom.session import fresh_folder as _fresh_folder
 from tagloom.session import fresh_name as _fresh_name
 from tagloom.sources import catalog as _catalog
@@ -106,13 +107,17 @@ GROUP BY row_key, id
 """
 
 
+#: Twenty example prices, each a fifth above the one before.
+EXAMPLE_PRICES = tuple(round(24.5 * 1.2 ** k, 2) for k in range(20))
+
+
 def amount_backfill_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with an amount drawn from the price list, skewed toward its start."""
-    return backfill.amount_backfill(read_table(spark, folder, "member_orders"), backfill.PRICE_LIST, 2, SEED)
+    return backfill.amount_backfill(read_table(spark, folder, "member_orders"), EXAMPLE_PRICES, 2, SEED)
 
 
 AMOUNT_BACKFILL_SQL = f"""
-SELECT id, ({list(str(p) for p in backfill.PRICE_LIST)!r})[CAST(floor(pow({sql_unit_random(SEED, 'orderAmount', 'id')}, 2) * 20) AS INTEGER) + 1] AS orderAmount
+SELECT id, ({list(str(p) for p in EXAMPLE_PRICES)!r})[CAST(floor(pow({sql_unit_random(SEED, 'orderAmount', 'id')}, 2) * 20) AS INTEGER) + 1] AS orderAmount
 FROM member_orders
 """
 
@@ -194,7 +199,9 @@ def rule_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tag_job(spark: SparkSession, tag: DataFrame, column: str) -> DataFrame:
-    """Write a tag into a keyed profile, as the tag job does, and return its rows."""
+    """Write a tag into a keyed profile, as the tag job does, and return its rows (computed once)."""
+    ensure_checkpoint_dir(spark)
+    tag = tag.checkpoint()
     _profile.write_tag(spark, _fresh_folder(spark, "keyed"), tag, column)
     return tag
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -10,6 +11,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+@functools.cache
+def _private_root(application: str) -> str:
+    """One temporary folder for each local application."""
+    return tempfile.mkdtemp(prefix="tagloom-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -26,9 +33,7 @@ def shared_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; a cluster job needs a shared folder for "
             "checkpoints and intermediate tables"
         )
-    root = tempfile.mkdtemp(prefix="tagloom-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    return _private_root(spark.sparkContext.applicationId)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -20,12 +20,16 @@ def scan_files(
 ) -> DataFrame:
     """Read ``path`` in any format Spark knows; every other option goes to the reader.
 
+    Quotes inside a quoted CSV field are doubled unless the options say otherwise.
+
     A declared schema avoids the extra pass that inference costs on large inputs.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     opts = {k: v for k, v in (options or {}).items() if k not in RULE_ONLY_KEYS}
+    if fmt.lower() == "csv":
+        opts.setdefault("escape", '"')
     if opts.get("encoding", "").lower() not in ("", "utf-8", "utf8"):
         allow_legacy_charsets(spark)
     return reader.options(**opts).load(path)
@@ -89,6 +93,7 @@ def write_csv(
         allow_legacy_charsets(df.sparkSession)
     (
         df.write.mode(mode)
-        .options(header=header, encoding=encoding, escape='"', quoteAll=False)
+        .options(header=header, encoding=encoding, escape='"', quoteAll=False,
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )

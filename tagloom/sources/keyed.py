@@ -13,13 +13,20 @@ versions are kept as history; pruning them is an operational choice.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.session import ensure_checkpoint_dir
+
+
+_COMMITS = threading.Lock()
+
 
 class KeyConflictError(ValueError):
     """An update holds a NULL key or the same key twice."""
@@ -75,7 +82,16 @@ def read_keyed(spark: SparkSession, root: str, table: str, family: str) -> DataF
 
 def stringify(df: DataFrame) -> DataFrame:
     """Every column as text (numbers in plain form), as the keyed store holds cells."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+    def text(name: str, kind: str):
+        cell = F.col(name).cast("string")
+        if kind not in ("double", "float"):
+            return cell.alias(name)
+        # Large and small numbers would be written with an exponent.
+        plain = F.regexp_replace(F.col(name).try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+        return F.when(cell.contains("E"), F.coalesce(plain, cell)).otherwise(cell).alias(name)
+
+    return df.select(*[text(c, kind) for c, kind in df.dtypes])
 
 
 def find_key_conflict(df: DataFrame, key: str) -> str | None:
@@ -117,6 +133,29 @@ def merge_by_key(old: DataFrame | None, updates: DataFrame, key: str) -> DataFra
     return joined.select(*out)
 
 
+def _commit(spark: SparkSession, path: str, record: str) -> bool:
+    """Create the commit record unless it exists.
+
+    Shared file systems create a file without overwriting as one step; the lock
+    does the same for threads on a local disk.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    with _COMMITS:
+        files.mkdirs(target.getParent())
+        if files.exists(target):
+            return False
+        try:
+            out = files.create(target, False)
+        except Py4JJavaError:
+            if files.exists(target):
+                return False
+            raise
+        out.write(bytearray(record.encode()))
+        out.close()
+    return True
+
+
 def upsert_keyed(
     spark: SparkSession,
     root: str,
@@ -138,21 +177,32 @@ def upsert_keyed(
     next merge then reads it already partitioned by key, so only the update
     is shuffled.  Readers without the catalog entry read the folder.
 
-    The merge is written once to a new folder, then checked on the written
-    files: the stored table never has a NULL or repeated key, so any such key
-    came from the update, which fails the merge before it is committed (the
-    previous version stays current).  The update is computed only once.
-    Values are stored as text.  Returns the new version.
+    The update is computed once and its keys are checked before anything is
+    merged.  Several jobs may write at the same time: only one can commit a
+    version, and the others merge again on top of it.  Values are stored as
+    text.  Returns the new version.
     """
     if latest_by is not None:
         others = [c for c in updates.columns if c != key]
         updates = (
             updates.groupBy(key)
-            .agg(F.max_by(F.struct(*others), F.col(latest_by)).alias("_row"))
-            .select(key, "_row.*")
+            .agg(F.max(F.struct(F.col(latest_by).alias("_order"), F.struct(*others).alias("cells"))).alias("_row"))
+            .select(key, "_row.cells.*")
         )
-    updates = stringify(updates)
-    path = table_path(root, table, family)
+    ensure_checkpoint_dir(spark)
+    updates = stringify(updates).checkpoint()
+    conflict = find_key_conflict(updates, key)
+    if conflict is not None:
+        raise KeyConflictError(f"update rejected: {conflict} in column {key}")
+    while (written := _merge_and_commit(spark, table_path(root, table, family), f"{table}_{family}", updates, key, buckets)) is None:
+        pass
+    return written
+
+
+def _merge_and_commit(
+    spark: SparkSession, path: str, name: str, updates: DataFrame, key: str, buckets: int | None
+) -> DataFrame | None:
+    """Merge on top of the latest version; None if another job committed one meanwhile."""
     version, folder, catalog_table = _latest_commit(spark, path)
     old = None if version == 0 else _read_version(spark, path, folder, catalog_table)
     merged = merge_by_key(old, updates, key)
@@ -161,7 +211,7 @@ def upsert_keyed(
     new_folder = f"v{new_version:010d}-{tag}"
     new_table = None
     if buckets:
-        new_table = f"keyed_{_identifier(table)}_{_identifier(family)}_v{new_version}_{tag}"
+        new_table = f"keyed_{_identifier(name)}_v{new_version}_{tag}"
         (
             merged.write.mode("errorifexists")
             .format("parquet")
@@ -174,14 +224,8 @@ def upsert_keyed(
     else:
         merged.write.mode("errorifexists").parquet(f"{path}/{new_folder}")
         written = spark.read.parquet(f"{path}/{new_folder}")
-    conflict = find_key_conflict(written, key)
-    if conflict is not None:
-        raise KeyConflictError(f"update rejected: {conflict} in column {key}")
     record = f"{new_version} {new_folder}" + (f" {new_table}" if new_table else "")
-    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{path}/_commits/{new_version:010d}-{uuid.uuid4().hex[:8]}")
-    return written
+    return written if _commit(spark, f"{path}/_commits/{new_version:010d}", record) else None
 
 
 def read_keyed_columns(

@@ -35,10 +35,14 @@ def message_fields(envelopes: DataFrame) -> DataFrame:
     special); trailing empty fields are dropped, and only records with exactly
     nine fields remain.  Inner empty fields stay empty text.
     """
+    # In brackets, a value followed by anything else is no longer valid JSON or has more elements.
+    value = F.try_parse_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")))
+    only = F.size(F.try_variant_get(value, "$", "array<variant>")) == 1
+    message = F.try_variant_get(value, "$[0].message", "variant")
     parsed = envelopes.select(
-        F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"}).alias("j")
+        F.when(only & (F.schema_of_variant(message) == "STRING"), F.try_variant_get(message, "$", "string")).alias("message")
     )
-    message = F.col("j.message")
+    message = F.col("message")
     fields = F.split(F.regexp_replace(message, ",+$", ""), ",", -1)
     return (
         parsed.where(message.isNotNull())
@@ -60,7 +64,7 @@ def enrich_log_records(records: DataFrame) -> DataFrame:
     that fit, else 99.  ``id`` joins client, domain and time with no separator;
     ``year``, ``month`` and ``day`` are characters 1-4, 5-6 and 7-8 of time.
     """
-    rcode = F.when(F.col("rcode").rlike(r"^[+-]?[0-9]+$"), F.col("rcode").try_cast("int"))
+    rcode = F.when(F.col("rcode").rlike(r"^[+-]?[0-9]+\z"), F.col("rcode").try_cast("int"))
     kept = records.where(F.length("time") >= 8)
     return kept.select(
         F.concat("client_ip", "domain", "time").alias("id"),

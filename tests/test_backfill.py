@@ -44,5 +44,5 @@ def test_order_number_and_payment(spark):
     pay = backfill.payment_backfill(df).collect()
     names = dict(zip(backfill.PAYMENT_CODES, backfill.PAYMENT_NAMES))
     assert all(names[r["paymentCode"]] == r["paymentName"] for r in pay)
-    amounts = backfill.amount_backfill(df).collect()
-    assert {r["orderAmount"] for r in amounts} <= {str(p) for p in backfill.PRICE_LIST}
+    amounts = backfill.amount_backfill(df, (5.0, 9.5)).collect()
+    assert {r["orderAmount"] for r in amounts} <= {"5.0", "9.5"}
