@@ -123,7 +123,7 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(finite, number).alias("v"))
     rows.where("v IS NOT NULL").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")).withColumn(
         "size", F.size("v")).write.partitionBy("size").parquet(folder)
-    distinct = spark.read.parquet(folder)
+    distinct = spark.read.schema("v array<double>, id long, n long, size int").parquet(folder)
     found = None
     for size in sorted(r["size"] for r in distinct.select("size").distinct().collect()):
         part = _links_of_one_size(distinct.where(F.col("size") == size).drop("size"), min_cosine)
