@@ -8,9 +8,10 @@ one partial count per task rather than a hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.parsing import strict_int
 from tagloom.operators.ranking import count_by_keys, top_k
 
 LOG_COLUMNS = (
@@ -73,7 +74,7 @@ def volume_by_time(log: DataFrame, grain: int = 10) -> DataFrame:
     if grain < 1 or grain > 14:
         raise ValueError("grain must be between 1 and 14 characters")
     prefix = F.substring("time", 1, grain)
-    bucket = F.when(prefix.rlike(f"^[0-9]{{{grain}}}$"), prefix.cast("long"))
+    bucket = F.when(prefix.rlike(rf"^[0-9]{{{grain}}}\z"), prefix.cast("long"))
     counts = (
         log.select(bucket.alias("time"))
         .where(F.col("time").isNotNull())
@@ -90,6 +91,38 @@ GROUP BY 1 ORDER BY 1
 """
 
 
+VOLUME_BY_MINUTE_SQL = """
+SELECT CAST(substr(time, 1, 12) AS BIGINT) AS time, CAST(count(*) AS BIGINT) AS count
+FROM dns_log WHERE regexp_matches(substr(time, 1, 12), '^[0-9]{12}$')
+GROUP BY 1 ORDER BY 1
+"""
+
+
+def codes_by_hour(log: DataFrame) -> DataFrame:
+    """Rows per hour and response code, with the code's share of the hour.
+
+    A code that isn't a whole number counts as 99; rows without an hour are not counted.
+    """
+    hour = F.substring("time", 1, 10)
+    counts = (
+        log.where(hour.rlike(r"^[0-9]{10}\z"))
+        .groupBy(hour.cast("long").alias("time"), F.coalesce(strict_int(F.col("rcode"), signed=True), F.lit(99)).alias("rcode"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("time")))
+
+
+CODES_BY_HOUR_SQL = """
+WITH r AS (
+  SELECT CAST(substr(time, 1, 10) AS BIGINT) AS time,
+         coalesce(CASE WHEN regexp_full_match(rcode, '[+-]?[0-9]+') THEN TRY_CAST(rcode AS INTEGER) END, 99) AS rcode
+  FROM dns_log WHERE regexp_full_match(substr(time, 1, 10), '[0-9]{10}')
+)
+SELECT time, rcode, CAST(count(*) AS BIGINT) AS count, count(*) / sum(count(*)) OVER (PARTITION BY time) AS share
+FROM r GROUP BY time, rcode
+"""
+
+
 def duplicate_check(log: DataFrame) -> DataFrame:
     """``(rows, distinct_rows)``: all rows and distinct rows over the nine columns, NULL equal to NULL."""
     groups = log.select(*LOG_COLUMNS).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))

@@ -146,6 +146,16 @@ def hourly_volume_report(spark: SparkSession, folder: str) -> DataFrame:
     return logs.volume_by_time(read_table(spark, folder, "dns_log"), 10)
 
 
+def minute_volume_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per minute of the resolver log, ascending."""
+    return logs.volume_by_time(read_table(spark, folder, "dns_log"), 12)
+
+
+def codes_by_hour_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per hour and response code of the resolver log."""
+    return logs.codes_by_hour(read_table(spark, folder, "dns_log"))
+
+
 def duplicate_check_report(spark: SparkSession, folder: str) -> DataFrame:
     """All rows and distinct rows of the resolver log."""
     return logs.duplicate_check(read_table(spark, folder, "dns_log"))
