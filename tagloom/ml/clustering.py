@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.ml.features import as_vector
-
-log = logging.getLogger("tagloom.ml")
+from tagloom.ml.figures import show_figures
 
 
 def _squared_distance(features: Column, centre: Sequence[float]) -> Column:
@@ -28,43 +27,41 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
     return F.least(*cands)["i"]
 
 
-def _cluster_means(
-    df: DataFrame, features_col: str, cluster_col: str, dim: int, weight_col: str | None = None
-) -> list[list[float]]:
-    """(Weighted) mean point of each non-empty cluster, ordered by cluster number (k rows come back)."""
-    if weight_col is None:
-        aggs = [F.avg(F.get(F.col(features_col), j)).alias(f"c{j}") for j in range(dim)]
-    else:
-        w = F.col(weight_col)
-        aggs = [(F.sum(F.get(F.col(features_col), j) * w) / F.sum(w)).alias(f"c{j}") for j in range(dim)]
-    rows = df.groupBy(cluster_col).agg(*aggs).orderBy(cluster_col).collect()
-    return [[r[f"c{j}"] for j in range(dim)] for r in rows]
-
-
 def refine_to_fixed_point(
     points: DataFrame,
     features_col: str,
     centres: Sequence[Sequence[float]],
-    max_steps: int = 50,
+    max_steps: int = 20,
     weight_col: str | None = None,
 ) -> tuple[DataFrame, list[list[float]]]:
-    """Lloyd steps until each point's nearest centre is the mean of its own cluster.
+    """Lloyd steps until no point changes its cluster, ``max_steps`` at most.
 
-    Starts from a fitted model's centres, so it usually stops after one pass.
-    Each step is one distributed aggregation returning k means.
+    Starts from a fitted model's centres.  Each step is one distributed
+    aggregation that returns the (weighted) mean of every cluster and the number
+    of points that moved.  Warns if points still move after the last step.
     """
     dim = len(centres[0])
+    weight = F.lit(1.0) if weight_col is None else F.col(weight_col)
+    means = [(F.sum(F.get(F.col(features_col), j) * weight) / F.sum(weight)).alias(f"c{j}") for j in range(dim)]
     current = [list(map(float, c)) for c in centres]
+    before = None
     cached = points.persist()
     try:
-        for _ in range(max_steps):
-            assigned = cached.withColumn("cluster", nearest_centre(F.col(features_col), current))
-            means = _cluster_means(assigned, features_col, "cluster", dim, weight_col)
-            if len(means) == len(current) and all(
-                abs(a - b) <= 1e-12 * max(1.0, abs(b)) for m, c in zip(means, current) for a, b in zip(m, c)
-            ):
+        for _ in range(max_steps + 1):
+            cluster = nearest_centre(F.col(features_col), current)
+            moved = F.lit(True) if before is None else cluster != nearest_centre(F.col(features_col), before)
+            rows = (
+                cached.withColumns({"cluster": cluster, "moved": moved})
+                .groupBy("cluster").agg(F.count_if("moved").alias("moved"), *means).orderBy("cluster").collect()
+            )
+            if not any(r["moved"] for r in rows):
                 break
-            current = means
+            # Clusters without points keep their centre, so numbers stay comparable between steps.
+            before, current = current, list(current)
+            for r in rows:
+                current[r["cluster"]] = [r[f"c{j}"] for j in range(dim)]
+        else:
+            warnings.warn(f"k-means has not settled after {max_steps} further steps", stacklevel=2)
     finally:
         cached.unpersist()
     assigned = points.withColumn("cluster", nearest_centre(F.col(features_col), current).cast("int"))
@@ -95,12 +92,12 @@ def kmeans_clusters(
             distanceMeasure=distance,
         ).fit(vec)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
-        log.info("k-means fit: k=%s cost=%s centres=%s", k, model.summary.trainingCost, centres)
         if distance == "euclidean" and refine:
-            result, centres = refine_to_fixed_point(df, features_col, centres)
+            left = max(1, max_iter - model.summary.numIter)
+            result, centres = refine_to_fixed_point(df, features_col, centres, left)
         else:
             result = model.transform(vec).drop("_vec").withColumn("cluster", F.col("cluster").cast("int"))
-        log.info("k-means centres: %s", centres)
+        show_figures("k-means", {"k": k, "cost": model.summary.trainingCost, "centres": centres})
         return result, centres
     finally:
         vec.unpersist()

@@ -7,7 +7,6 @@ prediction DataFrame.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,8 +25,7 @@ from tagloom.ml.features import (
     split_part,
     split_unit,
 )
-
-log = logging.getLogger("tagloom.ml")
+from tagloom.ml.figures import show_figures
 
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 PASSENGER_FEATURES = ("Pclass", "sexVector", "SibSp", "Parch", "Fare", "defaultAge")
@@ -79,8 +77,8 @@ def passenger_survival(
         F.when(p1 > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
     )
     accuracy = predictions.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()[0][0]
-    figures = {"coefficients": list(model.coefficients), "intercept": model.intercept, "test_accuracy": accuracy}
-    log.info("passenger survival model: %s", figures)
+    figures = {"coefficients": model.coefficients.toArray().tolist(), "intercept": model.intercept, "test_accuracy": accuracy}
+    show_figures("passenger survival", figures)
     return FitResult(model, predictions, figures)
 
 
@@ -105,12 +103,12 @@ def house_price_regression(parsed: DataFrame, train_weight: float = 0.8, seed: i
     model = lr.fit(train)
     summary = model.summary
     figures = {
-        "coefficients": list(model.coefficients),
+        "coefficients": model.coefficients.toArray().tolist(),
         "intercept": model.intercept,
         "train_rmse": summary.rootMeanSquaredError,
         "train_r2": summary.r2,
     }
-    log.info("house price regression: %s", figures)
+    show_figures("house prices", figures)
     predictions = model.transform(test).select("label", "prediction")
     return FitResult(model, predictions, figures)
 
@@ -156,6 +154,30 @@ def flower_species_classifier(flowers: DataFrame) -> FitResult:
         accuracy.alias("accuracy"),
     )
     matrix = model.coefficientMatrix
-    figures = {"coefficient_matrix": matrix.toArray().tolist(), "intercepts": list(model.interceptVector)}
-    log.info("flower species classifier: %s", figures)
+    figures = {"coefficient_matrix": matrix.toArray().tolist(), "intercepts": model.interceptVector.toArray().tolist()}
+    show_figures("flower species", figures)
     return FitResult(model, result, figures)
+
+
+# ---------------------------------------------------------------- figures
+
+
+def figures_table(houses: FitResult, passengers: FitResult, flowers: FitResult) -> DataFrame:
+    """``(model, figure, item, value)``: coefficients, intercepts and quality of the three models.
+
+    ``item`` is a feature's position from 1, for the flowers after the species and
+    a colon; it is the species where a figure belongs to one, else empty.
+    """
+    rows = []
+    for model, fit in (("house", houses), ("passenger", passengers)):
+        rows += [(model, "coefficient", str(i), c) for i, c in enumerate(fit.figures["coefficients"], 1)]
+        rows.append((model, "intercept", "", fit.figures["intercept"]))
+    rows += [("house", "rmse", "", houses.figures["train_rmse"]), ("house", "r2", "", houses.figures["train_r2"])]
+    rows.append(("passenger", "accuracy", "", passengers.figures["test_accuracy"]))
+    species = flowers.predictions.orderBy("classIndex").collect()
+    for r, coefficients, intercept in zip(species, flowers.figures["coefficient_matrix"], flowers.figures["intercepts"]):
+        rows += [("flower", "coefficient", f"{r['class']}:{i}", c) for i, c in enumerate(coefficients, 1)]
+        rows += [("flower", "intercept", r["class"], intercept), ("flower", "precision", r["class"], r["precision"])]
+    rows += [("flower", "accuracy", "", r["accuracy"]) for r in species[:1]]
+    spark = houses.predictions.sparkSession
+    return spark.createDataFrame([(*r[:3], float(r[3])) for r in rows], "model string, figure string, item string, value double")

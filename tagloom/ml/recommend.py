@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tagloom.functions.hashing import hash_text_to_unit
+from tagloom.ml.figures import show_figures
 from tagloom.session import ensure_checkpoint_dir
 
-log = logging.getLogger("tagloom.ml")
-
 
 def split_ratings(parsed: DataFrame, holdout: float = 0.1, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Hold out rows whose ``u`` of ``seed:split:line`` is at least ``1 - holdout``.
@@ -112,6 +111,30 @@ def users_for_item(model: ALSModel, item: int, n: int = 10) -> DataFrame:
     )
 
 
+def unseen_items(model: ALSModel, ratings: DataFrame, n: int = 10) -> DataFrame:
+    """``(user, rank, item, score)``: each user's ``n`` best items among those the user has not rated.
+
+    The best ``n + r`` items of a user with ``r`` rated ones hold all that can be
+    wanted.  Users are scored in classes by the size of ``r``, doubling from class to
+    class, so nobody's list is much longer than their own ratings call for.
+    """
+    seen = ratings.select("user", "item").distinct()
+    size = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
+    users = seen.groupBy("user").agg(size.alias("size")).persist()
+    best = None
+    for r in users.select("size").distinct().orderBy("size").collect():
+        recs = model.recommendForUserSubset(users.where(F.col("size") == r["size"]), n + 2 ** r["size"])
+        best = recs if best is None else best.unionByName(recs)
+    if best is None:
+        return ratings.sparkSession.createDataFrame([], "user int, rank int, item int, score float")
+    scored = best.select("user", F.explode("recommendations").alias("rec")).select(
+        "user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")
+    )
+    order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    unseen = scored.join(seen, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(order))
+    return unseen.where(F.col("rank") <= n).select("user", "rank", "item", "score")
+
+
 def save_and_reload(model: ALSModel, path: str) -> ALSModel:
     """Persist the model to ``path`` (a new folder) and load the copy back."""
     model.write().save(path)
@@ -162,5 +185,5 @@ def run_rating_program(
         "top_users": [(r["user"], r["score"]) for r in users_for_item(model, top_item, n).collect()],
         "reloaded_mismatches": mismatches,
     }
-    log.info("rating program: %s", figures)
+    show_figures("rating recommender", figures)
     return RatingProgram(model, scored_holdout(model, test), figures)

@@ -8,6 +8,8 @@ one partial count per task rather than a hot shuffle partition.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,3 +163,37 @@ def dedup(log: DataFrame) -> DataFrame:
 
 
 DEDUP_SQL = "SELECT DISTINCT client_ip, domain, time, target_ip, rcode, query_type, authority_record, add_msg, dns_ip FROM dns_log"
+
+
+def top_domains_by_day(log: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, rank, domain, requests, clients)``: the ``k`` most requested names of each day.
+
+    Names that differ only in the case of A-Z or in one final dot are the same.
+    Rows without a day of eight digits or without a domain are left out.  Ranks
+    follow falling requests, then ascending name.  Each task keeps only its own
+    ``k`` best names of a day before the ranking shuffle, so a busy day is no hot spot.
+    """
+    day = F.substring("time", 1, 8)
+    name = F.translate("domain", string.ascii_uppercase, string.ascii_lowercase)
+    rows = log.where(day.rlike(r"^[0-9]{8}\z") & F.col("domain").isNotNull())
+    by_client = rows.groupBy(
+        day.cast("int").alias("day"), F.regexp_replace(name, r"\.\z", "").alias("domain"), "client_ip"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    by_name = by_client.groupBy("day", "domain").agg(F.sum("n").alias("requests"), F.count("client_ip").alias("clients"))
+    order = Window.partitionBy("day").orderBy(F.desc("requests"), "domain")
+    ranked = by_name.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", "domain", "requests", "clients")
+
+
+TOP_DOMAINS_BY_DAY_SQL = """
+WITH n AS (
+  SELECT CAST(substr(time, 1, 8) AS INTEGER) AS day, client_ip,
+         regexp_replace(translate(domain, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.]$', '') AS domain
+  FROM dns_log WHERE regexp_full_match(substr(time, 1, 8), '[0-9]{8}') AND domain IS NOT NULL
+), c AS (
+  SELECT day, domain, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT client_ip) AS BIGINT) AS clients
+  FROM n GROUP BY day, domain
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY requests DESC, domain) AS INTEGER) AS rank, domain, requests, clients
+FROM c QUALIFY rank <= 10
+"""

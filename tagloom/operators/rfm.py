@@ -140,7 +140,7 @@ def rfm_segment(
     distinct weighted points before k-means: the fit's size does not grow with
     the member count, and members with equal points always share a cluster.
     Members with a NULL score take no part and get a NULL label.
-    Returns ``(userId, rfm)`` and the labelled centres ``(cluster, r, f, m, rnk, label)``.
+    Returns ``(userId, r_score, f_score, m_score, rfm)`` and the labelled centres ``(cluster, r, f, m, rnk, label)``.
     """
     spark: SparkSession = scores.sparkSession
     # Scores feed two passes (distinct points, then labelling); a reliable
@@ -176,7 +176,8 @@ def rfm_segment(
             init = [[1.0, 1.0, 1.0]]
         # Finish Lloyd's steps on the weighted points until every point's
         # nearest centre is its own cluster's weighted mean.
-        assigned, cent = refine_to_fixed_point(points, "features", init, weight_col="weight")
+        steps = max_iter - model.summary.numIter if kk > 1 else 1
+        assigned, cent = refine_to_fixed_point(points, "features", init, max(1, steps), weight_col="weight")
         point_labels = assigned.select(*SCORE_COLUMNS, "cluster")
         centres = spark.createDataFrame(
             [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(cent)], centre_schema
@@ -185,7 +186,7 @@ def rfm_segment(
     named = centres.join(label_clusters_by_rank(centres, labels), "cluster")
     point_names = point_labels.join(named.select("cluster", "label"), "cluster")
     tagged = scores.join(point_names, list(SCORE_COLUMNS), "left").select(
-        "userId", F.col("label").alias("rfm")
+        "userId", *SCORE_COLUMNS, F.col("label").alias("rfm")
     )
     return tagged, named
 
@@ -202,7 +203,7 @@ def rfm_segment_tag(
     labels = rule_section(entries, job_id, "rule")
     scores = rfm_scores(rfm_metrics(orders, as_of), thresholds)
     tagged, _ = rfm_segment(scores, labels, seed=seed)
-    return tagged
+    return tagged.select("userId", "rfm")
 
 
 def segment_from_metrics(
@@ -215,7 +216,7 @@ def segment_from_metrics(
     """Job 18 over metrics already computed (shared with other member tags)."""
     labels = rule_section(entries, job_id, "rule")
     tagged, _ = rfm_segment(rfm_scores(metrics, thresholds), labels, seed=seed)
-    return tagged
+    return tagged.select("userId", "rfm")
 
 
 QUANTILES = (0.2, 0.4, 0.6, 0.8)

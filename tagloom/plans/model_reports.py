@@ -1,8 +1,8 @@
 """Ready-made model reports over a folder of business tables.
 
 Each function takes a session and the folder holding the tables as Parquet
-and returns a DataFrame.  The rating reports share one fitted factor model per
-session and folder, so scoring, recommending and saving all use the same fit.
+and returns a DataFrame.  Fits use fixed seeds, so all rating reports of the same
+ratings describe the same factors.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.ml import clustering, features, lines, models, recommend
+from tagloom.ml import clustering, features, lines, models, recommend, repurchase
 from tagloom.plans.tables import read_table
 from tagloom.session import fresh_folder
 
@@ -142,20 +142,33 @@ def flower_k_sweep_report(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.k_sweep(pts, "features", (2, 3, 4, 5, 6), "cosine", 20, SEED)
 
 
-# ---------------------------------------------------------------- ratings
+def model_figures_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients and quality of the house, passenger and flower models."""
+    houses = lines.parse_housing_lines(read_table(spark, folder, "housing_lines"), keep_key=True)
+    return models.figures_table(
+        models.house_price_regression(houses, 0.8, SEED),
+        models.passenger_survival(read_table(spark, folder, "passengers"), 0.8, SEED),
+        models.flower_species_classifier(read_table(spark, folder, "flower_samples")),
+    )
+
+
+# ---------------------------------------------------------------- members
 
-_RATING_FITS: dict[tuple[str, str], tuple] = {}
 
+def repurchase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the held-out members were to order again in the second quarter of 2026."""
+    orders = read_table(spark, folder, "member_orders")
+    return repurchase.predict_repurchase(orders, "2026-04-01", "2026-07-01", fresh_folder(spark, "repurchase-model"), SEED)
+
+
+# ---------------------------------------------------------------- ratings
 
 def rating_fit(spark: SparkSession, folder: str):
-    """``(model, train, test)`` for the folder's ratings, fitted once per session."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _RATING_FITS:
-        parsed = lines.parse_rating_lines(read_table(spark, folder, "rating_lines"), keep_line=True)
-        train, test = recommend.split_ratings(parsed, 0.1, SEED)
-        model = recommend.fit_factors(train, rank=10, max_iter=20, reg_param=0.01, seed=SEED)
-        _RATING_FITS[key] = (model, train, test)
-    return _RATING_FITS[key]
+    """``(model, train, test)`` for the folder's ratings."""
+    parsed = lines.parse_rating_lines(read_table(spark, folder, "rating_lines"), keep_line=True)
+    train, test = recommend.split_ratings(parsed, 0.1, SEED)
+    model = recommend.fit_factors(train, rank=10, max_iter=20, reg_param=0.01, seed=SEED)
+    return model, train, test
 
 
 def rating_recommender_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,6 +215,17 @@ def saved_scoring_report(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.score_with_copy(model, copy, test)
 
 
+def unseen_items_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best unrated items of every user, written together with the factors behind them."""
+    ratings = lines.parse_rating_lines(read_table(spark, folder, "rating_lines")).persist()
+    model = recommend.fit_factors(ratings, rank=10, max_iter=20, reg_param=0.01, seed=SEED)
+    target = fresh_folder(spark, "unseen-items")
+    recommend.factor_table(model).write.parquet(f"{target}/factors")
+    recommend.unseen_items(model, ratings, 10).write.parquet(f"{target}/recommendations")
+    ratings.unpersist()
+    return spark.read.parquet(f"{target}/recommendations")
+
+
 ONE_HOT_ENCODE_SQL = f"""
 WITH idx AS ({INDEX_STRINGS_SQL}), c AS (SELECT CAST(max(sexIndex) AS INTEGER) + 1 AS c FROM idx)
 SELECT PassengerId, sexIndex,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tagloom.operators import backfill, rfm, tags
 from tagloom.operators.lookup import band_array, lookup_label
@@ -200,3 +201,10 @@ def build_member_profile(
 def export_profile(spark: SparkSession, root: str) -> DataFrame:
     """Job 37: the whole profile with every tag as text; rows with no tag at all are left out."""
     return keyed.read_keyed_columns(spark, root, *PROFILE, ["userId", *TAG_COLUMNS], key="userId")
+
+
+def audience_sizes(profile: DataFrame) -> DataFrame:
+    """``(tag, label, members, share)``: profile rows per tag and label, NULL being a label of its own."""
+    pairs = F.array(*[F.struct(F.lit(t).alias("tag"), F.col(t).alias("label")) for t in TAG_COLUMNS])
+    counts = profile.select(F.inline(pairs)).groupBy("tag", "label").agg(F.count(F.lit(1)).alias("members"))
+    return counts.withColumn("share", F.col("members") / F.sum("members").over(Window.partitionBy("tag")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import sql_unit_random
-from tagloom.operators import backfill, logs, rfm, rules, tags
+from tagloom.operators import backfill, logs, orders, rfm, rules, tags
 from tagloom.operators.rules import rules_to_entries as _rules_to_entries
 from tagloom.plans import profile as _profile
 from tagloom.plans.tables import read_table
@@ -187,6 +187,31 @@ SELECT client_ip AS clientIP, domain, time, target_ip AS targetIP, rcode, query_
 FROM dns_log
 """
 
+
+def top_domains_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most requested domain names of each day."""
+    return logs.top_domains_by_day(read_table(spark, folder, "dns_log"))
+
+
+# ---------------------------------------------------------------- orders
+
+
+def cohort_retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members of each first-order month order again in later months."""
+    return orders.cohort_retention(read_table(spark, folder, "member_orders"))
+
+
+def order_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's problems; sound orders and the others go to a new table each."""
+    codes = list(rules.rule_section(_entries(spark, folder), tags.PAYMENT_TYPE_JOB, "rule"))
+    ensure_checkpoint_dir(spark)
+    checked = orders.order_problems(
+        read_table(spark, folder, "member_orders"), read_table(spark, folder, "members"), codes
+    ).checkpoint()
+    orders.split_orders(checked, _fresh_name("sound_orders"), _fresh_name("quarantined_orders"))
+    return checked.select("id", "problems")
+
+
 # ---------------------------------------------------------------- rule table
 
 
@@ -392,10 +417,19 @@ def rfm_segment_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_quintile_scores_report(spark: SparkSession, folder: str) -> DataFrame:
     """RFM scores 1..5 against cut points taken from the data's own quintiles."""
-    metrics = _rfm_metrics(spark, folder)
+    ensure_checkpoint_dir(spark)
+    metrics = _rfm_metrics(spark, folder).checkpoint()
     return rfm.rfm_scores(metrics, rfm.quintile_thresholds(metrics))
 
 
+def rfm_quintile_segment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Value tiers from k-means on scores against the data's own quintiles."""
+    ensure_checkpoint_dir(spark)
+    metrics = _rfm_metrics(spark, folder).checkpoint()
+    labels = rules.rule_section(_entries(spark, folder), rfm.RFM_SEGMENT_JOB, "rule")
+    return rfm.rfm_segment(rfm.rfm_scores(metrics, rfm.quintile_thresholds(metrics)), labels, seed=SEED)[0]
+
+
 def rfm_quintiles_report(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quintile cut points of the RFM metrics."""
     return rfm.approx_rfm_quintiles(_rfm_metrics(spark, folder))
@@ -489,6 +523,11 @@ def member_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def audience_sizes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members carry each label of each profile tag."""
+    return _profile.audience_sizes(member_profile_report(spark, folder))
+
+
 def exported_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Job 37: the profile built from the tables, read back with every tag as text."""
     root = _fresh_folder(spark, "keyed")

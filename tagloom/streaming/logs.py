@@ -151,19 +151,63 @@ def ingest_to_table(
     return writer.toTable(table)
 
 
+def start_log_ingest(
+    envelopes: DataFrame, table: str, checkpoint: str, trigger_seconds: int = 10, available_now: bool = False
+) -> StreamingQuery:
+    """The whole ingest: parse a stream of envelopes and append the records to ``table``."""
+    return ingest_to_table(parse_envelopes(envelopes), table, checkpoint, trigger_seconds, available_now)
+
+
 def preview_stream(
     records: DataFrame,
     checkpoint: str,
-    sink: str = "console",
+    table: str | None = None,
     query_name: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append-mode preview of parsed records (``console``, or ``memory`` for inspection)."""
-    writer = records.writeStream.format(sink).outputMode("append").option(
-        "checkpointLocation", checkpoint
-    )
+    """Append-mode preview of parsed records: on the console, or in a catalog ``table`` to query."""
+    writer = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.format("parquet").toTable(table) if table else writer.format("console").start()
+
+
+def failure_rates(envelopes: DataFrame) -> DataFrame:
+    """``(time, dns_ip, requests, failures)`` per hour and resolver, resent messages counted once.
+
+    Messages are the same if their bytes are.  A message may be resent at any later
+    time, so a stream keeps a 32-byte digest of each one for good: give it the RocksDB
+    state store, which holds them on disk.  A failure is a code other than 0; records
+    without an hour of ten digits are not counted.
+    """
+    once = envelopes.withColumn("digest", F.unhex(F.sha2("value", 256))).dropDuplicates(["digest"])
+    hour = F.substring("time", 1, 10)
+    return (
+        parse_envelopes(once).where(hour.rlike(r"^[0-9]{10}\z"))
+        .groupBy(hour.cast("long").alias("time"), "dns_ip")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("rcode") != 0).alias("failures"))
+    )
+
+
+def keep_failure_rates(
+    envelopes: DataFrame, table: str, checkpoint: str, trigger_seconds: int = 10, available_now: bool = False
+) -> StreamingQuery:
+    """Keep the failure rates of a stream up to date in ``table``, which :func:`latest_failure_rates` reads.
+
+    Each batch appends the new totals of the hours and resolvers it touched.  Totals
+    only grow, so a batch that is written twice after a failure changes nothing.
+    """
+
+    def append(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("append").saveAsTable(table)
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
+    writer = failure_rates(envelopes).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(append).trigger(**trigger).start()
+
+
+def latest_failure_rates(spark: SparkSession, table: str) -> DataFrame:
+    """The current totals per hour and resolver."""
+    return spark.table(table).groupBy("time", "dns_ip").agg(F.max("requests").alias("requests"), F.max("failures").alias("failures"))

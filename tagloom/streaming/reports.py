@@ -30,3 +30,10 @@ SELECT client_ip || domain || time AS id, client_ip, domain, time, target_ip,
        substr(time, 1, 4) AS year, substr(time, 5, 2) AS month, substr(time, 7, 2) AS day
 FROM r WHERE length(time) >= 8
 """
+
+FAILURE_RATES_SQL = f"""
+WITH log_envelopes AS (SELECT DISTINCT value FROM main.log_envelopes), p AS ({PARSE_ENVELOPES_SQL})
+SELECT CAST(substr(time, 1, 10) AS BIGINT) AS time, dns_ip, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE rcode <> 0) AS BIGINT) AS failures
+FROM p WHERE regexp_full_match(substr(time, 1, 10), '[0-9]{{10}}') GROUP BY ALL
+"""

@@ -125,3 +125,16 @@ def test_stop_midway_and_resume(spark, small):
     batch = stream.parse_envelopes(env)
     assert 0 < partial
     assert sorted(map(tuple, out.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_failure_rates_count_resent_messages_once(spark):
+    # Made-up messages; the first is sent again later, in another batch and after a restart.
+    ok, late, bad = CASES[0], envelope("1.1.1.1,b.com.,20260308091010,2.2.2.2,3,1,,,10.0.0.1"), CASES[1]
+    landing, checkpoint, table = fresh_folder(spark, "landing-test"), fresh_folder(spark, "ckpt-test"), fresh_name("rates")
+    for batch in ([ok, ok, bad], [ok, late], [CASES[7], late]):
+        spark.createDataFrame(batch, stream.ENVELOPE_SCHEMA).write.mode("append").parquet(landing)
+        envelopes = stream.envelope_file_stream(spark, landing, max_files_per_trigger=1)
+        stream.keep_failure_rates(envelopes, table, checkpoint, available_now=True).awaitTermination()
+    got = {tuple(r) for r in stream.latest_failure_rates(spark, table).collect()}
+    assert got == {(2026030810, "10.0.0.1", 2, 1), (2026030809, "10.0.0.1", 1, 1)}
+    assert got == {tuple(r) for r in stream.failure_rates(spark.read.parquet(landing)).collect()}

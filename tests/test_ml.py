@@ -107,3 +107,41 @@ def test_als_laws(spark, small):
         scores = sorted((float(factors[("user", 1)] @ v) for (s, _), v in factors.items() if s == "item"), reverse=True)
         assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
         assert math.isclose(top[0]["score"], scores[0], rel_tol=1e-4)
+
+
+def test_unseen_items_match_brute_force(spark):
+    import numpy as np
+
+    from tagloom.ml import recommend
+
+    # User 0 has rated all items but two; the others between one and twelve.
+    pairs = [(0, i) for i in range(18)] + [(u, (u * 3 + j) % 20) for u in range(1, 12) for j in range(u + 1)]
+    rows = [(u, i, float((u * 7 + i * 5) % 5 + 1)) for u, i in pairs]
+    ratings = spark.createDataFrame(rows + rows[:3], "user int, item int, rating double")
+    model = recommend.fit_factors(ratings, rank=3, max_iter=5)
+    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    got = {(r["user"], r["rank"]): (r["item"], r["score"]) for r in recommend.unseen_items(model, ratings, 4).collect()}
+    seen = set(pairs)
+    for user, factors in users.items():
+        scores = sorted((float(factors @ f) for i, f in items.items() if (user, i) not in seen), reverse=True)[:4]
+        mine = [got[user, k + 1] for k in range(len(scores))]
+        assert (user, len(scores) + 1) not in got and not any((user, item) in seen for item, _ in mine)
+        assert np.allclose([s for _, s in mine], scores, atol=1e-4)
+
+
+def test_figures_explain_the_predictions(spark, small, capsys):
+    from tagloom.ml import lines
+    from tagloom.ml.features import split_unit
+    from tagloom.plans import model_reports
+    from tagloom.plans.tables import read_table
+
+    got = {(r["model"], r["figure"], r["item"]): r["value"] for r in model_reports.model_figures_report(spark, small).collect()}
+    shown = capsys.readouterr().err
+    assert all(name in shown for name in ("house prices train_r2", "passenger survival test_accuracy", "flower species intercepts"))
+    rows = lines.parse_housing_lines(read_table(spark, small, "housing_lines"), keep_key=True)
+    train = rows.where(split_unit(rows["line_key"], 42) < 0.8).collect()
+    weights = [got["house", "coefficient", str(i)] for i in range(1, 14)]
+    errors = [r["label"] - got["house", "intercept", ""] - sum(w * x for w, x in zip(weights, r["features"])) for r in train]
+    assert abs((sum(e * e for e in errors) / len(errors)) ** 0.5 - got["house", "rmse", ""]) < 1e-6
+    assert sum(k[:2] == ("flower", "coefficient") for k in got) == 12
