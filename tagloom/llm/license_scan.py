@@ -30,6 +30,8 @@ TEMPLATES = {
 #: Every notice has one of these, so other passages need no comparison.
 SIGNS = r"(?i)licen[cs]e|permitted|public domain"
 MIN_COSINE = 0.7
+#: The pages of a directory are dealt over this many groups, as one directory may hold a large part of all.
+PIECES = 32
 SPEAKS = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$|/$|(^|/)index\.[a-z]+$"
 
 
@@ -103,7 +105,9 @@ def scan_licenses(pages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(F.length("above"), "above", "inherited")).alias("near")).select("directory", "near.above", "near.inherited")
     )
     own = F.col("license").isNotNull()
-    return placed.join(nearest, "directory", "left").select(
+    dealt = placed.withColumn("piece", F.monotonically_increasing_id() % PIECES)
+    copies = nearest.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).cast("long"))
+    return dealt.join(copies, ["directory", "piece"], "left").select(
         "page_id", "directory", F.coalesce("license", "inherited").alias("license"), "similarity",
         F.when(own, "page").otherwise(F.col("above")).alias("stated_in"),
     )
