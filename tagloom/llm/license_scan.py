@@ -106,7 +106,7 @@ def scan_licenses(pages: DataFrame) -> DataFrame:
     )
     own = F.col("license").isNotNull()
     dealt = placed.withColumn("piece", F.monotonically_increasing_id() % PIECES)
-    copies = nearest.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).cast("long"))
+    copies = nearest.withColumn("piece", F.explode(F.expr(f"sequence(0L, {PIECES - 1}L)")))
     return dealt.join(copies, ["directory", "piece"], "left").select(
         "page_id", "directory", F.coalesce("license", "inherited").alias("license"), "similarity",
         F.when(own, "page").otherwise(F.col("above")).alias("stated_in"),
