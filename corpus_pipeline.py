@@ -26,8 +26,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that the classifier takes for bad."""
-    good = classify_quality(docs, spark.read.parquet(f"{tables}/labels.parquet")).where("predicted = 1").select("doc_id").distinct()
+    """Drop documents that the classifier takes for bad; it learns from the whole ``documents`` table."""
+    labels, examples = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("labels", "documents"))
+    good = classify_quality(docs, labels, examples=examples).where("predicted = 1").select("doc_id").distinct()
     return docs.join(good, "doc_id", "left_semi")
 
 

@@ -73,7 +73,9 @@ class Voters:
 
 def fit_voters(docs: DataFrame, labels: DataFrame, held_out: str) -> Voters | None:
     """Fit on labelled rows that aren't held out; None if there are none."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where(f"quality IN (0, 1) AND doc_id IS NOT NULL AND NOT ({held_out})")
+    known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     order = F.xxhash64("doc_id")
     chosen = None
     for label in (0, 1):
@@ -90,7 +92,6 @@ def fit_voters(docs: DataFrame, labels: DataFrame, held_out: str) -> Voters | No
                 pa.array([r[u] for r, u in zip(rows, used)], pa.list_(pa.float32())),
             ], names=["doc_id", "quality", "terms", "weights"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = (
         texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
         .mapInArrow(weigh, "doc_id long, quality int, terms array<int>, weights array<float>")
@@ -104,15 +105,19 @@ def fit_voters(docs: DataFrame, labels: DataFrame, held_out: str) -> Voters | No
     return Voters(weights, found.column("quality").to_numpy())
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS string)), 5) = 0") -> DataFrame:
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS string)), 5) = 0", examples: DataFrame | None = None
+) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by the quality marks in ``labels`` (doc_id, quality).
 
     Returns doc_id, held_out, score (0 to 1, higher: better) and predicted (1
     from ``GOOD_FROM`` on).  Labels of rows where ``held_out`` is true are never
     used.  Null and empty texts have no terms and get the share of good labels;
-    without any label every score is 0.5.
+    without any label every score is 0.5.  The labelled texts are looked up in
+    ``examples`` (doc_id, text), by default in ``docs``; a table that has already
+    been filtered by quality lacks most of the bad ones.
     """
-    voters = fit_voters(docs, labels, held_out)
+    voters = fit_voters(docs if examples is None else examples, labels, held_out)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

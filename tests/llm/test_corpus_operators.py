@@ -163,6 +163,20 @@ def test_quality_votes_on_held_out_texts(spark, docs, empty):
     assert {r["score"] for r in quality_classifier.classify_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_pipeline_learns_quality_from_texts_that_were_dropped(spark, docs, tmp_path, monkeypatch):
+    import corpus_pipeline
+
+    good = docs.where("doc_id < 60").select("doc_id", "text")
+    noisy = good.selectExpr("doc_id + 1000 AS doc_id", "replace(upper(text), ' ', '!! ') AS text")
+    good.union(noisy).write.parquet(f"{tmp_path}/documents.parquet")
+    # Most labels belong to documents that don't exist.
+    labels = [(i, int(i < 1000)) for i in [*range(60), *range(1000, 1060), *range(2000, 4000)]]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(quality_classifier, "MAX_EXAMPLES", 40)
+    left = corpus_pipeline.quality_classifier(spark, good.union(noisy.where("doc_id = 1007")), str(tmp_path))
+    assert {r["doc_id"] for r in left.collect()} == set(range(60))
+
+
 def test_simhash_links_what_is_three_bits_apart(spark, docs, empty):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 63, 300, dtype=np.int64)
