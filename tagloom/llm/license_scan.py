@@ -59,13 +59,16 @@ def stated_licenses(pages: DataFrame) -> DataFrame:
     for r in passages.select(F.explode(F.array_intersect("words", known)).alias("word")).groupBy("word").count().collect():
         seen[r["word"]] += r["count"]
     idf = {w: 1 + math.log(total / n) for w, n in seen.items()}
-    rare = 1 + math.log(total)
+    others = (
+        passages.select(F.explode(F.array_except("words", known)).alias("word")).groupBy("word").count()
+        .select("word", (1 + F.log(total / F.col("count"))).alias("idf"))
+    )
     norm = {name: math.sqrt(sum((words.count(w) * idf[w]) ** 2 for w in set(words))) for name, words in templates.items()}
     terms = [(name, w, idf[w], words.count(w) * idf[w] / norm[name]) for name, words in templates.items() for w in sorted(set(words))]
     table = spark.createDataFrame(terms, "license string, word string, idf double, weight double")
     counted = passages.select("row", "passage", F.explode("words").alias("word")).groupBy("row", "passage", "word").count()
-    weights = table.select("word", "idf").distinct()
-    weighed = counted.join(F.broadcast(weights), "word", "left").withColumn("x", F.col("count") * F.coalesce("idf", F.lit(rare)))
+    weights = table.select("word", "idf").distinct().union(others)
+    weighed = counted.join(weights, "word").withColumn("x", F.col("count") * F.col("idf"))
     norms = weighed.groupBy("row", "passage").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
     scored = (
         weighed.join(F.broadcast(table.select("word", "license", "weight")), "word").groupBy("row", "passage", "license")

@@ -240,6 +240,13 @@ def test_licenses_pass_down_the_directories(spark):
     assert found == {1: ("MIT", "page"), 2: ("MIT", "a.test/lib/"), 3: (None, None), 4: ("Apache-2.0", "page"), 5: (None, None)}
 
 
+def test_common_words_do_not_hide_a_license(spark):
+    notices = ["Software released under the MIT license", "Software licensed under the Apache License, Version 2.0", "Software licensed under CC BY-NC 4.0"]
+    rows = [(i, f"http://a.test/{i}.html", f"<p>{notices[i % 3]}</p>") for i in range(600)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert Counter(r["license"] for r in found) == {"MIT": 200, "Apache-2.0": 200, "CC-BY-NC-4.0": 200}
+
+
 def test_pipeline_keeps_columns_until_it_packs(spark, small):
     import corpus_pipeline
 
