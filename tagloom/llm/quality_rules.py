@@ -10,7 +10,8 @@ the corpus itself, one reference per language:
 The measure is the Jensen-Shannon distance (square root of the divergence with
 base-2 logarithms, 0 for equal and 1 for disjoint histograms) to the nearest
 language.  A short text fills its histograms too thinly to be judged, so each
-comparison has a minimum length below which it never rejects.
+comparison has a minimum length below which it never rejects.  How far a text's
+words may be from the reference follows from the other texts of its language.
 
 Everything runs as column expressions inside two scans: one finds the common
 words, one reduces each text to a narrow row of counts.  The texts are never
@@ -40,6 +41,10 @@ MIN_CHARS = 200
 MIN_WORDS = 40
 MAX_CLASS_DISTANCE = 0.17
 MAX_WORD_DISTANCE = 0.5
+#: A text's words are unusual beyond so many interquartile ranges above the upper quartile of its language ...
+FENCE = 3.0
+#: ... which are taken as this wide at least: the spread that drawing words at random gives.
+MIN_RANGE = 0.4
 WINDOW = 5
 
 
@@ -193,6 +198,22 @@ def language_references(measured: DataFrame) -> tuple[list[list[float]], list[li
     return [[r[c] / sum(r[k] for k in CLASSES) for c in CLASSES] for r in sums], [words[lang] for lang in sorted(words)]
 
 
+def word_limits(distances: DataFrame) -> DataFrame:
+    """Per language, the quartile ``usual`` of its texts' word distances, and the limit ``scaled`` for longer texts.
+
+    The fewer words a text has, the further chance takes it from its language:
+    the distance falls with the square root of the number of words.  ``scaled``
+    holds for the distance times that root.  Equal texts count once.
+    """
+    texts = distances.where("word_distance IS NOT NULL").select("lang", "n_words", "word_chars", "word_distance").distinct()
+    quartiles = F.percentile_approx(F.col("word_distance") * F.sqrt("n_words"), [0.25, 0.75])
+    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
+    return (
+        texts.groupBy("lang").agg(F.percentile_approx("word_distance", 0.75).alias("usual"), quartiles.alias("quartiles"))
+        .select("lang", "usual", (high + FENCE * F.greatest(high - low, F.lit(MIN_RANGE))).alias("scaled"))
+    )
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text, lang; other columns are ignored).
 
@@ -213,13 +234,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     })
     shares, words = language_references(measured)
     n, none = F.col("n_words"), F.lit(None).cast("double")
-    judged = measured.withColumns({
+    folder = fresh_folder(spark, "text-distances")
+    measured.withColumns({
         "class_distance": F.when(F.col("n_chars") >= MIN_CHARS, _class_distance(shares)) if shares else none,
         "word_distance": F.when(n >= MIN_WORDS, _word_distance(words)) if words else none,
         "base_failed": (n < 10) | (100 * F.col("n_repeat_words") > 20 * n),
-    })
-    near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
-    return judged.select(
+    }).drop("kinds", "counts").write.parquet(folder)
+    judged = spark.read.parquet(folder)
+    most = F.least(F.greatest("usual", F.col("scaled") / F.sqrt(n)), F.lit(MAX_WORD_DISTANCE))
+    near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & F.coalesce(F.col("word_distance") <= most, F.lit(True))
+    return judged.join(F.broadcast(word_limits(judged)), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & near).alias("kept"), "class_distance", "word_distance",
     )

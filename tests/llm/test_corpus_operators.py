@@ -77,6 +77,15 @@ def test_quality_rules_reject_an_unusual_make_up(spark):
     assert kept == set(range(40))
 
 
+def test_quality_rules_reject_a_long_text_without_common_words(spark):
+    pick = random.Random(4)
+    rare = lambda: "".join(pick.choice("aeinorst") for _ in range(pick.randint(4, 8)))
+    prose = lambda n, share: " ".join(pick.choice(["the", "of", "and", "to", "in"]) if pick.random() < share else rare() for _ in range(n))
+    rows = [(i, prose(50 + 20 * i, 0.25), "en") for i in range(40)] + [(90, prose(1000, 0), "en")]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in found if r["kept"]} == set(range(40))
+
+
 def test_packing_is_whole_gapless_and_mixed(docs, empty):
     pieces = packing.pack_documents(docs, TOKENIZER).collect()
     sequences = defaultdict(list)
