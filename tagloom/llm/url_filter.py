@@ -45,16 +45,36 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
+def resolved(to: Column, url: Column) -> Column:
+    """The absolute URL that a link ``to`` has in the page ``url``; null if the page's own URL isn't absolute."""
+    origin, path = F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*", 0), path_of(url)
+    own, rest = F.regexp_extract(to, r"(?s)\A[^?#]*", 0), F.regexp_extract(to, r"(?s)\A[^?#]*(.*)", 1)
+    directory = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)\A/(.*/)", 1))
+    whole = F.when(own.startswith("/"), own).otherwise(F.concat(directory, own))
+    steps = F.split(F.when(whole.rlike(r"/\.\.?$"), F.concat(whole, F.lit("/"))).otherwise(whole), "/")
+    walked = F.aggregate(
+        steps, F.expr("CAST(array() AS array<string>)"),
+        lambda done, x: F.when(x == ".", done).when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(x))),
+    )
+    return (
+        F.when(to.rlike(r"\A[A-Za-z][A-Za-z0-9+.\-]*:"), to)
+        .when(origin == "", F.lit(None))
+        .when(to.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)\A(.*?:)//", 1), to))
+        .when(to.startswith("#"), F.concat(F.regexp_extract(url, r"(?s)\A[^#]*", 0), to))
+        .when(to.startswith("?"), F.concat(origin, path, to))
+        .otherwise(F.concat(origin, F.array_join(walked, "/"), rest))
+    )
+
+
 def page_aliases(pages: DataFrame) -> DataFrame:
     """Links (a, b) from each page's URL to its canonical URL and to where it redirects."""
     tag = lambda name, word: F.regexp_extract("html", rf"(?is)<{name}\b[^>]*\b{word}\b[^>]*>", 0)
     canonical = F.regexp_extract(tag("link", "canonical"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag("meta", "refresh"), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     to = F.replace(F.col("to"), F.lit("&amp;"), F.lit("&"))
-    origin = F.regexp_extract("url", r"(?s)\A.*?://[^/?#]*", 0)
     return (
         pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to <> ''")
-        .select(F.col("url").alias("a"), F.when(to.startswith("/") & ~to.startswith("//"), F.concat(origin, to)).otherwise(to).alias("b"))
+        .select(F.col("url").alias("a"), resolved(to, F.col("url")).alias("b"))
         .where(F.col("b").contains("://"))
     )
 

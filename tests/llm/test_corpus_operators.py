@@ -240,6 +240,19 @@ def test_url_rules_and_aliases(spark):
     assert found[7][2:] == (None, "allow") and found[8][2:] == ("net/", "block")
 
 
+def test_relative_links_name_aliases(spark):
+    links = {
+        "//b.test/x": "https://b.test/x", "page.html": "https://a.test/d/e/page.html", "?id=1": "https://a.test/d/e/f?id=1", "#top": "https://a.test/d/e/f?q#top",
+        "../x/./y?u=http://c.test/": "https://a.test/d/x/y?u=http://c.test/", "/z/..": "https://a.test/", "../../../up": "https://a.test/up", "HTTP://C.test": "HTTP://C.test",
+    }
+    rows = [("https://a.test/d/e/f?q", f'<link rel="canonical" href="{to}">') for to in links]
+    rows += [("http://bare.test", '<meta http-equiv="refresh" content="0; url=page">'), ("no url", '<link rel="canonical" href="page">'), ("http://m.test/", '<link rel="canonical" href="mailto:x">')]
+    found = [r["b"] for r in url_filter.page_aliases(spark.createDataFrame(rows, "url string, html string")).collect()]
+    assert sorted(found) == sorted([*links.values(), "http://bare.test/page"])
+    pages = spark.createDataFrame([(1, "https://a.test/", '<link rel="canonical" href="//b.example.com/de/1">')], "page_id long, url string, html string")
+    assert url_filter.judge_urls(pages, url_filter.page_aliases(pages)).first()["verdict"] == "block"
+
+
 def test_licenses_pass_down_the_directories(spark):
     rows = [
         (1, "http://a.test/lib/LICENSE", "<p>Released under the MIT License.</p>"), (2, "http://a.test/lib/x/page.html", "<p>text</p>"),
