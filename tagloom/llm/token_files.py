@@ -34,7 +34,7 @@ SCALE = 20
 LOW = np.uint64(1 << 31)
 SHIFT, WORD, MASK = np.uint64(SCALE), np.uint64(32), np.uint64((1 << SCALE) - 1)
 STORED = "doc_id long, shard int, start long, ids binary"
-BLOCKS = "shard int, start long, n_ids long, doc_ids binary, sizes binary, words binary, states binary, places binary, crc32 long"
+BLOCKS = "shard int, start long, n_ids long, doc_ids array<long>, sizes binary, words binary, states binary, places binary, crc32 long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -111,7 +111,7 @@ def _tables(freq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
     fields = [x.split() for x in schema.split(", ")]
     columns = list(zip(*rows)) or [()] * len(fields)
     return pa.RecordBatch.from_arrays([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields)], names=[n for n, _ in fields])
@@ -161,9 +161,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             raw = b"".join(d[3] for d in docs)
             ids = np.frombuffer(raw, np.uint32)
             words, states, places = encode_block(ids, freq, cumulative)
-            names = np.array([-1 if d[0] is None else d[0] for d in docs], np.int64)
             sizes = np.array([len(d[3]) // 4 for d in docs], np.int64)
-            return (docs[0][1], docs[0][2], len(ids), names.tobytes(), sizes.tobytes(), words.tobytes(), states.tobytes(), places.tobytes(), zlib.crc32(raw))
+            return (docs[0][1], docs[0][2], len(ids), [d[0] for d in docs], sizes.tobytes(), words.tobytes(), states.tobytes(), places.tobytes(), zlib.crc32(raw))
 
         docs, size = [], 0
         for batch in batches:
@@ -209,8 +208,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 first = b["before"] + b["start"]
                 yield _batch([
-                    (None if name < 0 else name, first + end - n, n, zlib.crc32(ids[end - n:end]))
-                    for name, n, end in zip(np.frombuffer(b["doc_ids"], np.int64).tolist(), sizes.tolist(), ends.tolist())
+                    (name, first + end - n, n, zlib.crc32(ids[end - n:end]))
+                    for name, n, end in zip(b["doc_ids"], sizes.tolist(), ends.tolist())
                 ], DOCUMENTS)
 
     return blocks.join(shards, "shard").mapInArrow(decode, DOCUMENTS)

@@ -128,6 +128,13 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.read_token_files(spark, nothing).count() == 0
 
 
+def test_token_files_keep_negative_and_missing_ids(spark):
+    names = [None, -(1 << 63), -2, -1, 0, (1 << 63) - 1]
+    folder = fresh_folder(spark, "files")
+    token_files.write_token_files(spark.createDataFrame([(i, "a word") for i in names], "doc_id long, text string"), folder, TOKENIZER, end_id=2)
+    assert [r["doc_id"] for r in token_files.read_token_files(spark, folder).orderBy("start").collect()] == names
+
+
 def test_rans_codes_skewed_and_single_symbols():
     rng = np.random.default_rng(5)
     for ids in (np.minimum(rng.geometric(0.02, 70_001), 900), np.full(1000, 3), np.arange(300)):
