@@ -2,12 +2,14 @@
 
 Each stage takes (spark, docs, tables) and returns a table that is written as
 Parquet and read again as the next stage's documents.  All stages but the last
-return the columns they were given.
+return the columns they were given.  They decide on every row by itself, whether
+its doc_id is missing or repeated, with the help of a key that each row has.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +21,51 @@ from tagloom.llm.simhash import near_duplicates
 from tagloom.session import fresh_folder
 
 
+ROW_KEY = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written once so that it stays the same; unchanged if it has keys."""
+    if ROW_KEY in docs.columns:
+        return docs
+    folder = fresh_folder(docs.sparkSession, "keyed-documents")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def chosen_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose keys ``choose`` returns as ``row_key``."""
+    rows = with_row_keys(docs)
+    return rows.join(choose(rows).select(ROW_KEY), ROW_KEY, "left_semi").select(docs.columns)
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with their keys in place of their ids."""
+    return rows.withColumn("doc_id", F.col(ROW_KEY))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    kept = judge_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return chosen_rows(docs, lambda rows: judge_documents(by_key(rows)).where("kept").withColumnRenamed("doc_id", ROW_KEY))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the classifier takes for bad; it learns from the whole ``documents`` table."""
     labels, examples = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("labels", "documents"))
-    good = classify_quality(docs, labels, examples=examples).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    return chosen_rows(
+        docs, lambda rows: classify_quality(by_key(rows), labels, examples=examples).where("predicted = 1").withColumnRenamed("doc_id", ROW_KEY)
+    )
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: the one with the smallest id, if any has one."""
+
+    def first(rows: DataFrame) -> DataFrame:
+        groups = near_duplicates(by_key(rows)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+        rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+        return groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(rank)[ROW_KEY].alias(ROW_KEY))
+
+    return chosen_rows(docs, first)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -53,7 +83,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").where(F.col("doc_id").isNotNull())
+    docs = with_row_keys(spark.read.parquet(f"{tables}/documents.parquet"))
     for _, stage in STAGES:
         folder = fresh_folder(spark, "pipeline-stage")
         stage(spark, docs, tables).write.parquet(folder)

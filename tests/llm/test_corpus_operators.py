@@ -276,6 +276,19 @@ def test_common_words_do_not_hide_a_license(spark):
     assert Counter(r["license"] for r in found) == {"MIT": 200, "Apache-2.0": 200, "CC-BY-NC-4.0": 200}
 
 
+def test_pipeline_decides_by_row(spark, tmp_path):
+    import corpus_pipeline
+
+    pick = random.Random(5)
+    prose = lambda: " ".join("".join(pick.choice("aeinorst") for _ in range(pick.randint(1, 7))) for _ in range(80))
+    texts = [prose() for _ in range(30)]
+    rows = [*enumerate(texts), (None, prose()), (None, prose()), (3, texts[3]), (None, texts[4]), (5, "again and again " * 30), (6, prose())]
+    spark.createDataFrame([(*r, "en", "s") for r in rows], EMPTY).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")
+    assert Counter(r["doc_id"] for r in packed.collect()) == Counter([*range(30), None, None, 6])
+
+
 def test_pipeline_keeps_columns_until_it_packs(spark, small):
     import corpus_pipeline
 
