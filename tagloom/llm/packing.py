@@ -7,6 +7,9 @@ one window is served first in the next.  What the queues have been served after
 any number of windows follows from the proportions alone, so every task works
 out its own windows, and deficits carry over from partition to partition
 without any task waiting for another.
+
+With very many sources, groups of them are mixed first; what a group has been
+served by the end of a window is dealt over its sources in the same way.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ from tagloom.session import fresh_folder
 
 SEQUENCE = 1024
 WINDOW_SEQUENCES = 64
-#: Sources with queues of their own, by number of documents; the others share one more queue.
-MAX_QUEUES = 999
+#: With more sources than this, they are mixed in so many groups.
+MAX_GROUPS = 1_000
 QUEUED = "doc_id long, queue string, part int, queued long, n_tokens long, ids binary"
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, queue string"
@@ -37,12 +40,7 @@ PIECES = (
 
 def queue_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Token ids of every document, with its queue and its place in the task's share of that queue."""
-    top = [r["queue"] for r in (
-        docs.groupBy(F.coalesce("source", F.lit("")).alias("queue")).count()
-        .orderBy(F.desc("count"), "queue").limit(MAX_QUEUES).collect()
-    )]
-    source = F.coalesce("source", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.when(source.isin(top), source).otherwise("\0others").alias("queue"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("queue"), "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
@@ -83,6 +81,20 @@ def served(totals: np.ndarray, shares: np.ndarray, tokens: np.ndarray) -> np.nda
     return (least + taken).astype(np.int64)
 
 
+def group_queues(names: list[str], shares: dict[str, float]) -> list[np.ndarray]:
+    """Numbers of the queues in each group: one each if they are few enough.
+
+    Queues with a target of their own stay alone.  The others have shares in
+    proportion to their tokens and run dry together, so a group keeps their mix.
+    """
+    if len(names) <= MAX_GROUPS:
+        return [np.array([k]) for k in range(len(names))]
+    alone = [np.array([k]) for k, q in enumerate(names) if q in shares]
+    others = np.array([k for k, q in enumerate(names) if q not in shares], np.int64)
+    n = min(len(others), max(1, MAX_GROUPS - len(alone)))
+    return alone + [others[k::n] for k in range(n)]
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, shares: dict[str, float] | None = None) -> DataFrame:
     """Pack every row of ``docs`` (doc_id, text, source) into sequences of 1,024 tokens.
 
@@ -107,47 +119,67 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, shares: dic
         "doc_id", "queue", (F.col("before") + F.col("queued")).alias("at"), "ids"
     )
     window = SEQUENCE * WINDOW_SEQUENCES
-    column = {q: k for k, q in enumerate(names)}
+    groups = group_queues(names, shares or {})
+    column = {names[q]: (g, k) for g, members in enumerate(groups) for k, q in enumerate(members)}
+    group_totals, group_wanted = (np.array([x[members].sum() for members in groups]) for x in (totals, wanted))
+    total = totals.sum()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        inner: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
-        def bounds(w: int) -> tuple[np.ndarray, np.ndarray]:
-            """What the queues have been served before window ``w``, and where each begins in it."""
+        def group_bounds(w: int) -> tuple[np.ndarray, np.ndarray]:
+            """What the groups have been served before window ``w``, and where each begins in it."""
             if w not in known:
                 if len(known) > 4096:
                     known.clear()
                 run = np.arange(w, w + 17)
-                out = served(totals, wanted, np.minimum(run * float(window), totals.sum()))
+                out = served(group_totals, group_wanted, np.minimum(run * float(window), total))
                 for k in range(16):
                     taken = out[k + 1] - out[k]
                     known[w + k] = out[k], np.cumsum(taken) - taken
             return known[w]
 
-        def first_window(q: int, at: int) -> int:
-            """The window that the queue's token ``at`` goes to."""
-            low, high = 0, int(totals.sum() // window) + 1
-            guess = int(np.minimum(totals, at / wanted[q] * wanted).sum() // window)
+        def bounds(w: int, g: int) -> tuple[np.ndarray, np.ndarray]:
+            """The same for the queues of group ``g``."""
+            members = groups[g]
+            if len(members) == 1:
+                before, begins = group_bounds(w)
+                return before[g:g + 1], begins[g:g + 1]
+            if (w, g) not in inner:
+                if len(inner) > 4096:
+                    inner.clear()
+                out = served(totals[members], wanted[members], np.array([group_bounds(w + k)[0][g] for k in range(17)], float))
+                for k in range(16):
+                    taken = out[k + 1] - out[k]
+                    inner[w + k, g] = out[k], group_bounds(w + k)[1][g] + np.cumsum(taken) - taken
+            return inner[w, g]
+
+        def first_window(g: int, k: int, at: int) -> int:
+            """The window that token ``at`` of the group's queue ``k`` goes to."""
+            q = groups[g][k]
+            low, high = 0, int(total // window) + 1
+            guess = int(np.minimum(group_totals, at / wanted[q] * group_wanted).sum() // window)
             low, high = max(low, guess - 1), min(high, guess + 2)
-            while bounds(high)[0][q] <= at < totals[q] and high * window < totals.sum():
+            while bounds(high, g)[0][k] <= at < totals[q] and high * window < total:
                 high += 1
-            while low and bounds(low)[0][q] > at:
+            while low and bounds(low, g)[0][k] > at:
                 low -= 1
-            while low + 1 < high and bounds(low + 1)[0][q] <= at:
+            while low + 1 < high and bounds(low + 1, g)[0][k] <= at:
                 low += 1
             return low
 
         for batch in batches:
             rows = []
             for doc_id, queue, at, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "queue", "at", "ids"))):
-                q, n, done = column[queue], len(ids) // 4, 0
-                w, view = first_window(q, at), memoryview(ids)
+                (g, k), n, done = column[queue], len(ids) // 4, 0
+                w, view = first_window(g, k, at), memoryview(ids)
                 while done < n:
-                    while bounds(w + 1)[0][q] <= at + done:
+                    while bounds(w + 1, g)[0][k] <= at + done:
                         w += 1
-                    begin, inside = bounds(w)
-                    place = w * window + int(inside[q]) + at + done - int(begin[q])
-                    size = min(n - done, int(bounds(w + 1)[0][q]) - at - done, SEQUENCE - place % SEQUENCE)
+                    begin, inside = bounds(w, g)
+                    place = w * window + int(inside[k]) + at + done - int(begin[k])
+                    size = min(n - done, int(bounds(w + 1, g)[0][k]) - at - done, SEQUENCE - place % SEQUENCE)
                     crc = zlib.crc32(view[4 * done:4 * (done + size)])
                     rows.append((doc_id, done, size, crc, n, place // SEQUENCE, place % SEQUENCE, queue))
                     done += size

@@ -108,6 +108,26 @@ def test_packing_is_whole_gapless_and_mixed(docs, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_packing_mixes_more_sources_than_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_GROUPS", 4)
+    monkeypatch.setattr(packing, "WINDOW_SEQUENCES", 1)
+    rows = [(100 * s + i, "a b c d e f g " * (20 + s), f"s{s}") for s in range(10) for i in range(20 - s)] + [(9999, "a b " * 700, "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    for shares in (None, {"rare": 0.5}):
+        pieces = packing.pack_documents(docs, TOKENIZER, shares=shares).collect()
+        tokens, windows, places = Counter(), Counter(), []
+        for p in pieces:
+            tokens[p["queue"]] += p["length"]
+            windows[p["sequence_id"], p["queue"]] += p["length"]
+            places.append((p["sequence_id"] * 1024 + p["offset"], p["length"]))
+        places.sort()
+        total = sum(tokens.values())
+        assert set(tokens) == {r[2] for r in rows} and [a for a, _ in places] == [0, *np.cumsum([n for _, n in places])[:-1]]
+        weights = {q: (shares or {}).get(q, n / total) for q, n in tokens.items()}
+        for q in tokens:
+            assert abs(windows[0, q] - 1024 * weights[q] / sum(weights.values())) <= 3, (q, shares)
+
+
 def test_queues_keep_within_a_token_of_their_share():
     totals, shares = np.array([700.0, 200.0, 3.0]), np.array([700.0, 200.0, 3.0]) / 903
     out = packing.served(totals, shares, np.arange(0.0, 904.0))
