@@ -1,9 +1,11 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Every labelled text counts: tasks count the character n-grams of their distinct
-words, Spark adds the counts up, and the most frequent ones make one model per
-language.  All models share sorted arrays of n-gram hashes, with a column of
+words, Spark adds the counts up, and all of them make one model per language.
+All models share sorted arrays of n-gram hashes, with a column of
 log-probabilities for each language, so one binary search serves them all.
+Models with too many n-grams to send to every task stay tables, which are joined
+with the n-grams of the texts.
 
 A text gets the language with the lowest cross-entropy per character.  Each
 model also knows the entropy of its own language and of the nearest other one;
@@ -17,12 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.session import fresh_folder
+
 ORDER = 4
-#: N-grams of the highest order that the models keep, most frequent first, all languages together.
-MAX_NGRAMS = 400_000
+#: Models with more n-grams of the highest order, all languages together, are joined instead of sent to the tasks.
+MAX_SENT_NGRAMS = 400_000
 DISCOUNT = 0.75
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Characters whose evidence the score counts; more would make every score 0 or 1.
@@ -62,6 +66,16 @@ def _sums(at: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(at, v, size) for v in values.T], axis=1)
 
 
+def highest_entropies(spent: np.ndarray) -> np.ndarray:
+    """The highest entropy per character at which a text still counts as a language's.
+
+    ``spent`` has the entropy of each language's texts (rows) in every model.
+    """
+    own = np.diag(spent).copy()
+    np.fill_diagonal(spent, np.inf)
+    return (own + (np.maximum(spent.min(axis=0), own) if len(own) > 1 else 2 * own)) / 2
+
+
 class Models:
     """Character models of several languages over shared, sorted hash arrays."""
 
@@ -92,10 +106,7 @@ class Models:
             self.tables.append((keys, np.log2(p).astype(np.float32), contexts, np.log2(left).astype(np.float32)))
         keys, _, counts = levels[0]
         spent = -(counts.T @ self.tables[-1][1]) / np.maximum(1, counts.sum(axis=0))[:, None]
-        own = np.diag(spent).copy()
-        np.fill_diagonal(spent, np.inf)
-        #: The highest entropy per character at which a text still counts as the language's.
-        self.most = (own + (np.maximum(spent.min(axis=0), own) if len(langs) > 1 else 2 * own)) / 2
+        self.most = highest_entropies(spent)
 
     def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """log2 of each word's probability in every language, and its scored characters."""
@@ -137,8 +148,11 @@ class Models:
         return bits / np.maximum(chars, 1)[:, None], chars
 
 
-def count_ngrams(labelled: DataFrame) -> DataFrame:
-    """How often each language's texts (lang, text) have each n-gram of the highest order."""
+def count_ngrams(labelled: DataFrame, each: bool = False) -> DataFrame:
+    """How often each language's texts (lang, text) have each n-gram of the highest order.
+
+    With ``each``, rows are counted one by one and not added up.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,18 +172,81 @@ def count_ngrams(labelled: DataFrame) -> DataFrame:
                 grams = [text[i - ORDER + 1:i + 1] for i in place[used].tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(grams, pa.string()), pa.array(n[used])], names=["lang", "gram", "n"])
 
-    counted = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL").mapInArrow(count, "lang string, gram string, n long")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    def count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count(batch.slice(k, 1) for batch in batches for k in range(batch.num_rows))
+
+    counted = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL").mapInArrow(
+        count_each if each else count, "lang string, gram string, n long")
+    return counted if each else counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_models(labelled: DataFrame) -> Models | None:
-    """Models of every language in ``labelled`` (lang, text); None without a labelled word."""
-    top = count_ngrams(labelled).orderBy(F.desc("n"), "lang", "gram").limit(MAX_NGRAMS).toArrow()
-    if not top.num_rows:
+def fit_models(counted: DataFrame) -> Models | None:
+    """Models of every language in ``counted`` (lang, gram, n); None if it is empty."""
+    every = counted.orderBy("lang", "gram").toArrow()
+    if not every.num_rows:
         return None
-    langs = sorted(pc.unique(top.column("lang")).to_pylist())
-    at = pc.index_in(top.column("lang"), pa.array(langs)).to_numpy()
-    return Models(langs, top.column("gram").to_pylist(), at, top.column("n").to_numpy().astype(float))
+    langs = sorted(pc.unique(every.column("lang")).to_pylist())
+    at = pc.index_in(every.column("lang"), pa.array(langs)).to_numpy()
+    return Models(langs, every.column("gram").to_pylist(), at, every.column("n").to_numpy().astype(float))
+
+
+def score_ngrams(counted: DataFrame, grams: DataFrame, langs: list[str]) -> DataFrame:
+    """log2 of each n-gram's probability in every language, as (gram, logs), by the models of ``counted``.
+
+    The same models as ``Models``, as tables: for each order the n-grams'
+    log-probabilities by language, and what their contexts leave to shorter ones.
+    """
+    spark = counted.sparkSession
+
+    def kept(df: DataFrame) -> DataFrame:
+        folder = fresh_folder(spark, "language-models")
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    levels = [counted]
+    for _ in range(ORDER - 1):
+        levels.append(kept(levels[-1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))))
+    floor = -float(np.log2(max(2, levels[-1].select("gram").distinct().count())))
+    by_lang = lambda df, key, value: df.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", value))).alias(value))
+    scored, lower, logs = grams, None, None
+    for order, level in enumerate(reversed(levels), 1):
+        level = level.withColumns({"context": F.substring("gram", 1, order - 1), "shorter": F.expr("substring(gram, 2)")})
+        left = kept(level.groupBy("lang", "context").agg(F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("left")))
+        level = level.join(F.broadcast(left) if order == 1 else left, ["lang", "context"])
+        level = level.withColumn("lower", F.lit(2.0 ** floor)) if lower is None else level.join(lower, ["lang", "shorter"])
+        found = kept(level.select("lang", "gram", ((F.col("n") - DISCOUNT) / F.col("total") + F.col("left") * F.col("lower")).alias("p")))
+        lower = found.select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower"))
+        p, rest = f"p{order}", f"left{order}"
+        own = by_lang(found.withColumn(p, F.log2("p")), "gram", p).withColumnRenamed("gram", "own")
+        before = by_lang(left.withColumn(rest, F.log2("left")), "context", rest)
+        scored = scored.withColumns({"own": F.substring("gram", ORDER - order + 1, order), "context": F.substring("gram", ORDER - order + 1, order - 1)})
+        scored = scored.join(own, "own", "left").join(F.broadcast(before) if order == 1 else before, "context", "left").drop("own", "context")
+
+    def log(lang: str) -> Column:
+        found = F.lit(floor)
+        for order in range(1, ORDER + 1):
+            value = lambda name: F.try_element_at(f"{name}{order}", F.lit(lang))
+            found = F.coalesce(value("p"), F.coalesce(value("left"), F.lit(0.0)) + found)
+        return found
+
+    return kept(scored.select("gram", F.array(*map(log, langs)).alias("logs")))
+
+
+def joined_entropies(rows: DataFrame, counted: DataFrame) -> tuple[list[str], np.ndarray, DataFrame]:
+    """Languages, their highest entropies, and ``rows`` with ``bits`` (entropy in every language) and ``chars`` instead of text."""
+    spark = rows.sparkSession
+    folder, grams = fresh_folder(spark, "numbered-texts"), fresh_folder(spark, "text-ngrams")
+    rows.withColumn("row", F.monotonically_increasing_id().cast("string")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    count_ngrams(numbered.select(F.col("row").alias("lang"), "text"), each=True).write.parquet(grams)
+    used = spark.read.parquet(grams)
+    langs = [r["lang"] for r in counted.select("lang").distinct().orderBy("lang").collect()]
+    scored = score_ngrams(counted, used.select("gram").distinct(), langs)
+    sums = [(-F.sum(F.col("n") * F.col("logs")[k]) / F.sum("n")) for k in range(len(langs))]
+    entropies = lambda df: df.join(scored, "gram").groupBy("lang").agg(F.array(*sums).alias("bits"), F.sum("n").alias("chars"))
+    spent = np.array([r["bits"] for r in entropies(counted).orderBy("lang").collect()])
+    found = numbered.drop("text").join(entropies(used).withColumnRenamed("lang", "row"), "row", "left").drop("row")
+    return langs, highest_entropies(spent), found
 
 
 def identify_languages(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id AS string)), 5) = 0") -> DataFrame:
@@ -182,26 +259,39 @@ def identify_languages(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id
     to the first language in alphabetical order.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), "text", "lang")
-    models = fit_models(rows.where("NOT held_out"))
+    folder = fresh_folder(docs.sparkSession, "language-ngrams")
+    count_ngrams(rows.where("NOT held_out")).write.parquet(folder)
+    counted, rows = docs.sparkSession.read.parquet(folder), rows.drop("lang")
+    models = None
+    if counted.count() > MAX_SENT_NGRAMS:
+        langs, most, rows = joined_entropies(rows, counted)
+    elif models := fit_models(counted):
+        langs, most = models.langs, models.most
+    else:
+        langs, most = [], np.zeros(0)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             lang, score, lowest, accepted = np.full(n, "und", object), np.zeros(n), np.full(n, np.nan), np.zeros(n, bool)
-            if models:
-                bits, chars = models.entropies(batch.column("text"))
+            if langs:
+                if models:
+                    bits, chars = models.entropies(batch.column("text"))
+                else:
+                    chars = batch.column("chars").fill_null(0).to_numpy()
+                    bits = np.array([x or [0.0] * len(langs) for x in batch.column("bits").to_pylist()]).reshape(n, len(langs))
                 best, some = bits.argmin(axis=1), chars > 0
                 low = bits[np.arange(n), best]
                 more = np.exp2(-(bits - low[:, None]) * np.minimum(chars, SCORED_CHARS)[:, None])
-                lang[some] = np.array(models.langs, object)[best[some]]
+                lang[some] = np.array(langs, object)[best[some]]
                 score[some], lowest[some] = 1 / more.sum(axis=1)[some], low[some]
-                accepted = some & (low <= models.most[best])
+                accepted = some & (low <= most[best])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("held_out"), pa.array(lang, pa.string()), pa.array(score),
                 pa.array(lowest, from_pandas=True), pa.array(accepted),
             ], names=[x.split()[0] for x in PREDICTED.split(", ")])
 
-    return rows.drop("lang").mapInArrow(predict, PREDICTED)
+    return rows.mapInArrow(predict, PREDICTED)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

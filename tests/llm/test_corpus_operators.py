@@ -188,6 +188,20 @@ def test_languages_of_held_out_texts(docs, empty):
     assert language_id.identify_languages(empty).count() == 0
 
 
+def test_joined_language_models_keep_every_ngram(spark, docs, monkeypatch):
+    rare = spark.createDataFrame([(700 + i, "日本語の文章です", "ja", "s") for i in range(8)], EMPTY)
+    rows = docs.select("doc_id", "text", "lang", "source").union(rare)
+    key = lambda r: (r["doc_id"] is None, r["doc_id"] or 0)
+    sent = sorted(language_id.identify_languages(rows).collect(), key=key)
+    monkeypatch.setattr(language_id, "MAX_SENT_NGRAMS", 20)
+    joined = sorted(language_id.identify_languages(rows).collect(), key=key)
+    assert {r["lang_pred"] for r in joined if r["doc_id"] and r["doc_id"] >= 700} == {"ja"}
+    assert len(sent) == len(joined)
+    for a, b in zip(sent, joined):
+        assert (a["doc_id"], a["held_out"], a["lang_pred"], a["accepted"]) == (b["doc_id"], b["held_out"], b["lang_pred"], b["accepted"])
+        assert a["score"] == pytest.approx(b["score"], abs=1e-4) and a["entropy"] == pytest.approx(b["entropy"], abs=1e-4)
+
+
 def test_quality_votes_on_held_out_texts(spark, docs, empty):
     good = [r["doc_id"] for r in docs.where("doc_id < 60").collect()]
     noisy = docs.where("doc_id < 60").selectExpr("doc_id + 1000 AS doc_id", "replace(upper(text), ' ', '!! ') AS text")
