@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from tagloom.llm.words import byte_map, slices, split_words
 from tagloom.session import fresh_folder
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: What lies between terms; a chunk is counted without it at either end.
+BETWEEN = "".join(chr(b) for b in range(128) if not chr(b).isalpha())
 #: Bytes of text and documents that are summed up at once.
 SLICE_BYTES, SLICE_ROWS = 16_000_000, 20_000
 #: Shares are whole numbers out of this many.
@@ -55,6 +58,8 @@ def count_chunks(docs: DataFrame, min_documents: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES, SLICE_ROWS):
                 numbers, kinds, owners = split_words(part.column("text"), table)
+                trimmed = pc.ascii_trim(kinds, BETWEEN).dictionary_encode()
+                numbers, kinds = trimmed.indices.to_numpy()[numbers], trimmed.dictionary
                 groups = pa.StructArray.from_arrays([part.column("lang"), part.column("source")], names=["lang", "source"])
                 names = {}
                 group = np.array([names.setdefault((g["lang"], g["source"]), len(names)) for g in groups.to_pylist()], np.int64)
