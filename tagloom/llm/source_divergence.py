@@ -34,6 +34,8 @@ BETWEEN = "".join(chr(b) for b in range(128) if not chr(b).isalpha())
 SLICE_BYTES, SLICE_ROWS = 16_000_000, 20_000
 #: Shares are whole numbers out of this many.
 UNIT = 1_000_000_000
+#: Counts of terms that one task compares at once.
+BLOCK_ROWS = 500_000
 CHUNKS = "lang string, source string, chunk string, occurrences long, documents long, rows array<long>"
 TERMS = "lang string, source string, term string, occurrences long, common boolean, rows array<long>"
 PAIRS = "lang string, source string, item string, value long"
@@ -161,13 +163,12 @@ def source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
     The terms of a language are dealt over many blocks.  A block holds the shares
     of its terms in every source and adds up its part of all distances.
     """
-    n = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = F.ceil(F.col("entries") / BLOCK_ROWS)
     shares = counts.join(groups, ["lang", "source"]).select(
-        "lang", F.pmod(F.xxhash64("term"), F.lit(n)).alias("block"), "source", "term", share("n", "total", "kept").alias("p")
+        "lang", F.pmod(F.xxhash64("term"), blocks).alias("block"), "source", "term", share("n", "total", "kept").alias("p")
     )
     everywhere = groups.where("kept > 0").select(
-        "lang", F.explode(F.expr(f"sequence(0L, {n - 1}L)")).alias("block"),
-        "source", share("0", "total", "kept").alias("p"),
+        "lang", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "source", share("0", "total", "kept").alias("p")
     )
 
     def differ(key: tuple, own: pa.Table, sources: pa.Table) -> pa.Table:
@@ -211,10 +212,10 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, top: int = 50) -> Da
     term_counts(docs, min_documents).write.parquet(folder)
     counts = spark.read.parquet(folder)
     present = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
-    kept = counts.groupBy("lang").agg(F.count_distinct("term").alias("kept"), F.sum("n").alias("lang_total"))
+    kept = counts.groupBy("lang").agg(F.count_distinct("term").alias("kept"), F.sum("n").alias("lang_total"), F.count("*").alias("entries"))
     groups = (
         present.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(kept, "lang", "left")
-        .select("lang", "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "kept", "lang_total")])
+        .select("lang", "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "kept", "lang_total", "entries")])
     )
     apart = source_distances(counts, groups)
     others = groups.select("lang", F.col("source").alias("item"))

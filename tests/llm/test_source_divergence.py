@@ -54,6 +54,7 @@ def rows():
 @pytest.mark.parametrize("least", [1, 9, 30])
 def test_the_audit_matches_a_plain_recount(spark, rows, least, monkeypatch):
     monkeypatch.setattr(source_divergence, "SLICE_ROWS", 20)
+    monkeypatch.setattr(source_divergence, "BLOCK_ROWS", 25)
     docs = spark.createDataFrame([(*r, "clash", 3) for r in rows], "text string, lang string, source string, term string, n int").repartition(3)
     found = audit_sources(docs, min_documents=least, top=4).collect()
     assert len(found) == len({tuple(r) for r in found})
