@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.parsing import strict_int
@@ -165,6 +165,11 @@ def dedup(log: DataFrame) -> DataFrame:
 DEDUP_SQL = "SELECT DISTINCT client_ip, domain, time, target_ip, rcode, query_type, authority_record, add_msg, dns_ip FROM dns_log"
 
 
+def domain_name() -> Column:
+    """The name asked for: A-Z lower-cased, without one final dot."""
+    return F.regexp_replace(F.translate("domain", string.ascii_uppercase, string.ascii_lowercase), r"\.\z", "")
+
+
 def top_domains_by_day(log: DataFrame, k: int = 10) -> DataFrame:
     """``(day, rank, domain, requests, clients)``: the ``k`` most requested names of each day.
 
@@ -174,10 +179,9 @@ def top_domains_by_day(log: DataFrame, k: int = 10) -> DataFrame:
     ``k`` best names of a day before the ranking shuffle, so a busy day is no hot spot.
     """
     day = F.substring("time", 1, 8)
-    name = F.translate("domain", string.ascii_uppercase, string.ascii_lowercase)
     rows = log.where(day.rlike(r"^[0-9]{8}\z") & F.col("domain").isNotNull())
     by_client = rows.groupBy(
-        day.cast("int").alias("day"), F.regexp_replace(name, r"\.\z", "").alias("domain"), "client_ip"
+        day.cast("int").alias("day"), domain_name().alias("domain"), "client_ip"
     ).agg(F.count(F.lit(1)).alias("n"))
     by_name = by_client.groupBy("day", "domain").agg(F.sum("n").alias("requests"), F.count("client_ip").alias("clients"))
     order = Window.partitionBy("day").orderBy(F.desc("requests"), "domain")

@@ -13,7 +13,9 @@ with the checkpointed source offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,8 +29,8 @@ MESSAGE_SCHEMA = "message string"
 ENRICHED_COLUMNS = ("id", *LOG_COLUMNS, "year", "month", "day")
 
 
-def message_fields(envelopes: DataFrame) -> DataFrame:
-    """``fields array<string>`` of every well-formed message.
+def message_fields(envelopes: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """``fields array<string>`` of every well-formed message, and the envelope's columns named in ``also``.
 
     Values that are not valid JSON, or hold no ``message``, are dropped (the
     stream keeps running).  The message splits at every comma (quotes are not
@@ -40,21 +42,28 @@ def message_fields(envelopes: DataFrame) -> DataFrame:
     only = F.size(F.try_variant_get(value, "$", "array<variant>")) == 1
     message = F.try_variant_get(value, "$[0].message", "variant")
     parsed = envelopes.select(
-        F.when(only & (F.schema_of_variant(message) == "STRING"), F.try_variant_get(message, "$", "string")).alias("message")
+        F.when(only & (F.schema_of_variant(message) == "STRING"), F.try_variant_get(message, "$", "string")).alias("message"),
+        *also,
     )
     message = F.col("message")
-    fields = F.split(F.regexp_replace(message, ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(message, r",+\z", ""), ",", -1)
     return (
         parsed.where(message.isNotNull())
-        .select(fields.alias("fields"))
+        .select(fields.alias("fields"), *also)
         .where(F.size("fields") == len(LOG_COLUMNS))
     )
 
 
-def parse_log_messages(envelopes: DataFrame) -> DataFrame:
-    """The nine log fields as text columns, one row per kept message."""
-    fields = message_fields(envelopes)
-    return fields.select(*[F.get("fields", i).alias(c) for i, c in enumerate(LOG_COLUMNS)])
+def parse_log_messages(envelopes: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The nine log fields as text columns, one row per kept message, with the envelope's columns named in ``also``."""
+    fields = message_fields(envelopes, also)
+    return fields.select(*[F.get("fields", i).alias(c) for i, c in enumerate(LOG_COLUMNS)], *also)
+
+
+def response_code() -> Column:
+    """``rcode`` as an integer if it is an optional sign and digits that fit, else 99."""
+    code = F.when(F.col("rcode").rlike(r"^[+-]?[0-9]+\z"), F.col("rcode").try_cast("int"))
+    return F.coalesce(code, F.lit(99)).cast("int")
 
 
 def enrich_log_records(records: DataFrame) -> DataFrame:
@@ -64,7 +73,6 @@ def enrich_log_records(records: DataFrame) -> DataFrame:
     that fit, else 99.  ``id`` joins client, domain and time with no separator;
     ``year``, ``month`` and ``day`` are characters 1-4, 5-6 and 7-8 of time.
     """
-    rcode = F.when(F.col("rcode").rlike(r"^[+-]?[0-9]+\z"), F.col("rcode").try_cast("int"))
     kept = records.where(F.length("time") >= 8)
     return kept.select(
         F.concat("client_ip", "domain", "time").alias("id"),
@@ -72,7 +80,7 @@ def enrich_log_records(records: DataFrame) -> DataFrame:
         "domain",
         "time",
         "target_ip",
-        F.coalesce(rcode, F.lit(99)).cast("int").alias("rcode"),
+        response_code().alias("rcode"),
         "query_type",
         "authority_record",
         "add_msg",
