@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import sql_unit_random
-from tagloom.operators import backfill, logs, orders, rfm, rules, tags
+from tagloom.operators import backfill, history, logs, orders, rfm, rules, tags
 from tagloom.operators.rules import rules_to_entries as _rules_to_entries
 from tagloom.plans import profile as _profile
 from tagloom.plans.tables import read_table
@@ -362,6 +362,23 @@ FROM ranked r LEFT JOIN entries e ON e.id = 17 AND e.section = 'rule' AND e.key
 WHERE r.rnk = 1
 """
 
+
+def tag_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which each member's order-based tags held, written to a table and read from it."""
+    found = history.tag_history(read_table(spark, folder, "member_orders"), _entries(spark, folder), AS_OF)
+    table = _fresh_name("tag_history")
+    _catalog.save_to_catalog(found, table)
+    return spark.table(table)
+
+
+TAG_HISTORY_SQL = history.tag_history_sql(AS_OF)
+
+
+def tags_at_purchase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the tags its member held the day before."""
+    return history.tags_at_purchase(read_table(spark, folder, "member_orders"), _entries(spark, folder))
+
+
 # ---------------------------------------------------------------- RFM
 
 
