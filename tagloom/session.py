@@ -5,10 +5,15 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Folders made since the innermost :func:`scratch_folders` began.
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
 
 @functools.cache
@@ -46,7 +51,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/tagloom/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/tagloom/{name}-{uuid.uuid4().hex[:12]}"
+    if (made := _SCRATCH.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`fresh_folder` named in this run; a folder that was never written does no harm."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def scratch_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`fresh_folder` names inside the block when it ends.
+
+    Whatever is still needed must be written to a folder named outside the block.
+    """
+    made: list[str] = []
+    before = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(before)
+        for folder in made:
+            remove_folder(spark, folder)
 
 
 def fresh_name(prefix: str) -> str:
