@@ -26,9 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.token_ids import word_encoder
+from tagloom.llm.words import slices
 from tagloom.session import fresh_folder
 
 SEQUENCE = 1024
+#: Bytes of text and documents that are encoded at once, which bounds a task's memory.
+SLICE_BYTES, SLICE_ROWS = 4_000_000, 2_000
 WINDOW_SEQUENCES = 64
 #: With more sources than this, they are mixed in so many groups.
 MAX_GROUPS = 1_000
@@ -45,7 +48,7 @@ def queue_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         queued: dict[str, int] = defaultdict(int)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_BYTES, SLICE_ROWS)):
             ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(batch.column("text"))]
             before = []
             for queue, x in zip(batch.column("queue").to_pylist(), ids):
@@ -114,8 +117,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, shares: dic
     totals = np.array([sizes[q] for q in names], float)
     wanted = np.array([(shares or {}).get(q, n / max(1.0, totals.sum())) for q, n in sizes.items()], float)
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("queue", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    placed = stored.join(starts, ["queue", "part"]).select(
+    # Stored, the starts have a known size, and the join needn't move the ids if it is small.
+    folder = fresh_folder(spark, "queue-starts")
+    parts.select("queue", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before")).write.parquet(folder)
+    placed = stored.join(spark.read.parquet(folder), ["queue", "part"]).select(
         "doc_id", "queue", (F.col("before") + F.col("queued")).alias("at"), "ids"
     )
     window = SEQUENCE * WINDOW_SEQUENCES

@@ -24,9 +24,9 @@ ODD_SPACE = (
     r"|[ \n][ \n]|\A[ \n]|[ \n]\z"
 )
 #: Words whose ids a Python process keeps between batches.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 #: Characters that are worked on at once.
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 4_000_000
 
 
 @functools.cache
