@@ -24,28 +24,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.token_ids import word_encoder
+from tagloom.llm.words import slices
 from tagloom.session import fresh_folder
 
+#: Bytes of text and documents that are encoded at once, which bounds a task's memory.
+SLICE_BYTES, SLICE_ROWS = 4_000_000, 2_000
 LANES = 256
 CHECKPOINT = 64
 BLOCK = 65_536
-#: Frequencies add up to 2 ** SCALE, which must exceed the number of different ids.
+#: Frequencies add up to 2 ** SCALE, or to a higher power of two if there are very many different ids.
 SCALE = 20
 LOW = np.uint64(1 << 31)
-SHIFT, WORD, MASK = np.uint64(SCALE), np.uint64(32), np.uint64((1 << SCALE) - 1)
+WORD = np.uint64(32)
 STORED = "doc_id long, shard int, start long, ids binary"
 BLOCKS = "shard int, start long, n_ids long, doc_ids array<long>, sizes binary, words binary, states binary, places binary, crc32 long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def frequencies(counts: np.ndarray) -> np.ndarray:
-    """Counts scaled to a sum of 2 ** SCALE, at least 1 for each id that occurs."""
+    """Counts scaled to a sum that is a power of two, at least 1 for each id that occurs."""
     total = int(counts.sum())
     if not total:
         return np.zeros(len(counts), np.uint64)
-    scaled = np.where(counts > 0, np.maximum(1, counts.astype(float) * (1 << SCALE) / total), 0).astype(np.int64)
+    whole = 1 << max(SCALE, int(np.count_nonzero(counts)).bit_length() + 1)
+    scaled = np.where(counts > 0, np.maximum(1, counts.astype(float) * whole / total), 0).astype(np.int64)
     order = np.argsort(-scaled, kind="stable")
-    while (rest := (1 << SCALE) - int(scaled.sum())) != 0:
+    while (rest := whole - int(scaled.sum())) != 0:
         if rest > 0:
             scaled[order[0]] += rest
         else:
@@ -56,13 +60,19 @@ def frequencies(counts: np.ndarray) -> np.ndarray:
     return scaled.astype(np.uint64)
 
 
+def _scale(freq: np.ndarray) -> int:
+    """The power of two that the frequencies add up to."""
+    return max(1, int(freq.sum())).bit_length() - 1
+
+
 def encode_block(ids: np.ndarray, freq: np.ndarray, cumulative: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's words, and for each checkpoint its states and place in the words."""
     states = np.full(LANES, LOW, np.uint64)
     rows = -(-len(ids) // LANES)
     words, kept, places, written = [], [], [], 0
     f, c = freq[ids], cumulative[ids]
-    most = f << np.uint64(63 - SCALE)
+    shift = np.uint64(_scale(freq))
+    most = f << (np.uint64(63) - shift)
     for row in range(rows - 1, -1, -1):
         own = slice(row * LANES, min(len(ids), (row + 1) * LANES))
         x, fr = states[: own.stop - own.start], f[own]
@@ -72,7 +82,7 @@ def encode_block(ids: np.ndarray, freq: np.ndarray, cumulative: np.ndarray) -> t
             written += len(words[-1])
             x = np.where(full, x >> WORD, x)
         quotient = x // fr
-        states[: len(x)] = (quotient << SHIFT) + (x - quotient * fr) + c[own]
+        states[: len(x)] = (quotient << shift) + (x - quotient * fr) + c[own]
         if row % CHECKPOINT == 0:
             kept.append(states.copy())
             places.append(written)
@@ -89,13 +99,15 @@ def decode_block(
     states, places = states.copy(), places.copy()
     lane = np.arange(LANES)
     words = np.append(words, np.uint32(0))
+    shift = np.uint64(_scale(freq))
+    mask = (np.uint64(1) << shift) - np.uint64(1)
     for row in range(CHECKPOINT):
         live = (np.arange(runs)[:, None] * CHECKPOINT + row) * LANES + lane < n
         if not live.any():
             break
-        slot = states & MASK
+        slot = states & mask
         found = slots[slot]
-        after = freq[found] * (states >> SHIFT) + slot - cumulative[found]
+        after = freq[found] * (states >> shift) + slot - cumulative[found]
         states = np.where(live, after, states)
         ids[:, row * LANES:(row + 1) * LANES] = found
         empty = live & (states < LOW)
@@ -128,14 +140,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, start = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_BYTES, SLICE_ROWS)):
             rows = []
             for doc_id, x in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 rows.append((doc_id, shard, start, np.append(x, np.uint32(end_id)).tobytes()))
                 start += len(x) + 1
             yield _batch(rows, STORED)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The hash deals rows that share an id, or have none, over several tasks.
+    order = ("doc_id", F.xxhash64("text"))
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(encode, STORED).write.parquet(sorted_ids)
     stored = spark.read.parquet(sorted_ids)
 
@@ -190,9 +204,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     freq[at] = table.column("frequency").to_numpy().astype(np.uint64)
     blocks = spark.read.parquet(f"{folder}/ids")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
+    # Stored, the places have a known size, and the join needn't move the blocks if it is small.
+    places = fresh_folder(spark, "shard-places")
+    blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
-    )
+    ).write.parquet(places)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cumulative, slots = _tables(freq)
@@ -212,7 +228,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     for name, n, end in zip(b["doc_ids"], sizes.tolist(), ends.tolist())
                 ], DOCUMENTS)
 
-    return blocks.join(shards, "shard").mapInArrow(decode, DOCUMENTS)
+    return blocks.join(spark.read.parquet(places), "shard").mapInArrow(decode, DOCUMENTS)
 
 
 def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
