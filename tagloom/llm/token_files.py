@@ -29,9 +29,9 @@ from tagloom.session import fresh_folder
 
 #: Bytes of text and documents that are encoded at once, which bounds a task's memory.
 SLICE_BYTES, SLICE_ROWS = 4_000_000, 2_000
-LANES = 256
+LANES = 1024
 CHECKPOINT = 64
-BLOCK = 65_536
+BLOCK = 262_144
 #: Frequencies add up to 2 ** SCALE, or to a higher power of two if there are very many different ids.
 SCALE = 20
 LOW = np.uint64(1 << 31)
