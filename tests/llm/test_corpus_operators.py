@@ -336,3 +336,25 @@ def test_pipeline_keeps_columns_until_it_packs(spark, small):
         docs = left
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_takes_no_column_for_its_keys(spark, tmp_path):
+    """A text that must go does, though the table already has columns named like row keys."""
+    import corpus_pipeline
+
+    pick = random.Random(5)
+    prose = lambda: " ".join("".join(pick.choice("aeinorst") for _ in range(pick.randint(1, 7))) for _ in range(80))
+    rows = [(k, prose(), "en", 7, 7) for k in range(9)] + [(9, "again and again " * 30, "en", 7, 7)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, row_key int, ROW_KEY_0 int").write.parquet(f"{tmp_path}/docs")
+    left = corpus_pipeline.quality_rules(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(9)) and left.columns[-1] == "ROW_KEY_0"
+
+
+def test_many_different_ids_fit_the_frequency_table():
+    counts = np.ones((1 << 20) + 5, np.int64)
+    freq = token_files.frequencies(counts)
+    assert freq.min() >= 1 and int(freq.sum()).bit_count() == 1
+    ids = np.random.default_rng(3).integers(0, len(counts), 70_000).astype(np.uint32)
+    cumulative, slots = token_files._tables(freq)
+    words, states, places = token_files.encode_block(ids, freq, cumulative)
+    assert (token_files.decode_block(len(ids), words, states, places, freq, cumulative, slots) == ids).all()
