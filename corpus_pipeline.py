@@ -18,54 +18,54 @@ from tagloom.llm.packing import pack_documents
 from tagloom.llm.quality_classifier import classify_quality
 from tagloom.llm.quality_rules import judge_documents
 from tagloom.llm.simhash import near_duplicates
-from tagloom.session import fresh_folder
+from tagloom.session import fresh_folder, remove_folder, scratch_folders
 
 
-ROW_KEY = "row_key"
+def without(docs: DataFrame, rejected: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` names.
 
-
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, written once so that it stays the same; unchanged if it has keys."""
-    if ROW_KEY in docs.columns:
-        return docs
-    folder = fresh_folder(docs.sparkSession, "keyed-documents")
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
-
-
-def chosen_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` whose keys ``choose`` returns as ``row_key``."""
-    rows = with_row_keys(docs)
-    return rows.join(choose(rows).select(ROW_KEY), ROW_KEY, "left_semi").select(docs.columns)
-
-
-def by_key(rows: DataFrame) -> DataFrame:
-    """``rows`` with their keys in place of their ids."""
-    return rows.withColumn("doc_id", F.col(ROW_KEY))
+    ``rejected`` gets the rows with a key in a column of the given name, and returns
+    the keys to drop.  ``docs`` must be a stored table, whose rows are numbered alike
+    each time it is read.  The keys are stored too, so their size is known: while they
+    are few they go to the texts, and the texts are not moved.  What the decision
+    needed on disk is removed.
+    """
+    spark = docs.sparkSession
+    taken = {c.lower() for c in docs.columns}
+    key = next(name for k in range(len(taken) + 1) if (name := f"row_key_{k}") not in taken)
+    rows = docs.withColumn(key, F.monotonically_increasing_id())
+    folder = fresh_folder(spark, "rejected-rows")
+    with scratch_folders(spark):
+        rejected(rows, key).select(F.col(key)).write.parquet(folder)
+    return rows.join(spark.read.parquet(folder), key, "left_anti").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return chosen_rows(docs, lambda rows: judge_documents(by_key(rows)).where("kept").withColumnRenamed("doc_id", ROW_KEY))
+    return without(docs, lambda rows, key: judge_documents(rows.withColumn("doc_id", F.col(key))).where("NOT kept").withColumnRenamed("doc_id", key))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the classifier takes for bad; it learns from the whole ``documents`` table."""
     labels, examples = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("labels", "documents"))
-    return chosen_rows(
-        docs, lambda rows: classify_quality(by_key(rows), labels, examples=examples).where("predicted = 1").withColumnRenamed("doc_id", ROW_KEY)
-    )
+
+    def bad(rows: DataFrame, key: str) -> DataFrame:
+        scored = classify_quality(rows.withColumn("doc_id", F.col(key)), labels, examples=examples)
+        return scored.where("predicted = 0").withColumnRenamed("doc_id", key)
+
+    return without(docs, bad)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: the one with the smallest id, if any has one."""
 
-    def first(rows: DataFrame) -> DataFrame:
-        groups = near_duplicates(by_key(rows)).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-        rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
-        return groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(rank)[ROW_KEY].alias(ROW_KEY))
+    def later(rows: DataFrame, key: str) -> DataFrame:
+        groups = near_duplicates(rows.withColumn("doc_id", F.col(key))).select(F.col("doc_id").alias(key), "component_id")
+        ranked = groups.join(rows.select(key, "doc_id"), key).withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", key))
+        first = ranked.groupBy("component_id").agg(F.min("rank")[key].alias(key))
+        return groups.join(first, key, "left_anti")
 
-    return chosen_rows(docs, first)
+    return without(docs, later)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -82,10 +82,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
-    docs = with_row_keys(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Apply all stages to the ``documents`` table of a folder; of what they store, only the last result stays."""
+    docs, stored = spark.read.parquet(f"{tables}/documents.parquet"), None
     for _, stage in STAGES:
         folder = fresh_folder(spark, "pipeline-stage")
-        stage(spark, docs, tables).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        with scratch_folders(spark):
+            stage(spark, docs, tables).write.parquet(folder)
+        if stored:
+            remove_folder(spark, stored)
+        docs, stored = spark.read.parquet(folder), folder
     return docs

@@ -63,8 +63,10 @@ def read_source(spark: SparkSession, src: dict[str, str], env: JobEnvironment) -
         return files.scan_files(spark, path, src["format"], options)
     if kind == "hive":
         sql = src["hiveSql"]
-        for name, mapped in env.tables.items():
-            sql = re.sub(rf"(?<![\w.`]){re.escape(name)}(?![\w.`])", lambda _: mapped, sql)
+        if env.tables:
+            # One pass over the text: a name that another was mapped to is not mapped again.
+            names = "|".join(map(re.escape, sorted(env.tables, key=len, reverse=True)))
+            sql = re.sub(rf"(?<![\w.`])(?:{names})(?![\w.`])", lambda found: env.tables[found[0]], sql)
         return catalog.scan_catalog_sql(spark, sql)
     if kind == "hbase":
         fields = [f.strip() for f in src["selectFieldNames"].split(",") if f.strip()]

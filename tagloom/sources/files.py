@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 # Reader options a rule row may carry that are not passed through to Spark.
 RULE_ONLY_KEYS = {"inType", "hdfsAddress", "format"}
+#: CSV readers take a field without quotes and text as NULL.  Naming a character that no text holds as
+#: the null value keeps an empty text in quotes apart from it.
+NO_TEXT = "\uffff"
 
 
 def scan_files(
@@ -30,6 +33,7 @@ def scan_files(
     opts = {k: v for k, v in (options or {}).items() if k not in RULE_ONLY_KEYS}
     if fmt.lower() == "csv":
         opts.setdefault("escape", '"')
+        opts.setdefault("nullValue", NO_TEXT)
     if opts.get("encoding", "").lower() not in ("", "utf-8", "utf8"):
         allow_legacy_charsets(spark)
     return reader.options(**opts).load(path)
@@ -41,7 +45,7 @@ def read_csv_multiline(spark: SparkSession, path: str, encoding: str = "UTF-8")
     Multi-line parsing cannot split a file, so each file is one task: keep
     files moderately sized upstream.
     """
-    return spark.read.options(header=True, multiLine=True, encoding=encoding, escape='"').csv(path)
+    return spark.read.options(header=True, multiLine=True, encoding=encoding, escape='"', nullValue=NO_TEXT).csv(path)
 
 
 def allow_legacy_charsets(spark: SparkSession) -> None:
@@ -52,19 +56,19 @@ def allow_legacy_charsets(spark: SparkSession) -> None:
 def read_csv_charset(spark: SparkSession, path: str, encoding: str, header: bool = True) -> DataFrame:
     """Headered CSV in a legacy charset (for example GBK); all columns as strings."""
     allow_legacy_charsets(spark)
-    return spark.read.options(header=header, encoding=encoding, escape='"').csv(path)
+    return spark.read.options(header=header, encoding=encoding, escape='"', nullValue=NO_TEXT).csv(path)
 
 
 def read_csv_declared(
     spark: SparkSession, path: str, schema: StructType | str, header: bool = False
 ) -> DataFrame:
     """CSV with a declared schema; a field that does not fit becomes NULL instead of failing."""
-    return spark.read.schema(schema).options(header=header, mode="PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(header=header, mode="PERMISSIVE", nullValue=NO_TEXT).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with column types inferred from the values (one extra pass over the data)."""
-    return spark.read.options(header=True, inferSchema=True, escape='"').csv(path)
+    return spark.read.options(header=True, inferSchema=True, escape='"', nullValue=NO_TEXT).csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -17,9 +17,8 @@ import threading
 import uuid
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.session import ensure_checkpoint_dir
@@ -63,6 +62,14 @@ def _latest_commit(spark: SparkSession, path: str) -> tuple[int, str | None, str
     return row[0]["v"], row[0]["folder"], row[0]["catalog_table"]
 
 
+def _next_version(spark: SparkSession, path: str, version: int) -> int:
+    """The number after ``version`` and after every record's name, even of one that a crash left empty."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_commits")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max([version, *(int(n) for n in names if n.isdigit())]) + 1
+
+
 def _read_version(spark: SparkSession, path: str, folder: str, catalog_table: str | None) -> DataFrame:
     """A version through the catalog when it is registered there (bucketed, so joins on the
     key skip its shuffle), else straight from its folder."""
@@ -80,6 +87,18 @@ def read_keyed(spark: SparkSession, root: str, table: str, family: str) -> DataF
     return _read_version(spark, path, folder, catalog_table)
 
 
+def _without_exponent(number: Column) -> Column:
+    """The same digits as ``number`` (such as ``-1.25E-7``) with the point moved to its place."""
+    part = lambda k: F.regexp_extract(number, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", k)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"0+\z", ""))
+    power = part(4).cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.concat(part(1), F.when(power < 0, small).otherwise(large))
+
+
 def stringify(df: DataFrame) -> DataFrame:
     """Every column as text (numbers in plain form), as the keyed store holds cells."""
 
@@ -87,9 +106,7 @@ def stringify(df: DataFrame) -> DataFrame:
         cell = F.col(name).cast("string")
         if kind not in ("double", "float"):
             return cell.alias(name)
-        # Large and small numbers would be written with an exponent.
-        plain = F.regexp_replace(F.col(name).try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
-        return F.when(cell.contains("E"), F.coalesce(plain, cell)).otherwise(cell).alias(name)
+        return F.when(cell.contains("E"), _without_exponent(cell)).otherwise(cell).alias(name)
 
     return df.select(*[text(c, kind) for c, kind in df.dtypes])
 
@@ -134,26 +151,28 @@ def merge_by_key(old: DataFrame | None, updates: DataFrame, key: str) -> DataFra
 
 
 def _commit(spark: SparkSession, path: str, record: str) -> bool:
-    """Create the commit record unless it exists.
+    """Put the commit record in place unless there is one.
 
-    Shared file systems create a file without overwriting as one step; the lock
-    does the same for threads on a local disk.
+    The record is written under a hidden name first, so it never shows half written,
+    whenever the job stops.  Shared file systems rename without overwriting as one
+    step; the lock does the same for threads on a local disk.
     """
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hidden = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
     files = target.getFileSystem(spark._jsc.hadoopConfiguration())
     with _COMMITS:
         files.mkdirs(target.getParent())
         if files.exists(target):
             return False
-        try:
-            out = files.create(target, False)
-        except Py4JJavaError:
-            if files.exists(target):
-                return False
-            raise
+        out = files.create(hidden, False)
         out.write(bytearray(record.encode()))
         out.close()
-    return True
+        if files.rename(hidden, target):
+            return True
+        files.delete(hidden, False)
+        if files.exists(target):
+            return False
+        raise OSError(f"cannot write the commit record {path}")
 
 
 def upsert_keyed(
@@ -206,7 +225,7 @@ def _merge_and_commit(
     version, folder, catalog_table = _latest_commit(spark, path)
     old = None if version == 0 else _read_version(spark, path, folder, catalog_table)
     merged = merge_by_key(old, updates, key)
-    new_version = version + 1
+    new_version = _next_version(spark, path, version)
     tag = uuid.uuid4().hex[:8]
     new_folder = f"v{new_version:010d}-{tag}"
     new_table = None

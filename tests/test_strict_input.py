@@ -64,3 +64,36 @@ def test_a_row_without_an_order_value_keeps_its_cells(spark):
 def test_large_doubles_are_written_plainly(spark):
     df = spark.createDataFrame([(12345678.5, 0.25)], "a double, b double")
     assert tuple(keyed.stringify(df).first()) == ("12345678.5", "0.25")
+
+
+def test_a_final_line_feed_stays_part_of_the_message(spark):
+    # Made-up messages: only empty fields at the true end are dropped.
+    envelopes = spark.createDataFrame([(b'{"message": "1,2,3,4,5,6,7,8,9,,\\n"}',), (b'{"message": "1,2,3,4,5,6,7,8,9,,"}',)], "value binary")
+    assert [r["dns_ip"] for r in parse_log_messages(envelopes).collect()] == ["9"]
+
+
+def test_csv_keeps_empty_text_and_null_apart(spark):
+    rows = [("1", "", None), ("2", None, ""), ("3", "x", "")]
+    path = fresh_folder(spark, "csv-test")
+    files.write_csv(spark.createDataFrame(rows, "id string, a string, b string"), path)
+    schema = "id string, a string, b string"
+    for back in (files.read_csv_multiline(spark, path), files.read_csv_charset(spark, path, "UTF-8"), files.read_csv_declared(spark, path, schema, header=True),
+                 files.scan_files(spark, path, "csv", {"header": "true"})):
+        assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_numbers_read_back_from_keyed_cells(spark):
+    numbers = [1e-15, 1.23456789012345e-5, -2.5e-300, 1e7, -1.25e9, 1.7976931348623157e308, 123456789.123, 0.1, 5e-324, 0.0, 9007199254740993.0]
+    cells = [r["x"] for r in keyed.stringify(spark.createDataFrame([(x,) for x in numbers], "x double")).collect()]
+    assert [float(c) for c in cells] == numbers and not any("E" in c for c in cells)
+    assert cells[:5] == ["0.000000000000001", "0.0000123456789012345", "-0." + "0" * 299 + "25", "10000000.0", "-1250000000.0"]
+
+
+def test_an_upsert_succeeds_after_a_crash_left_an_empty_record(spark):
+    root = fresh_folder(spark, "keyed-test")
+    one = spark.createDataFrame([("1", "a")], "id string, x string")
+    keyed.upsert_keyed(spark, root, "t", "f", one, "id")
+    open(f"{root}/t/f/_commits/{2:010d}", "w").close()
+    keyed.upsert_keyed(spark, root, "t", "f", one.selectExpr("'2' AS id", "x"), "id")
+    keyed.upsert_keyed(spark, root, "t", "f", one.selectExpr("'3' AS id", "x"), "id")
+    assert sorted(r["id"] for r in keyed.read_keyed(spark, root, "t", "f").collect()) == ["1", "2", "3"]
