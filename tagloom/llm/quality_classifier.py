@@ -47,16 +47,20 @@ def term_weights(text: str | None) -> np.ndarray:
 class Voters:
     """Latent vectors of labelled texts."""
 
-    def __init__(self, weights: np.ndarray, labels: np.ndarray) -> None:
+    def __init__(self, weights: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> None:
+        """``weights`` has a row for each text and a column for each of ``terms``, those that occur."""
         self.labels = labels.astype(np.float32)
-        seen = (weights > 0).sum(axis=0)
+        seen = np.zeros(TERMS, np.int64)
+        seen[terms] = (weights > 0).sum(axis=0)
         self.idf = np.log((1 + len(weights)) / (1 + seen)).astype(np.float32) + np.float32(0.1)
-        scaled = self._unit(weights * self.idf)
+        scaled = self._unit(weights * self.idf[terms])
         values, vectors = np.linalg.eigh(scaled @ scaled.T)
         top = np.argsort(-values)[:DIMENSIONS]
         top = top[values[top] > 1e-6]
-        self.axes = (scaled.T @ vectors[:, top] / np.sqrt(values[top])).astype(np.float32)
-        self.vectors = self._unit(scaled @ self.axes)
+        axes = (scaled.T @ vectors[:, top] / np.sqrt(values[top])).astype(np.float32)
+        self.vectors = self._unit(scaled @ axes)
+        self.axes = np.zeros((TERMS, axes.shape[1]), np.float32)
+        self.axes[terms] = axes
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
@@ -99,10 +103,11 @@ def fit_voters(docs: DataFrame, labels: DataFrame, held_out: str) -> Voters | No
     )
     if not found.num_rows:
         return None
-    weights = np.zeros((found.num_rows, TERMS), np.float32)
+    used = np.unique(np.concatenate([t.values.to_numpy() for t in found.column("terms")]))
+    weights = np.zeros((found.num_rows, len(used)), np.float32)
     for row, terms, values in zip(weights, found.column("terms"), found.column("weights")):
-        row[terms.values.to_numpy()] = values.values.to_numpy()
-    return Voters(weights, found.column("quality").to_numpy())
+        row[np.searchsorted(used, terms.values.to_numpy())] = values.values.to_numpy()
+    return Voters(weights, used, found.column("quality").to_numpy())
 
 
 def classify_quality(
