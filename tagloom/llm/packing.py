@@ -31,7 +31,7 @@ from tagloom.session import fresh_folder
 
 SEQUENCE = 1024
 #: Bytes of text and documents that are encoded at once, which bounds a task's memory.
-SLICE_BYTES, SLICE_ROWS = 2_000_000, 2_000
+SLICE_BYTES, SLICE_ROWS = 1_000_000, 2_000
 WINDOW_SEQUENCES = 64
 #: With more sources than this, they are mixed in so many groups.
 MAX_GROUPS = 1_000

@@ -141,6 +141,8 @@ class WordEncoder:
                 for k, ids in zip(rest, self.text_ids(part.take(pa.array(rest)).to_pylist())):
                     done[k] = np.array(ids, np.uint32)
             result += done
+        # Arrow keeps freed memory, which adds up over the tasks of an executor.
+        pa.default_memory_pool().release_unused()
         return result
 
 
