@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import sql_unit_random
-from tagloom.operators import backfill, history, logs, orders, rfm, rules, tags
+from tagloom.ml import baskets
+from tagloom.operators import backfill, history, log_hours, logs, orders, rfm, rules, suspicion, tags
 from tagloom.operators.rules import rules_to_entries as _rules_to_entries
 from tagloom.plans import profile as _profile
 from tagloom.plans.tables import read_table
@@ -193,9 +194,30 @@ def top_domains_report(spark: SparkSession, folder: str) -> DataFrame:
     return logs.top_domains_by_day(read_table(spark, folder, "dns_log"))
 
 
+def unusual_hours_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a resolver got far more or far fewer requests than in the day before."""
+    return log_hours.unusual_hours(read_table(spark, folder, "dns_log"))
+
+
+def suspicion_scores_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients and names by their ties to names of over 60 characters, which programs make up."""
+    log = read_table(spark, folder, "dns_log")
+    return suspicion.suspicion_scores(log, log.select(logs.domain_name().alias("domain")).where(F.length("domain") > 60))
+
+
+def domains_together_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that clients ask for on the same day as certain others."""
+    return baskets.domains_asked_together(read_table(spark, folder, "dns_log"))
+
+
 # ---------------------------------------------------------------- orders
 
 
+def return_curve_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long members wait until they order again, to time reminders."""
+    return orders.return_curve(read_table(spark, folder, "member_orders"), AS_OF)
+
+
 def cohort_retention_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many members of each first-order month order again in later months."""
     return orders.cohort_retention(read_table(spark, folder, "member_orders"))
