@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from tagloom.session import fresh_folder
 
 
+def smallest_names(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each node of ``links`` (a, b) the smallest name within reach: (node, least).
+
+    ``nodes`` has each ``node`` once, with a ``name`` that may be null or occur
+    repeatedly; ``least`` is null where no node within reach has a name.
+    """
+    reached = connected_components(links)
+    least = reached.join(nodes, "node").groupBy("component").agg(F.min("name").alias("least"))
+    return reached.join(least, "component").select("node", "least")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node of ``links`` (a, b) the smallest node it can reach: (node, component).
 

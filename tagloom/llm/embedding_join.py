@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.components import connected_components
+from tagloom.llm.components import smallest_names
 from tagloom.llm.simhash import join_links, sorted_groups
 from tagloom.session import fresh_folder
 
@@ -121,12 +121,12 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     finite = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(number, lambda x: x != 0)
     folder = fresh_folder(spark, "vectors")
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(finite, number).alias("v"))
-    rows.where("v IS NOT NULL").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")).withColumn(
-        "size", F.size("v")).write.partitionBy("size").parquet(folder)
-    distinct = spark.read.schema("v array<double>, id long, n long, size int").parquet(folder)
+    rows.where("v IS NOT NULL").groupBy("v").agg(F.min("vec_id").alias("name"), F.count("*").alias("n")).select(
+        "*", F.monotonically_increasing_id().alias("node"), F.size("v").alias("size")).write.partitionBy("size").parquet(folder)
+    distinct = spark.read.schema("v array<double>, name long, n long, node long, size int").parquet(folder)
     found = None
     for size in sorted(r["size"] for r in distinct.select("size").distinct().collect()):
-        part = _links_of_one_size(distinct.where(F.col("size") == size).drop("size"), min_cosine)
+        part = _links_of_one_size(distinct.where(F.col("size") == size).select("v", F.col("node").alias("id"), "n"), min_cosine)
         found = part if found is None else found.union(part)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -134,10 +134,10 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     found.write.parquet(results)
     found = spark.read.parquet(results)
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
-    reached = connected_components(found.where("b IS NOT NULL").select("a", "b"))
+    named = smallest_names(distinct.select("node", "name"), found.where("b IS NOT NULL").select("a", "b"))
     groups = (
-        distinct.join(counts, distinct["id"] == counts["a"], "left").join(reached, distinct["id"] == reached["node"], "left")
-        .select("v", (F.coalesce("links", F.lit(0)) - 1).alias("links"), F.coalesce("component", "id").alias("component"))
+        distinct.join(counts.withColumnRenamed("a", "node"), "node", "left").join(named, "node", "left")
+        .select("v", (F.coalesce("links", F.lit(0)) - 1).alias("links"), F.coalesce("least", "name").alias("component"))
     )
     linked = rows.join(groups, "v", "left")
     component = F.coalesce("component", "vec_id")

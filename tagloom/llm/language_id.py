@@ -35,9 +35,9 @@ PREDICTED = "doc_id long, held_out boolean, lang_pred string, score double, entr
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Lower-case runs of letters: each one's number, the distinct ones, and where texts end."""
+    """Lower-case runs of letters with their marks: each one's number, the distinct ones, and where texts end."""
     lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    parts = pc.split_pattern(pc.replace_substring_regex(lower, r"[^\pL\pM]+", " "), " ")
+    parts = pc.split_pattern(pc.replace_substring_regex(lower, r"^\pM+|[^\pL\pM]+\pM*", " "), " ")
     coded = parts.values.dictionary_encode()
     return coded.indices.to_numpy(), coded.dictionary, parts.offsets.to_numpy()
 

@@ -35,7 +35,7 @@ COMMON_LENGTH = 5
 COMMON_IN_TEXTS = 0.3
 #: ... and is in the histogram if it makes up this share of the language, so a language has 500 at most.
 COMMON_SHARE = 0.002
-#: The languages with the most texts have a reference, which bounds the references' size.
+#: Every text is compared with so many languages, those with the most texts, and with its own.
 MAX_LANGUAGES = 200
 MIN_CHARS = 200
 MIN_WORDS = 40
@@ -62,12 +62,10 @@ def common_words(docs: DataFrame) -> list[str]:
     Counts cover all of ``docs``; rows without a language make up one of their own.
     """
     docs = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    least = F.lit(None).cast("double")
-    for r in docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect():
-        least = F.when(F.col("lang") == r["lang"], COMMON_IN_TEXTS * r["count"]).otherwise(least)
+    texts = docs.groupBy("lang").agg((COMMON_IN_TEXTS * F.count("*")).alias("least"))
     short = F.array_distinct(F.filter(_words(), lambda w: F.length(w) <= COMMON_LENGTH))
     counted = docs.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").count()
-    return [r["word"] for r in counted.where(F.col("count") >= least).select("word").distinct().orderBy("word").collect()]
+    return [r["word"] for r in counted.join(texts, "lang").where("count >= least").select("word").distinct().orderBy("word").collect()]
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -81,29 +79,32 @@ def _nearest(distances: list[Column]) -> Column:
     return F.sqrt(F.greatest(F.array_min(F.array(*distances)), F.lit(0.0)) / 2)
 
 
-def _class_distance(shares: list[list[float]]) -> Column:
+def _class_distance(shares: list[Column]) -> Column:
+    """Distance of the nearest language, each given by its shares of the character classes."""
     return _nearest([
-        sum((_divergence(F.col(c) / F.col("n_chars"), F.lit(q)) for c, q in zip(CLASSES, one)), F.lit(0.0)) for one in shares
+        sum((_divergence(F.col(c) / F.col("n_chars"), one[k]) for k, c in enumerate(CLASSES)), F.lit(0.0)) for one in shares
     ])
 
 
-def _word_distance(languages: list[list[tuple[str, float]]]) -> Column:
-    """Distance of the nearest language, from ``kinds`` (a text's common words) and their ``counts``."""
+def _word_distance(languages: list[Column]) -> Column:
+    """Distance of the nearest language, from ``kinds`` (a text's common words) and their ``counts``.
 
-    def one(entries: list[tuple[str, float]]) -> Column:
-        table = F.array(*(F.struct(F.lit(w).alias("word"), F.lit(q).alias("q")) for w, q in entries))
+    Each language is a struct of its common words' ``table`` and the share of all ``others``.
+    """
+
+    def one(language: Column) -> Column:
+        table = language["table"]
         pairs = F.transform(table, lambda e: F.struct(
             F.coalesce(F.get("counts", F.array_position("kinds", e["word"]) - 1), F.lit(0)) / F.col("n_words"), e["q"]
         ))
         start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("mine"))
-        others = max(0.0, 1.0 - sum(q for _, q in entries))
         return F.aggregate(
             pairs, start,
             lambda s, x: F.struct((s["sum"] + _divergence(x["col1"], x["q"])).alias("sum"), (s["mine"] + x["col1"]).alias("mine")),
-            lambda s: s["sum"] + _divergence(F.greatest(1.0 - s["mine"], F.lit(0.0)), F.lit(others)),
+            lambda s: s["sum"] + _divergence(F.greatest(1.0 - s["mine"], F.lit(0.0)), language["others"]),
         )
 
-    return _nearest([one(entries) for entries in languages])
+    return _nearest([one(language) for language in languages])
 
 
 def _windows() -> Column:
@@ -174,28 +175,29 @@ def measure_documents(docs: DataFrame, common: list[str]) -> DataFrame:
     )
 
 
-def language_references(measured: DataFrame) -> tuple[list[list[float]], list[list[tuple[str, float]]]]:
+def language_references(measured: DataFrame) -> DataFrame:
     """Per language, the usual shares of the character classes and of the common words, over all texts.
 
-    A class has the median of its shares in the texts, which unusual texts don't move.
+    Returns lang, n (texts), shares (as ``CLASSES``) and words (table of word
+    and q, and the share of all others).  A class has the median of its shares in the
+    texts, which unusual texts don't move.
     """
     usual = (F.percentile_approx(F.col(c) / F.col("n_chars"), 0.5).alias(c) for c in CLASSES)
     sums = (
-        measured.where("n_chars > 0").groupBy("lang").agg(F.count("*").alias("n"), F.sum("n_words").alias("n_words"), *usual)
-        .where("n_words > 0").orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
+        measured.where("n_chars > 0").groupBy("lang").agg(F.count("*").alias("n"), F.sum("n_words").alias("total"), *usual)
+        .where("total > 0")
     )
-    words: dict[str, list[tuple[str, float]]] = {}
-    least = F.lit(None).cast("double")
-    for r in sums:
-        least = F.when(F.col("lang") == r["lang"], COMMON_SHARE * r["n_words"]).otherwise(least)
-    size = {r["lang"]: r["n_words"] for r in sums}
     counted = (
         measured.select("lang", F.explode(F.arrays_zip("kinds", "counts")).alias("x"))
-        .groupBy("lang", F.col("x.kinds").alias("word")).agg(F.sum("x.counts").alias("n")).where(F.col("n") >= least)
+        .groupBy("lang", F.col("x.kinds").alias("word")).agg(F.sum("x.counts").alias("found"))
     )
-    for r in counted.orderBy("lang", "word").collect():
-        words.setdefault(r["lang"], []).append((r["word"], r["n"] / size[r["lang"]]))
-    return [[r[c] / sum(r[k] for k in CLASSES) for c in CLASSES] for r in sums], [words[lang] for lang in sorted(words)]
+    common = counted.join(sums.select("lang", "total"), "lang").where(F.col("found") >= COMMON_SHARE * F.col("total"))
+    q = F.col("found") / F.col("total")
+    words = common.groupBy("lang").agg(F.struct(
+        F.sort_array(F.collect_list(F.struct("word", q.alias("q")))).alias("table"), F.greatest(1 - F.sum(q), F.lit(0.0)).alias("others")
+    ).alias("words"))
+    whole = sum((F.col(c) for c in CLASSES), F.lit(0.0))
+    return sums.select("lang", "n", F.array(*(F.col(c) / whole for c in CLASSES)).alias("shares")).join(words, "lang", "left")
 
 
 def word_limits(distances: DataFrame) -> DataFrame:
@@ -232,14 +234,22 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         "space": F.col("n_chars") - F.col("word_chars"),
         "letter": F.col("word_chars") - F.col("no_letter") - F.col("upper"),
     })
-    shares, words = language_references(measured)
+    folder = fresh_folder(spark, "language-references")
+    language_references(measured).write.parquet(folder)
+    references = spark.read.parquet(folder)
+    largest = references.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
+    shares = [F.array(*map(F.lit, r["shares"])) for r in largest]
+    table = lambda entries: F.array(*(F.struct(F.lit(w).alias("word"), F.lit(q).alias("q")) for w, q in entries))
+    words = [F.struct(table(r["words"]["table"]).alias("table"), F.lit(r["words"]["others"]).alias("others")) for r in largest if r["words"]]
+    own = references.where(~F.col("lang").isin([r["lang"] for r in largest])).drop("n")
     n, none = F.col("n_words"), F.lit(None).cast("double")
     folder = fresh_folder(spark, "text-distances")
-    measured.withColumns({
-        "class_distance": F.when(F.col("n_chars") >= MIN_CHARS, _class_distance(shares)) if shares else none,
-        "word_distance": F.when(n >= MIN_WORDS, _word_distance(words)) if words else none,
+    nearest = lambda distance, largest, own: F.least(distance(largest) if largest else none, F.when(own.isNotNull(), distance([own])))
+    measured.join(own, "lang", "left").withColumns({
+        "class_distance": F.when(F.col("n_chars") >= MIN_CHARS, nearest(_class_distance, shares, F.col("shares"))),
+        "word_distance": F.when(n >= MIN_WORDS, nearest(_word_distance, words, F.col("words"))),
         "base_failed": (n < 10) | (100 * F.col("n_repeat_words") > 20 * n),
-    }).drop("kinds", "counts").write.parquet(folder)
+    }).drop("kinds", "counts", "shares", "words").write.parquet(folder)
     judged = spark.read.parquet(folder)
     most = F.least(F.greatest("usual", F.col("scaled") / F.sqrt(n)), F.lit(MAX_WORD_DISTANCE))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & F.coalesce(F.col("word_distance") <= most, F.lit(True))

@@ -2,10 +2,10 @@
 
 Two fingerprints that differ in d bits have per-segment bit counts whose
 Manhattan distance is d at most.  The counts of two-bit segments are the
-coordinates of a grid.  If the distance is at most k, then in one of k + 1 equal
+coordinates of a grid.  If the distance is at most k, then in three of k + 3 equal
 parts of the fingerprint all counts agree, so only fingerprints that share a grid
-cell in some part are compared; in a cell, only those whose total bit counts are
-within k.  What is left is verified bit by bit.
+cell over some three parts are compared; in a cell, only those whose total bit
+counts are within k.  What is left is verified bit by bit.
 
 Equal fingerprints are collapsed first.  A crowded cell is dealt out as pairs of
 blocks, and each task returns a forest of its links, never all pairs.
@@ -14,6 +14,8 @@ blocks, and each task returns a forest of its links, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.components import connected_components
+from tagloom.llm.components import smallest_names
 from tagloom.session import fresh_folder
 
 SHINGLE = 3
 MAX_BITS = 3
+#: Parts of a fingerprint that make up a grid cell; more give smaller cells, but more of them for each fingerprint.
+CELL_PARTS = 3
 #: Fingerprints that are compared at once with as many others.
 BLOCK = 8_192
 
@@ -97,18 +101,21 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` has distinct ``bits`` with an ``id`` each.
     """
-    parts = max_bits + 1
+    parts = max_bits + CELL_PARTS
     edges = [round(64 * k / parts / 2) * 2 for k in range(parts + 1)]
     low, high = (x.bitwiseAND(F.lit(0x5555555555555555)) for x in (F.col("bits"), F.shiftrightunsigned("bits", 1)))
     counts = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
-    mask = lambda lo, hi: ((1 << hi) - (1 << lo) + (1 << 63)) % (1 << 64) - (1 << 63)
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
+    signed = lambda mask: (mask + (1 << 63)) % (1 << 64) - (1 << 63)
     cells = prints.withColumn("counts", counts).select(
         "id", "bits", F.explode(F.array(*(
-            F.struct(F.lit(k).alias("part"), F.col("counts").bitwiseAND(F.lit(mask(lo, hi))).alias("cell"))
-            for k, (lo, hi) in enumerate(zip(edges, edges[1:]))
+            F.struct(F.lit(k).alias("part"), F.col("counts").bitwiseAND(F.lit(signed(reduce(int.__or__, chosen)))).alias("cell"))
+            for k, chosen in enumerate(combinations(masks, CELL_PARTS))
         ))).alias("at"),
     ).select("id", "bits", "at.part", "at.cell")
-    sizes = cells.groupBy("part", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # A fingerprint that is alone in its cell needs no comparison there.
+    sizes = cells.groupBy("part", "cell").agg(F.count("*").alias("n")).where("n > 1").select(
+        "part", "cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     dealt = (
         cells.join(sizes, ["part", "cell"]).withColumn("block", block)
@@ -165,15 +172,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     ``component_id`` is the smallest doc_id that can be reached through
     fingerprints at most ``max_bits`` bits apart, the row's own included.  Texts
     without a word have fingerprint zero and are linked like any other.  Repeated
-    rows stay; a row without a doc_id belongs to the group of its fingerprint.
+    rows stay.  Rows without a doc_id link others, but name no group.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "fingerprints")
     _fingerprints(docs, shingle).write.parquet(folder)
     hashed = spark.read.parquet(folder)
-    prints = hashed.groupBy("bits").agg(F.min("doc_id").alias("id"))
-    reached = connected_components(near_links(prints.where("id IS NOT NULL"), max_bits))
-    groups = prints.join(reached, prints["id"] == reached["node"], "left").select("bits", F.coalesce("component", "id").alias("component_id"))
+    prints = hashed.groupBy(F.col("bits").alias("node")).agg(F.min("doc_id").alias("name"))
+    named = smallest_names(prints, near_links(prints.select(F.col("node").alias("id"), F.col("node").alias("bits")), max_bits))
+    groups = prints.join(named, "node", "left").select(F.col("node").alias("bits"), F.coalesce("least", "name").alias("component_id"))
     return hashed.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -66,14 +66,21 @@ def resolved(to: Column, url: Column) -> Column:
     )
 
 
+def _links_of(tag: str, attribute: str, word: str, link: str) -> Column:
+    """What the ``link`` pattern finds in those tags of a page whose ``attribute`` has the ``word``."""
+    value = rf"""\"(?:[^\"]*\s)?{word}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{word}(?:\s[^']*)?'|{word}(?=[\s/>])"""
+    tags = F.regexp_extract_all("html", F.lit(rf"(?is)<{tag}\s[^>]*>"), F.lit(0))
+    fitting = F.filter(tags, lambda x: x.rlike(rf"(?is)\s{attribute}\s*=\s*(?:{value})"))
+    return F.transform(fitting, lambda x: F.regexp_extract(x, link, 1))
+
+
 def page_aliases(pages: DataFrame) -> DataFrame:
     """Links (a, b) from each page's URL to its canonical URL and to where it redirects."""
-    tag = lambda name, word: F.regexp_extract("html", rf"(?is)<{name}\b[^>]*\b{word}\b[^>]*>", 0)
-    canonical = F.regexp_extract(tag("link", "canonical"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(tag("meta", "refresh"), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    canonical = _links_of("link", "rel", "canonical", r"(?is)\shref\s*=\s*[\"']?([^\"'\s>]+)")
+    refresh = _links_of("meta", "http-equiv", "refresh", r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)")
     to = F.replace(F.col("to"), F.lit("&amp;"), F.lit("&"))
     return (
-        pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to <> ''")
+        pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", F.explode(F.concat(canonical, refresh)).alias("to")).where("to <> ''")
         .select(F.col("url").alias("a"), resolved(to, F.col("url")).alias("b"))
         .where(F.col("b").contains("://"))
     )
