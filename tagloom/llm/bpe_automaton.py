@@ -8,6 +8,9 @@ rule after another, in their order.  The gadget for a rule (a, b) -> ab
 * adds an arc ab wherever a and then b could be followed; it leads to a copy of
   b's state as that is now, so later rules about b alone don't touch it.
 
+A rule whose pair can't come about, since earlier rules use up its pieces, has
+no gadget, and its token lies on no path.
+
 A state therefore belongs to the token that leads to it, and whether token u may
 follow token t depends on the rules between the pieces on t's right edge and on
 u's left edge at the time.  The gadgets are kept as tables, and an arc is worked
@@ -43,17 +46,24 @@ CODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 class Automaton:
-    """The automaton of one list of merge rules over a byte vocabulary."""
+    """The automaton of one list of merge rules over a byte vocabulary.
+
+    Each rule joins single bytes or what earlier rules made, as in every trained
+    vocabulary; a list in another order is refused.
+    """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> None:
         byte_of = {c: b for b, c in enumerate(byte_letters())}
         self.labels = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-        self.ids = {label: i for i, label in self.labels.items()}
+        #: The tokens that lie on some path: single bytes, and what the rules produce.
+        self.ids = {label: i for i, label in self.labels.items() if len(label) == 1}
         #: The rule that takes arc b from the state after a, by a << 32 | b.
         self.taken: dict[int, int] = {}
         #: Pieces on the edges of a token, each with the number of the rule that used it up.
         self.right = {i: ((i << 32, NEVER),) for i in self.labels}
         self.left = {i: ((i, NEVER),) for i in self.labels}
+        #: Pieces of rules that no earlier rule had made.
+        self.awaited: set[int] = set()
         for rule, (a, b) in enumerate(merges):
             self._add(rule, vocabulary[a], vocabulary[b], vocabulary[a + b])
         self.arcs: dict[int, bool] = {}
@@ -65,7 +75,14 @@ class Automaton:
             self.shorter[i] = next((t for n in range(len(label) - 1, 0, -1) if (t := self.ids.get(label[:n])) is not None), -1)
 
     def _add(self, rule: int, a: int, b: int, joined: int) -> None:
-        """The gadget of one merge rule."""
+        """The gadget of one merge rule, if its pair can come about."""
+        missing = {t for t in (a, b) if self.ids.get(self.labels[t]) != t}
+        self.awaited |= missing
+        if missing or not self._arc(a, b):
+            return
+        if joined in self.awaited:
+            raise ValueError(f"merge rule {rule} makes a token that an earlier rule needs")
+        self.ids[self.labels[joined]] = joined
         self.taken[a << 32 | b] = rule
         self.right[joined] = ((joined << 32, NEVER), (b << 32, rule), *self.right[b][1:])
         self.left[joined] = ((joined, NEVER), (a, rule), *self.left[a][1:])
@@ -121,7 +138,7 @@ class Automaton:
 
 
 class AutomatonEncoder(WordEncoder):
-    """Splits texts as the tokenizer file says and encodes their words with the automaton."""
+    """Splits texts at the tokenizer file's special tokens and into ``WORDS``, and encodes the words with the automaton."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as f:

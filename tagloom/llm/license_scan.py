@@ -16,19 +16,51 @@ from pyspark.sql import functions as F
 from tagloom.llm.url_filter import host_of, path_of
 from tagloom.session import fresh_folder
 
-#: Usual wordings of licence notices, by SPDX identifier.
+#: Usual wordings of licence notices, titles and first paragraphs, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "licensed under the apache license version 2.0",
-    "MIT": "released under the mit license",
-    "GPL-3.0": "this work is licensed under the gnu general public license version 3",
-    "BSD-3-Clause": "redistribution and use in source and binary forms with or without modification are permitted",
-    "MPL-2.0": "this source code form is subject to the terms of the mozilla public license version 2.0",
-    "CC-BY-4.0": "this work is licensed under a creative commons attribution 4.0 international license",
-    "CC-BY-NC-4.0": "licensed under cc by-nc 4.0",
-    "CC0-1.0": "dedicated to the public domain under cc0 1.0 universal",
+    "Apache-2.0": [
+        "licensed under the apache license version 2.0",
+        "apache license version 2.0 january 2004",
+        "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the license"
+        " you may obtain a copy of the license at",
+    ],
+    "MIT": [
+        "released under the mit license",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation"
+        " files the software to deal in the software without restriction including without limitation the rights to use copy modify"
+        " merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is"
+        " furnished to do so subject to the following conditions",
+    ],
+    "ISC": [
+        "released under the isc license",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "BSD-3-Clause": ["redistribution and use in source and binary forms with or without modification are permitted"],
+    "MPL-2.0": ["this source code form is subject to the terms of the mozilla public license version 2.0"],
+    "CC-BY-4.0": ["this work is licensed under a creative commons attribution 4.0 international license"],
+    "CC-BY-NC-4.0": ["licensed under cc by-nc 4.0"],
+    "CC0-1.0": ["dedicated to the public domain under cc0 1.0 universal"],
 }
+#: Licences of one family share their wordings: identifier, name, version and date.
+GNU = [
+    ("GPL-2.0", "gnu general public license", "2", "june 1991"),
+    ("GPL-3.0", "gnu general public license", "3", "29 june 2007"),
+    ("LGPL-2.1", "gnu lesser general public license", "2.1", "february 1999"),
+    ("LGPL-3.0", "gnu lesser general public license", "3", "29 june 2007"),
+    ("AGPL-3.0", "gnu affero general public license", "3", "19 november 2007"),
+]
+for _id, _name, _version, _date in GNU:
+    TEMPLATES[_id] = [
+        f"this work is licensed under the {_name} version {_version}",
+        f"{_name} version {_version} {_date}",
+        f"this program is free software you can redistribute it and or modify it under the terms of the {_name} as published by the"
+        f" free software foundation either version {_version} of the license or at your option any later version",
+    ]
 #: Every notice has one of these, so other passages need no comparison.
-SIGNS = r"(?i)licen[cs]e|permitted|public domain"
+SIGNS = r"(?i)licen[cs]e|permission|permitted|public domain"
+#: Tags that stand within a sentence.
+INLINE = r"(?i)</?(?:a|abbr|b|cite|code|em|font|i|kbd|mark|q|s|samp|small|span|strong|sub|sup|time|tt|u|var)(?:\s[^>]*)?>"
 MIN_COSINE = 0.7
 #: The pages of a directory are dealt over this many groups, as one directory may hold a large part of all.
 PIECES = 32
@@ -36,8 +68,14 @@ SPEAKS = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$|/$|(^|/)index\.[a-z]+$"
 
 
 def _passages() -> Column:
-    """Text between tags and line ends that could be a notice, each as a list of lower-case words."""
-    parts = F.filter(F.split(F.coalesce("html", F.lit("")), r"<[^>]*>|\n"), lambda x: x.rlike(SIGNS))
+    """Paragraphs and lines that could be a notice, each as a list of lower-case words.
+
+    Tags within a sentence count as blanks, all others end a paragraph, as empty lines do.
+    """
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), INLINE, " ")
+    paragraphs = F.filter(F.split(text, r"<[^>]*>|\n\s*\n"), lambda x: x.rlike(SIGNS))
+    lines = F.flatten(F.transform(paragraphs, lambda x: F.split(x, "\n")))
+    parts = F.array_distinct(F.concat(paragraphs, F.filter(lines, lambda x: x.rlike(SIGNS))))
     words = lambda x: F.array_remove(F.split(F.lower(x), r"[^\p{L}\p{Nd}.\-]+|\.(?=\s|$)|\.$"), "")
     return F.transform(parts, words)
 
@@ -51,7 +89,7 @@ def stated_licenses(pages: DataFrame) -> DataFrame:
     folder = fresh_folder(spark, "notices")
     pages.select("row", F.posexplode(_passages()).alias("passage", "words")).where("size(words) > 0").write.parquet(folder)
     passages = spark.read.parquet(folder)
-    templates = {name: text.split() for name, text in TEMPLATES.items()}
+    templates = {(name, k): text.split() for name, texts in TEMPLATES.items() for k, text in enumerate(texts)}
     vocabulary = sorted({w for words in templates.values() for w in words})
     total = passages.count() + len(templates)
     seen = {w: sum(w in words for words in templates.values()) for w in vocabulary}
@@ -64,14 +102,14 @@ def stated_licenses(pages: DataFrame) -> DataFrame:
         .select("word", (1 + F.log(total / F.col("count"))).alias("idf"))
     )
     norm = {name: math.sqrt(sum((words.count(w) * idf[w]) ** 2 for w in set(words))) for name, words in templates.items()}
-    terms = [(name, w, idf[w], words.count(w) * idf[w] / norm[name]) for name, words in templates.items() for w in sorted(set(words))]
-    table = spark.createDataFrame(terms, "license string, word string, idf double, weight double")
+    terms = [(*name, w, idf[w], words.count(w) * idf[w] / norm[name]) for name, words in templates.items() for w in sorted(set(words))]
+    table = spark.createDataFrame(terms, "license string, wording int, word string, idf double, weight double")
     counted = passages.select("row", "passage", F.explode("words").alias("word")).groupBy("row", "passage", "word").count()
     weights = table.select("word", "idf").distinct().union(others)
     weighed = counted.join(weights, "word").withColumn("x", F.col("count") * F.col("idf"))
     norms = weighed.groupBy("row", "passage").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
     scored = (
-        weighed.join(F.broadcast(table.select("word", "license", "weight")), "word").groupBy("row", "passage", "license")
+        weighed.join(F.broadcast(table.select("word", "license", "wording", "weight")), "word").groupBy("row", "passage", "license", "wording")
         .agg(F.sum(F.col("x") * F.col("weight")).alias("dot")).join(norms, ["row", "passage"])
         .select("row", F.struct((F.col("dot") / F.col("norm")).alias("similarity"), F.col("license")).alias("best"))
     )

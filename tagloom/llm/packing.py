@@ -105,8 +105,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, shares: dic
     tokens); by default each source has its share of all tokens, so that the mix
     stays the same from the first window to the last.  A null or empty text is
     one end id.  Returns one row per piece; all sequences but the last are full.
+    A source is never left out, so its share must be above 0.
     Rows with a null or repeated doc_id are packed like any other.
     """
+    if not all(0 < share < float("inf") for share in (shares or {}).values()):
+        raise ValueError("shares of sources must be numbers above 0")
     spark = docs.sparkSession
     folder = fresh_folder(spark, "token-queues")
     queue_documents(docs, tokenizer, end_id).write.parquet(folder)

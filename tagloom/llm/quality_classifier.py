@@ -76,14 +76,19 @@ class Voters:
 
 
 def fit_voters(docs: DataFrame, labels: DataFrame, held_out: str) -> Voters | None:
-    """Fit on labelled rows that aren't held out; None if there are none."""
+    """Fit on labelled rows that aren't held out; None if there are none.
+
+    An id that is labelled both good and bad says nothing and is left out.  Of
+    several texts with one id, the one with the lowest hash stands for it.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where(f"quality IN (0, 1) AND doc_id IS NOT NULL AND NOT ({held_out})")
+    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("highest")).where("quality = highest").drop("highest")
     known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     order = F.xxhash64("doc_id")
     chosen = None
     for label in (0, 1):
-        own = known.where(F.col("quality") == label).distinct().orderBy(order, "doc_id").limit(MAX_EXAMPLES)
+        own = known.where(F.col("quality") == label).orderBy(order, "doc_id").limit(MAX_EXAMPLES)
         chosen = own if chosen is None else chosen.union(own)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,15 +96,15 @@ def fit_voters(docs: DataFrame, labels: DataFrame, held_out: str) -> Voters | No
             rows = [term_weights(t.as_py()) for t in batch.column("text")]
             used = [np.flatnonzero(r) for r in rows]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("quality"),
+                batch.column("doc_id"), batch.column("quality"), batch.column("place"),
                 pa.array([u.astype(np.int32) for u in used], pa.list_(pa.int32())),
                 pa.array([r[u] for r, u in zip(rows, used)], pa.list_(pa.float32())),
-            ], names=["doc_id", "quality", "terms", "weights"])
+            ], names=["doc_id", "quality", "place", "terms", "weights"])
 
     found = (
-        texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
-        .mapInArrow(weigh, "doc_id long, quality int, terms array<int>, weights array<float>")
-        .groupBy("doc_id").agg(*(F.first(c).alias(c) for c in ("quality", "terms", "weights"))).orderBy("doc_id").toArrow()
+        texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.xxhash64("text").alias("place"), "text")
+        .mapInArrow(weigh, "doc_id long, quality int, place long, terms array<int>, weights array<float>")
+        .groupBy("doc_id").agg(*(F.min_by(c, "place").alias(c) for c in ("quality", "terms", "weights"))).orderBy("doc_id").toArrow()
     )
     if not found.num_rows:
         return None
