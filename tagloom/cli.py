@@ -82,7 +82,11 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--on-missing", default="error", choices=["error", "null", "drop"])
     job.add_argument("--path", action="append", help="rule hdfsAddress=actual path")
     job.add_argument("--table", action="append", help="rule tableName=actual catalog table")
-
+    job.add_argument(
+        "--database", action="append", nargs=2, metavar=("RULE_URL", "URL"),
+        help="JDBC url to read instead of a rule's own (user and password from SOURCE_USER, SOURCE_PASSWORD)",
+    )
+    job.add_argument("--database-driver", help="their driver class")
     job.add_argument("--sink-url", help="JDBC url that database sinks write to (user and password from SINK_USER, SINK_PASSWORD)")
     job.add_argument("--sink-driver", help="its driver class")
 
@@ -124,6 +128,9 @@ def main(argv: list[str] | None = None) -> int:
             seed=args.seed,
             on_missing=args.on_missing,
         )
+        login = {"user": os.environ.get("SOURCE_USER"), "password": os.environ.get("SOURCE_PASSWORD")}
+        for rule_url, url in args.database or []:
+            env.databases[rule_url] = {"url": url, "driver": args.database_driver, **login}
         if args.sink_url:
             login = {"user": os.environ.get("SINK_USER"), "password": os.environ.get("SINK_PASSWORD")}
             env.sink_database = {"url": args.sink_url, "driver": args.sink_driver, **login}

@@ -175,15 +175,21 @@ def run_rating_program(
     """
     train, test = split_ratings(parsed, holdout, seed)
     model = fit_factors(train, seed=seed)
-    rmse = holdout_rmse(model, test).collect()[0]
     copy = save_and_reload(model, copy_path)
-    mismatches = score_with_copy(model, copy, test).where(F.col("prediction") != F.col("reloaded")).count()
+    copy.setPredictionCol("reloaded")
+    # Scored once; all figures and the result come from the stored scores.
+    scored = copy.transform(model.transform(test)).checkpoint()
+    err = F.col("rating") - F.col("prediction")
+    found = scored.agg(
+        F.count(F.lit(1)), F.sqrt(F.avg(err * err)), F.count_if(~F.col("prediction").eqNullSafe(F.col("reloaded")))
+    )
+    n_scored, rmse, mismatches = found.collect()[0]
     figures = {
-        "heldout_n": rmse["n"],
-        "heldout_rmse": rmse["rmse"],
+        "heldout_n": n_scored,
+        "heldout_rmse": rmse,
         "top_items": [(r["item"], r["score"]) for r in items_for_user(model, top_user, n).collect()],
         "top_users": [(r["user"], r["score"]) for r in users_for_item(model, top_item, n).collect()],
         "reloaded_mismatches": mismatches,
     }
     show_figures("rating recommender", figures)
-    return RatingProgram(model, scored_holdout(model, test), figures)
+    return RatingProgram(model, scored.select("user", "item", "rating", F.col("prediction").cast("double").alias("prediction")), figures)

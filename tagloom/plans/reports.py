@@ -595,7 +595,7 @@ def orders_jdbc_round_trip_report(spark: SparkSession, folder: str) -> DataFrame
     orders = read_table(spark, folder, "member_orders")
     url = f"jdbc:derby:memory:{_fresh_name('orders')};create=true"
     driver = "org.apache.derby.jdbc.EmbeddedDriver"
-    varchar = _jdbc.non_null_text_columns(orders)
+    varchar = _jdbc.varchar_lengths(orders)
     _jdbc.write_jdbc(orders, url, "MEMBER_ORDERS", "overwrite", driver=driver, varchar_columns=varchar)
     back = _jdbc.scan_jdbc(spark, url, "MEMBER_ORDERS", driver=driver, partition_column="id", num_partitions=4)
     names = {c.lower(): c for c in back.columns}

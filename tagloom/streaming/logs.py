@@ -26,6 +26,7 @@ ENVELOPE_SCHEMA = (
     "timestamp timestamp, timestampType int"
 )
 MESSAGE_SCHEMA = "message string"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ENRICHED_COLUMNS = ("id", *LOG_COLUMNS, "year", "month", "day")
 
 
@@ -186,9 +187,9 @@ def failure_rates(envelopes: DataFrame) -> DataFrame:
     """``(time, dns_ip, requests, failures)`` per hour and resolver, resent messages counted once.
 
     Messages are the same if their bytes are.  A message may be resent at any later
-    time, so a stream keeps a 32-byte digest of each one for good: give it the RocksDB
-    state store, which holds them on disk.  A failure is a code other than 0; records
-    without an hour of ten digits are not counted.
+    time, so a stream keeps a 32-byte digest of each one for good; :func:`keep_failure_rates`
+    holds them on disk.  A failure is a code other than 0; records without an hour of ten
+    digits are not counted.
     """
     once = envelopes.withColumn("digest", F.unhex(F.sha2("value", 256))).dropDuplicates(["digest"])
     hour = F.substring("time", 1, 10)
@@ -205,15 +206,26 @@ def keep_failure_rates(
     """Keep the failure rates of a stream up to date in ``table``, which :func:`latest_failure_rates` reads.
 
     Each batch appends the new totals of the hours and resolvers it touched.  Totals
-    only grow, so a batch that is written twice after a failure changes nothing.
+    only grow, so a batch that is written twice after a failure changes nothing.  The
+    stream's state lies in RocksDB, so it may outgrow the executors' memory.
     """
+    conf = envelopes.sparkSession.conf
 
     def append(changed: DataFrame, batch: int) -> None:
         changed.write.mode("append").saveAsTable(table)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
     writer = failure_rates(envelopes).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(append).trigger(**trigger).start()
+    # A stream keeps the settings that hold when it starts.
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.foreachBatch(append).trigger(**trigger).start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def latest_failure_rates(spark: SparkSession, table: str) -> DataFrame:

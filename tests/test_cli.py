@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from tagloom import cli
+from tagloom.plans import profile
 from tagloom.plans.tables import read_table
 from tagloom.session import fresh_folder, fresh_name
-from tagloom.sources import keyed
+from tagloom.sources import jdbc, keyed
 from tagloom.streaming.logs import parse_envelopes
 
 
@@ -25,6 +26,17 @@ def test_rule_job(spark, small):
     assert got.count() > 0
 
 
+def test_rule_job_reads_another_database(spark, small):
+    root, driver = fresh_folder(spark, "cli-test"), "org.apache.derby.jdbc.EmbeddedDriver"
+    url = f"jdbc:derby:memory:{fresh_name('shop')};create=true"
+    members = read_table(spark, small, "members")
+    jdbc.write_jdbc(members, url, "members", "overwrite", driver=driver)
+    named = "jdbc:mysql://db.example.internal:3306/shop?useSSL=false"
+    command = ["job", "--rules", f"{small}/tag_rules.parquet", "--id", "4", "--keyed-root", root]
+    assert cli.main([*command, "--database", named, url, "--database-driver", driver]) == 0
+    assert keyed.read_keyed(spark, root, *profile.USERS).count() == members.where("id IS NOT NULL").select("id").distinct().count()
+
+
 def test_ingest_from_landing_folder(spark, small):
     landing, table = fresh_folder(spark, "landing-test"), fresh_name("cli_ingest")
     envelopes = read_table(spark, small, "log_envelopes")

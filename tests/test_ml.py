@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tagloom.ml import clustering, features, lines, metrics, models, recommend
@@ -107,6 +108,24 @@ def test_als_laws(spark, small):
         scores = sorted((float(factors[("user", 1)] @ v) for (s, _), v in factors.items() if s == "item"), reverse=True)
         assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
         assert math.isclose(top[0]["score"], scores[0], rel_tol=1e-4)
+    item = min(items)
+    score = {k: float(v @ factors["item", item]) for (side, k), v in factors.items() if side == "user"}
+    found = recommend.users_for_item(model, item, 10).orderBy("rank").collect()
+    assert [(r["item"], r["rank"]) for r in found] == [(item, k + 1) for k in range(min(10, len(users)))]
+    assert [r["score"] for r in found] == pytest.approx(sorted(score.values(), reverse=True)[:10], rel=1e-4)
+    assert all(score[r["user"]] == pytest.approx(r["score"], rel=1e-4) for r in found)
+
+
+def test_rating_program_figures(spark):
+    """Ratings made up for the test, each the product of a user's and an item's number."""
+    rows = [(f"{u},{i}", u, i, float((1 + u % 3) * (1 + i % 2))) for u in range(1, 25) for i in range(1, 13)]
+    ratings = spark.createDataFrame(rows, "line string, user int, item int, rating double")
+    program = recommend.run_rating_program(ratings, fresh_folder(spark, "als-test"), holdout=0.2)
+    scored, figures = program.scored.collect(), program.figures
+    errors = [r["rating"] - r["prediction"] for r in scored]
+    assert figures["heldout_n"] == len(scored) > 20 and figures["reloaded_mismatches"] == 0
+    assert figures["heldout_rmse"] == pytest.approx(math.sqrt(np.mean(np.square(errors)))) and figures["heldout_rmse"] < 0.3
+    assert {i % 2 for i, _ in figures["top_items"][:6]} == {1} and {u % 3 for u, _ in figures["top_users"][:8]} == {2}
 
 
 def test_unseen_items_match_brute_force(spark):

@@ -37,7 +37,7 @@ def test_jdbc_round_trip(spark):
     driver = "org.apache.derby.jdbc.EmbeddedDriver"
     df = spark.createDataFrame([(i, f"s{i}", None if i % 3 else "x", 2**40 + i) for i in range(100)],
                                "id long, code string, note string, big long")
-    jdbc.write_jdbc(df, url, "T", "overwrite", driver=driver, varchar_columns=jdbc.non_null_text_columns(df))
+    jdbc.write_jdbc(df, url, "T", "overwrite", driver=driver, varchar_columns=jdbc.varchar_lengths(df))
     back = jdbc.scan_jdbc(spark, url, "T", driver=driver, partition_column="id", num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
@@ -45,6 +45,16 @@ def test_jdbc_round_trip(spark):
     assert jdbc.scan_jdbc(spark, url, "T", driver=driver).count() == 200
 
 
+def test_long_texts_fit_their_columns(spark):
+    """Declared columns hold the longest text there is; longer ones than a database can declare keep its own type."""
+    url, driver = f"jdbc:derby:memory:{fresh_name('t')};create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    df = spark.createDataFrame([(1, "é" * 3000, "x" * 40_000, ""), (2, "b", "c", "")], "id long, a string, b string, c string")
+    lengths = jdbc.varchar_lengths(df)
+    assert lengths == {"a": 6000, "c": 1} and jdbc.varchar_lengths(df.select("id")) == {}
+    jdbc.write_jdbc(df, url, "T", "overwrite", driver=driver, varchar_columns=lengths)
+    assert sorted(map(tuple, jdbc.scan_jdbc(spark, url, "T", driver=driver).collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_save_modes_and_json_export(spark):
     df = spark.range(5)
     table = fresh_name("modes")
