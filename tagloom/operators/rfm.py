@@ -127,6 +127,21 @@ def label_clusters_by_rank(centres: DataFrame, labels: dict[str, str]) -> DataFr
     return ranked.select("cluster", "rnk", lookup_label(F.col("rnk").cast("string"), labels).alias("label"))
 
 
+def score_points(scores: DataFrame) -> DataFrame:
+    """The distinct score triples (125 at most) with their numbers of members as ``weight``, in order.
+
+    One partition holds them, so a fit doesn't depend on the shuffle, and one sort
+    orders them: a sort for each triple would hold a memory page of its own.
+    """
+    return (
+        scores.groupBy(*SCORE_COLUMNS)
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .withColumn("features", F.array(*[F.col(c) for c in SCORE_COLUMNS]))
+        .repartition(1)
+        .sortWithinPartitions(*SCORE_COLUMNS)
+    )
+
+
 def rfm_segment(
     scores: DataFrame,
     labels: dict[str, str],
@@ -150,15 +165,7 @@ def rfm_segment(
     complete = scores.where(
         F.col("r_score").isNotNull() & F.col("f_score").isNotNull() & F.col("m_score").isNotNull()
     )
-    # A few points for each score; sorted in one partition, so the fit doesn't depend on the shuffle.
-    points = (
-        complete.groupBy(*SCORE_COLUMNS)
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .withColumn("features", F.array(*[F.col(c) for c in SCORE_COLUMNS]))
-        .orderBy(*SCORE_COLUMNS)
-        .coalesce(1)
-        .cache()
-    )
+    points = score_points(complete).cache()
     n_points = points.count()
     centre_schema = "cluster int, r double, f double, m double"
     if n_points == 0:

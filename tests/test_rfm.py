@@ -104,3 +104,12 @@ def test_segment_laws_on_tables(spark, small):
     tagged = reports.rfm_segment_report(spark, small).collect()
     pts = [(r["userId"], (r["r_score"], r["f_score"], r["m_score"])) for r in scores]
     _check_segment_laws(pts, tagged, None)
+
+
+def test_score_points_are_sorted_once(spark):
+    """All triples in one partition, under a single sort: many small sorts in a task each hold a page of memory."""
+    triples = [(float(r), float(f), float(m)) for r in range(5, 0, -1) for f in range(1, 6) for m in (3, 1)]
+    points = rfm.score_points(spark.createDataFrame(triples * 2, "r_score double, f_score double, m_score double"))
+    assert [tuple(r[:4]) for r in points.collect()] == [(*t, 2.0) for t in sorted(triples)]
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "rangepartitioning" not in plan
