@@ -10,7 +10,7 @@ import pytest
 
 from tagloom.ml.baskets import domains_asked_together
 from tagloom.operators import log_hours, orders
-from tagloom.operators.suspicion import suspicion_scores
+from tagloom.operators.suspicion import client_links, suspicion_scores
 from tagloom.session import fresh_folder
 from tests.test_logs_streaming import log_rows
 
@@ -85,3 +85,11 @@ def test_return_curve_counts_open_waits(spark):
     got = sorted(map(tuple, orders.return_curve(spark.createDataFrame(rows, "memberId long, finishTime long"), "2024-10-14").collect()))
     # First waits: 3 and 5 days, and one open for 9; later ones: 1 day, and two open for 7 and 4.
     assert got == [(False, 1, 3, 1, pytest.approx(2 / 3)), (True, 3, 3, 1, pytest.approx(2 / 3)), (True, 5, 2, 1, pytest.approx(1 / 3))]
+
+
+def test_steps_by_client_move_no_links(spark):
+    links = spark.range(1000).selectExpr("id % 50 AS client", "id % 7 AS name", "0.0D AS own")
+    with client_links(links) as kept:
+        by_client = kept.groupBy("client").count()
+        assert "Exchange" not in by_client._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in by_client.collect()} == {(c, 20) for c in range(50)}
