@@ -90,3 +90,15 @@ def test_marks_without_a_letter_are_no_word():
     at, words, ends = language_id.split_words(texts)
     found = [[w for w in (words[i].as_py() for i in at[a:b]) if w] for a, b in zip(ends, ends[1:])]
     assert found == [[], ["áb"], ["c"], []]
+
+
+def test_a_vector_is_sent_once_for_each_block(spark, monkeypatch):
+    """Random vectors, which no tree can keep apart, are not multiplied beyond the comparisons they take part in."""
+    monkeypatch.setattr(embedding_join, "BLOCK", 500)
+    monkeypatch.setattr(embedding_join, "CENTRES", 4)
+    points = np.random.default_rng(5).normal(size=(2_000, 32))
+    rows = spark.createDataFrame([(v.tolist(), i, 1) for i, v in enumerate(points)], "v array<double>, id long, n long")
+    sent, blocks = embedding_join.blocks_to_compare(rows, 0.9)
+    assert 4 <= blocks <= 4 + 2_000 // 500
+    assert sent.groupBy("id").count().where(f"count > {blocks}").count() == 0
+    assert sent.where("i = j").count() == 2_000
