@@ -149,14 +149,14 @@ class AutomatonEncoder(WordEncoder):
         marks = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.marks = regex.compile(f"({marks})") if marks else None
         self.words = regex.compile(WORDS)
-        self.kept: dict[str, array] = {}
+        self.kept: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
         labels = self.automaton.labels | {i: t.encode() for t, i in self.special.items()}
         size = max(labels, default=-1) + 1
         self.arc_labels = pa.array([labels.get(i, b"") for i in range(size)], pa.large_binary())
         self.numbers = pa.array([f"{i},".encode() for i in range(size)], pa.large_binary())
 
-    def run_ids(self, run: str) -> array:
-        return array("I", self.automaton.encode(run.encode()))
+    def run_ids(self, run: str) -> bytes:
+        return array("I", self.automaton.encode(run.encode())).tobytes()
 
     def text_ids(self, texts: list[str]) -> list[list[int]]:
         found = []

@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import functools
 from array import array
+from itertools import compress
+from operator import attrgetter
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,9 @@ ODD_SPACE = (
     r"[\t\r\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
     r"|[ \n][ \n]|\A[ \n]|[ \n]\z"
 )
-#: Words whose ids a Python process keeps between batches.
-KEPT_WORDS = 200_000
+#: Words whose ids a Python process keeps between batches; beyond them the table starts anew.
+KEPT_WORDS = 500_000
+TOKEN_ID = attrgetter("id")
 #: Characters that are worked on at once.
 SLICE_CHARS = 4_000_000
 
@@ -53,51 +57,46 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
-        self.kept: dict[str, array] = {}
+        #: Ids of words by what comes before them.
+        self.kept: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
 
-    def run_ids(self, run: str) -> array:
-        """Ids of a run of one kind of character with the blank before it, if any."""
-        return array("I", [t.id for t in self.model.tokenize(run.encode().decode("latin-1").translate(self.letters))])
+    def run_ids(self, run: str) -> bytes:
+        """Ids of a run of letters with the blank before it, if any, as 32-bit integers."""
+        # The letters A to Z stand for themselves.
+        plain = run.replace(" ", self.letters[32]) if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+        return array("I", map(TOKEN_ID, self.model.tokenize(plain))).tobytes()
 
     def text_ids(self, texts: list[str]) -> list[list[int]]:
         """Ids of any texts."""
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letters(self, stems: list[str]) -> list[array]:
-        """Ids of runs of one kind of character, of which the first ones seen are kept."""
-        kept, found = self.kept, []
-        for stem in stems:
-            if (ids := kept.get(stem)) is None:
-                ids = self.run_ids(stem)
-                if len(kept) < KEPT_WORDS:
-                    kept[stem] = ids
-            found.append(ids)
-        return found
-
     def _words(self, words: pa.Array, blank: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number for each of some distinct words that follow ``blank``.
 
-        Letters and the marks that end a sentence never share a token, so a word
-        is a stem and a tail, and far fewer different parts go to the library.
+        A word that the process has met before costs one look into a table.
+        Letters and the marks after them never share a token, so a new word is a
+        stem and a tail, and far fewer different parts go to the library.
         """
-        stems = pc.ascii_rtrim(words, ".,")
-        simple = pc.match_substring_regex(stems, r"\A\pL+\z")
-        stems = pc.if_else(simple, stems, words).dictionary_encode()
-        tails = pc.if_else(simple, words, "")
-        tails = pc.replace_substring_regex(tails, r"\A\pL+", "").dictionary_encode()
-        kinds = stems.dictionary
-        easy = pc.match_substring_regex(kinds, r"\A\pL+\z").to_numpy(zero_copy_only=False)
-        parts: list = [None] * len(kinds)
-        texts = [blank + x for x in kinds.to_pylist()]
-        for k, ids in zip(np.flatnonzero(easy).tolist(), self._letters([texts[k] for k in np.flatnonzero(easy)])):
-            parts[k] = ids
-        if len(hard := np.flatnonzero(~easy)):
-            for k, ids in zip(hard.tolist(), self.text_ids([texts[k] for k in hard])):
-                parts[k] = array("I", ids)
-        parts += [self._letters([x])[0] if x else array("I") for x in tails.dictionary.to_pylist()]
-        flat, sizes = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts))
-        pairs = np.stack([stems.indices.to_numpy(), tails.indices.to_numpy() + len(kinds)], axis=1)
-        return _gather(flat, sizes, pairs.ravel()), sizes[pairs].sum(axis=1)
+        kept, bare = self.kept[blank], self.kept[""]
+        if len(kept) > KEPT_WORDS:
+            kept.clear()
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        parts = list(map(kept.get, texts))
+        if new := [k for k, ids in enumerate(parts) if ids is None]:
+            simple = pc.match_substring_regex(words.take(pa.array(new)), r"\A\pL+[[:punct:]]*\z").to_numpy(zero_copy_only=False).tolist()
+            hard = [k for k, easy in zip(new, simple) if not easy]
+            for k, ids in zip(hard, self.text_ids([blank + texts[k] for k in hard])):
+                parts[k] = kept[texts[k]] = array("I", ids).tobytes()
+            for k in compress(new, simple):
+                stem = texts[k].rstrip(punctuation)
+                if (ids := kept.get(stem)) is None:
+                    ids = kept[stem] = self.run_ids(blank + stem)
+                if tail := texts[k][len(stem):]:
+                    if tail not in bare:
+                        bare[tail] = array("I", self.text_ids([tail])[0]).tobytes()
+                    ids += bare[tail]
+                parts[k] = ids
+        return np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
 
     def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number per text, for texts with nothing but single blanks and line ends."""

@@ -8,10 +8,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
-from tagloom.llm import language_id, packing, quality_classifier, url_filter
+from tagloom.llm import language_id, packing, quality_classifier, token_ids, url_filter
 from tagloom.llm.bpe_automaton import Automaton
 from tagloom.llm.token_ids import byte_letters
 
@@ -39,6 +40,29 @@ def test_automaton_follows_any_ordered_merge_rules():
     assert compared > 5_000
 
 
+def test_words_are_encoded_as_in_their_text(monkeypatch):
+    """Texts made up of odd words, also while the table of words starts anew again and again."""
+    pick, path = random.Random(6), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = ["river", "Stone", "é", "e\u0301", "ß", "日本", "4", "½", ".", ",", "!!", "'", "'s", "'t", "(", "_", "—", "…", "<|endoftext|>", "ÿ"]
+    word = lambda: "".join(pick.choice(pieces) for _ in range(pick.randint(1, 4)))
+    texts = ["".join(word() + pick.choice("    \n") for _ in range(60)) + "end" for _ in range(60)]
+    library = Tokenizer.from_file(path)
+    for most in (token_ids.KEPT_WORDS, 5):
+        monkeypatch.setattr(token_ids, "KEPT_WORDS", most)
+        encoder = token_ids.WordEncoder(path)
+        for k in range(0, len(texts), 10):
+            for text, ids in zip(texts[k:k + 10], encoder.encode(pa.array(texts[k:k + 10]))):
+                assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_met_before_do_not_go_to_the_library_again(monkeypatch):
+    encoder = token_ids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = pa.array(["Read (all) 3 rules!! Don't shout...\nIt's 4.5, isn't it?"])
+    first, sent = encoder.encode(texts)[0].tolist(), []
+    monkeypatch.setattr(encoder, "text_ids", lambda words: sent.extend(words) or [[0]] * len(words))
+    assert encoder.encode(texts)[0].tolist() == first and sent == []
+
+
 def test_votes_match_a_plain_version(spark):
     """Neighbours, their weights and the labels that count, from the latent vectors on."""
     pick = random.Random(2)
