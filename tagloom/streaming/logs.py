log_client_sessions: parse each message once

Symptom: log_client_sessions spent 3858 CPU seconds per GB of messages, nearly all of it in the two stages that read the stream.
Evidence: the optimizer moved every condition on a record's fields below the parser, so the plan held 30 copies of the JSON parse and ran most of them for each message (15 s of JVM CPU for 131,000 messages).
Fix: the parser gives one row or none for each message instead of filtering, so later conditions look at the fields that are already split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 825 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 27 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3425 -> 1721 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 86 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1070 -> 902 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -49,13 +49,11 @@ def message_fields(envelopes: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         F.when(only & (F.schema_of_variant(message) == "STRING"), F.try_variant_get(message, "$", "string")).alias("message"),
         *also,
     )
-    message = F.col("message")
-    fields = F.split(F.regexp_replace(message, r",+\z", ""), ",", -1)
-    return (
-        parsed.where(message.isNotNull())
-        .select(fields.alias("fields"), *also)
-        .where(F.size("fields") == len(LOG_COLUMNS))
-    )
+    fields = F.split(F.regexp_replace("message", r",+\z", ""), ",", -1)
+    split = parsed.select(fields.alias("fields"), *also)
+    # One row or none for each message: behind a filter, every later condition on a field would parse the JSON again.
+    record = F.when(F.size("fields") == len(LOG_COLUMNS), F.array("fields"))
+    return split.select(F.explode(record).alias("fields"), *also)
 
 
 def parse_log_messages(envelopes: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -80,6 +80,15 @@ def test_parse_envelope_edge_cases(spark):
     assert len(preview) == 4 and all(r["rcode"] is not None for r in preview)
 
 
+def test_conditions_on_fields_do_not_parse_messages_again(spark):
+    """Parsing is most of the work, so it is done once however many conditions a record must meet."""
+    records = stream.parse_log_messages(spark.createDataFrame([*CASES, (None,) * 7], stream.ENVELOPE_SCHEMA))
+    kept = records.where("client_ip <> '' AND rcode = '0' AND dns_ip LIKE '10.%'")
+    parses = [df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") for df in (records, kept)]
+    assert parses[0] == parses[1] > 0
+    assert sorted(r["time"] for r in kept.collect()) == ["2026030", "20260308101010"]
+
+
 def test_stream_matches_batch_and_resumes(spark):
     landing = fresh_folder(spark, "landing-test")
     checkpoint = fresh_folder(spark, "ckpt-test")
