log_duplicate_check: compare rows by digest

Symptom: log_duplicate_check shuffled 159 MB to count the distinct rows of a 32 MB log.
Evidence: the rows were grouped by all nine texts, so every distinct row went through the shuffle whole, though only two numbers come out.
Fix: rows are counted by 16 bytes of the SHA-256 of their texts, missing ones marked, instead of by the texts themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 203 -> 153 s, shuffle 1.62 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1015 -> 532 s, shuffle 9.63 -> 2.11 GB, spill 7.23 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 196 -> 184 s, shuffle 1.62 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -125,13 +125,24 @@ FROM r GROUP BY time, rcode
 """
 
 
+def row_digest() -> Column:
+    """Sixteen bytes that stand for a whole log row: half of its SHA-256.
+
+    The lengths of the texts go in first, a dash for a missing one, so only equal rows
+    give the same input.  Even among 10**12 different rows, the chance that any two
+    share a digest is about 10**-15.
+    """
+    lengths = [F.coalesce(F.octet_length(c).cast("string"), F.lit("-")) for c in LOG_COLUMNS]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, *LOG_COLUMNS), 256), 1, 32))
+
+
 def duplicate_check(log: DataFrame) -> DataFrame:
-    """``(rows, distinct_rows)``: all rows and distinct rows over the nine columns, NULL equal to NULL."""
-    groups = log.select(*LOG_COLUMNS).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-    )
+    """``(rows, distinct_rows)``: all rows and distinct rows over the nine columns, NULL equal to NULL.
+
+    Rows are compared by digest, so their texts are not shuffled.
+    """
+    digests = log.select(row_digest().alias("digest"))
+    return digests.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("digest").alias("distinct_rows"))
 
 
 DUPLICATE_CHECK_SQL = """

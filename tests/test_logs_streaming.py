@@ -44,6 +44,20 @@ def test_duplicates_and_distinct(spark):
     assert len(set(ids)) == 5
 
 
+def test_duplicate_check_tells_similar_rows_apart(spark):
+    """Texts that read alike when joined, and missing, empty or dashed ones, are different rows."""
+    rows = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("", None), (None, ""), ("-", None), (None, None), ("1:a", "b"), ("a", "1:b"), ("ü", "u"), ("u", "ü")]
+    found = logs.duplicate_check(log_rows(spark, [*rows, *rows[:3], rows[7], rows[7]])).first()
+    assert (found["rows"], found["distinct_rows"]) == (17, 12)
+    assert tuple(logs.duplicate_check(log_rows(spark, rows).limit(0)).first()) == (0, 0)
+
+
+def test_duplicate_check_shuffles_no_texts(spark, small):
+    plan = logs.duplicate_check(spark.read.parquet(f"{small}/dns_log.parquet"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any(column in line for line in shuffled for column in ("client_ip", "domain", "authority_record"))
+
+
 def envelope(message=None, raw=None, drop_message=False):
     # Made-up broker envelopes for the parser tests.
     if raw is None:
