@@ -169,8 +169,15 @@ def approx_distinct_clients(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def dedup(log: DataFrame) -> DataFrame:
-    """The log without exact repeats (nine columns, NULL equal to NULL, case-sensitive)."""
-    return log.select(*LOG_COLUMNS).dropDuplicates()
+    """The log without exact repeats (nine columns, NULL equal to NULL, case-sensitive).
+
+    Shuffled rows hold their columns in the order of the grouping.  Columns with few
+    different values lie side by side at its start, as neighbouring rows then share
+    longer runs of bytes and compress better.
+    """
+    few_values = ("query_type", "rcode", "add_msg", "dns_ip", "time")
+    others = [c for c in LOG_COLUMNS if c not in few_values]
+    return count_by_keys(log, [*few_values, *others]).select(*LOG_COLUMNS)
 
 
 DEDUP_SQL = "SELECT DISTINCT client_ip, domain, time, target_ip, rcode, query_type, authority_record, add_msg, dns_ip FROM dns_log"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,16 @@ def test_duplicate_check_shuffles_no_texts(spark, small):
     assert shuffled and not any(column in line for line in shuffled for column in ("client_ip", "domain", "authority_record"))
 
 
+def test_dedup_keeps_one_of_each_row_and_shuffles_codes_first(spark):
+    rows = [("a", "b"), ("b", "a"), ("a", None), (None, "a"), ("", None), (None, None)]
+    found = logs.dedup(log_rows(spark, [*rows, *rows, rows[5]]))
+    assert found.columns == list(logs.LOG_COLUMNS)
+    assert sorted(map(str, found.collect())) == sorted(map(str, log_rows(spark, rows).collect()))
+    plan = logs.dedup(log_rows(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(query_type#\d+, rcode#\d+, add_msg#\d+, dns_ip#\d+, time#", plan)
+    assert "count" not in plan
+
+
 def envelope(message=None, raw=None, drop_message=False):
     # Made-up broker envelopes for the parser tests.
     if raw is None:
